@@ -4,6 +4,8 @@ A wall time is a `timestamp_ntz`. Spark's `timestampdiff`, `date_trunc` and cast
 it in the session's zone and go wrong around that zone's clock changes, so they are avoided.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+_MICROSECOND = "interval 1 microsecond"
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
@@ -24,6 +27,17 @@ _ZONE = r"Z|[+-]\d{2}:?\d{2}"
 _TIME_TEXT = rf"\A *({_DATE}(?:{_CLOCK}|(?= *\z)))(?:{_ZONE})? *\z"
 
 
+def utc_now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.timezone.utc)
+
+
+def wall_time(value: datetime.datetime | str) -> Column:
+    """A literal wall time. A value that has a zone is first shifted to UTC."""
+    if isinstance(value, datetime.datetime) and value.tzinfo:
+        value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty text and text of spaces only."""
     return F.coalesce(F.trim(text) == "", F.lit(True))
@@ -43,8 +57,7 @@ def parse_wall_time(text: ColumnOrName, strict: bool = False) -> Column:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Microseconds from one wall time to another."""
-    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -52,14 +65,14 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return micros_between(start, end) / MICROS_PER_HOUR
 
 
-def epoch_micros(wall_time: ColumnOrName) -> Column:
+def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since the start of 1970."""
-    return micros_between(F.expr(_EPOCH), wall_time)
+    return micros_between(F.expr(_EPOCH), time)
 
 
-def utc_instant(wall_time: ColumnOrName) -> Column:
+def utc_instant(time: ColumnOrName) -> Column:
     """The instant at which UTC clocks show this wall time."""
-    return F.timestamp_micros(epoch_micros(wall_time))
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def utc_wall_time(instant: ColumnOrName) -> Column:
@@ -68,8 +81,11 @@ def utc_wall_time(instant: ColumnOrName) -> Column:
 
 
 def local_time(utc_time: ColumnOrName, zone: str = REPORTING_ZONE) -> Column:
-    """A UTC wall time as the wall time of `zone`, daylight saving included."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+    """A UTC wall time as the wall time of `zone`, daylight saving included.
+
+    `convert_timezone` gives the same but parses both zone names for every row, at four times the cost.
+    """
+    return utc_wall_time(F.from_utc_timestamp(utc_instant(utc_time), zone))
 
 
 def local_date(utc_time: ColumnOrName, zone: str = REPORTING_ZONE) -> Column:
@@ -77,15 +93,15 @@ def local_date(utc_time: ColumnOrName, zone: str = REPORTING_ZONE) -> Column:
     return local_time(utc_time, zone).cast("date")
 
 
-def next_midnight_date(wall_time: ColumnOrName) -> Column:
+def next_midnight_date(time: ColumnOrName) -> Column:
     """The date of the first midnight at or after a wall time."""
-    return F.date_add((as_column(wall_time) - F.expr("interval 1 microsecond")).cast("date"), 1)
+    return F.date_add((as_column(time) - F.expr(_MICROSECOND)).cast("date"), 1)
 
 
-def hour_start(wall_time: ColumnOrName) -> Column:
+def hour_start(time: ColumnOrName) -> Column:
     """A wall time cut down to the full hour."""
-    midnight = as_column(wall_time).cast("date").cast("timestamp_ntz")
-    return F.timestamp_add("HOUR", F.hour(wall_time), midnight)
+    midnight = as_column(time).cast("date").cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.hour(time), midnight)
 
 
 def week_start(day: ColumnOrName) -> Column:

@@ -3,11 +3,12 @@
 import datetime
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cliptally.marts import channels, comments, gains, insights, metrics, scorecard, staging, videos
-from cliptally.marts.history import StoredHistory
+from cliptally.marts.history import StoredHistory, video_history
 from cliptally.sources.files import read_source
 from cliptally.sources.schemas import SCHEMAS
 from cliptally.sources.warehouse import Table, Warehouse
@@ -77,12 +78,12 @@ STEPS = {
         gains.publication_gains, ["platform_publications", "video_snapshots"], part_of="daily_gains"
     ),
     "latest_comments": Model(comments.latest_comments, ["comment_cache"], part_of="social_comments"),
-    "distinct_channel_growth": Model(channels.distinct_channel_growth, ["channel_subscribers"]),
+    "distinct_channel_growth": Model(partial(channels.channel_growth, keep_copies=False), ["channel_subscribers"]),
 }
 
 HISTORY = "video_history"
 
-MODELS = {**VIEWS, **MARTS, **STEPS, HISTORY: Model(videos.video_versions, ["video_captures"])}
+MODELS = {**VIEWS, **MARTS, **STEPS, HISTORY: Model(video_history, ["video_captures"])}
 
 
 def mart_table(warehouse: Warehouse, name: str) -> Table:

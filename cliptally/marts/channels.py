@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cliptally.functions.aggregates import bucket_sums
 from cliptally.operators.dedupe import greatest_first, latest_per_key
-from cliptally.operators.timeseries import level_change
+from cliptally.operators.timeseries import previous_row
 
 CHANNEL = ("channel_id", "channel_type")
 
@@ -18,10 +18,11 @@ def subscriber_level() -> Column:
     return F.coalesce("subscriber_count_exact", "subscriber_count", "subscriber_count_api_rounded")
 
 
-def channel_growth(subscribers: DataFrame) -> DataFrame:
+def channel_growth(subscribers: DataFrame, keep_copies: bool = True) -> DataFrame:
     """Every subscriber reading with the previous level and the day's change.
 
-    A net change reported by the platform, even 0, beats the difference of levels.
+    A net change reported by the platform, even 0, beats the difference of levels. A copy repeats that
+    change, so sums over days are taken without `keep_copies`.
     """
     levels = subscribers.select(
         "snapshot_date",
@@ -35,20 +36,11 @@ def channel_growth(subscribers: DataFrame) -> DataFrame:
         "subscribers_lost",
         "subscribers_net",
     )
-    return level_change(
-        levels,
-        CHANNEL,
-        "snapshot_date",
-        level="subscriber_count",
-        reported="subscribers_net",
-        previous="prev_subscriber_count",
-        change="daily_subscriber_delta",
-    )
-
-
-def distinct_channel_growth(subscribers: DataFrame) -> DataFrame:
-    """Channel growth with each reading once, for sums in which a copy would repeat a reported change."""
-    return channel_growth(subscribers.distinct())
+    readings = levels if keep_copies else levels.distinct()
+    previous = {"subscriber_count": "prev_subscriber_count"}
+    difference = F.col("subscriber_count") - F.col("prev_subscriber_count")
+    paired = previous_row(readings, CHANNEL, "snapshot_date", previous, has_copies=keep_copies)
+    return paired.withColumn("daily_subscriber_delta", F.coalesce("subscribers_net", difference))
 
 
 def order_growth(growth: DataFrame, *tie_breakers: str) -> DataFrame:

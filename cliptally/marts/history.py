@@ -1,30 +1,49 @@
-"""The stored type-2 history of the publishing records."""
+"""The type-2 history of the publishing records."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cliptally.functions.times import month_start
-from cliptally.marts.videos import video_versions
-from cliptally.sources.warehouse import Progress, Warehouse
+from cliptally.functions.times import utc_now, wall_time
+from cliptally.marts.videos import newest_records
+from cliptally.operators.changes import advance_versions
+from cliptally.sources.schemas import SCHEMAS
+from cliptally.sources.warehouse import Progress, Warehouse, distinct_dates
 
-_CLOSED_IN = "closed_in_month"
 _STILL_OPEN = None
 
 
+def current_capture(videos: DataFrame) -> DataFrame:
+    """The publishing records as a run of the history job sees them now."""
+    return newest_records(videos).withColumn("captured_at", wall_time(utc_now()))
+
+
+def video_history(captures: DataFrame) -> DataFrame:
+    """The history that all captures leave behind, in one pass and without storing anything."""
+    return _advance(None, captures).drop("closed_on")
+
+
+def _advance(open_versions: DataFrame | None, captures: DataFrame) -> DataFrame:
+    tracked = captures.select(*SCHEMAS["video_captures"])
+    return advance_versions(open_versions, tracked, key="id", updated_at="updated_at", captured_at="captured_at")
+
+
 class StoredHistory:
-    """Versions are partitioned by the month in which they closed, with the open ones apart.
+    """Versions are partitioned by the day of the run that closed them, with the open ones apart.
 
-    A run therefore compares captures with the open versions only, and past months are not rewritten.
+    A run therefore compares captures with the open versions only, and earlier days are not rewritten.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(name, partition_by=_CLOSED_IN)
+        self.table = warehouse.table(name, partition_by="closed_on")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(_CLOSED_IN)
+        return self.table.read().drop("closed_on")
 
     def advance(self, captures: DataFrame, progress: Progress = None) -> None:
         """Merge captures into the history, creating it if need be. Doing so twice changes nothing."""
-        open_versions = self.table.read([_STILL_OPEN]) if self.table.recover().exists() else None
-        changes = video_versions(captures, open_versions).withColumn(_CLOSED_IN, month_start("valid_to"))
-        # A closing always comes with an opening, so the partition that a closed version leaves is rewritten too.
-        self.table.upsert(changes, ["version_id"], progress)
+        if not self.table.recover().exists():
+            self.table.replace(_advance(None, captures), progress)
+            return
+        advanced = _advance(self.table.read([_STILL_OPEN]), captures)
+        closed_earlier_on_those_days = self.table.read(distinct_dates(captures, F.col("captured_at").cast("date")))
+        self.table.replace_partitions(advanced.unionByName(closed_earlier_on_those_days), progress)

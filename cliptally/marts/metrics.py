@@ -43,10 +43,10 @@ def daily_metrics(snapshots: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def daily_deltas(metrics: DataFrame) -> DataFrame:
+def daily_deltas(metrics: DataFrame, has_copies: bool = True) -> DataFrame:
     """Every reading with its six counters replaced by their signed change since the reading before."""
     readings = metrics.select("snapshot_date", "brand_id", "channel_type", "video_id", *DELTA_COUNTERS)
-    return counter_deltas(readings, DELTA_SERIES, "snapshot_date", DELTA_COUNTERS)
+    return counter_deltas(readings, DELTA_SERIES, "snapshot_date", DELTA_COUNTERS, has_copies=has_copies)
 
 
 def video_lifecycle(deltas: DataFrame, videos: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

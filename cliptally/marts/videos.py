@@ -1,15 +1,13 @@
-"""What is known about each clip: its newest record, its publications and its history."""
+"""What is known about each clip: its newest record and its publications."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.functions.times import local_date
 from cliptally.marts.platforms import PUBLISHED_AT, PUBLISHED_ID, TRACKED_PLATFORMS
-from cliptally.operators.changes import version_changes
 from cliptally.operators.dedupe import greatest_first, latest_per_key
 from cliptally.operators.joins import all_present
 from cliptally.operators.reshape import stack_columns
-from cliptally.sources.schemas import SCHEMAS
 
 
 def is_published() -> Column:
@@ -82,14 +80,3 @@ def instagram_permalinks(queue: DataFrame) -> DataFrame:
     return latest_per_key(posted, ["instagram_media_id", "brand_id"], newest_first).select(
         "brand_id", "instagram_media_id", F.col("permalink").alias("instagram_permalink")
     )
-
-
-def current_capture(videos: DataFrame) -> DataFrame:
-    """The publishing records as a run of the history job sees them now."""
-    return newest_records(videos).withColumn("captured_at", F.localtimestamp())
-
-
-def video_versions(captures: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
-    """The type-2 versions that captures open or close; without `open_versions`, the whole history."""
-    tracked = captures.select(*SCHEMAS["video_captures"])
-    return version_changes(open_versions, tracked, key="id", updated_at="updated_at", captured_at="captured_at")

@@ -50,34 +50,33 @@ def sync_columns(existing: DataFrame, wanted: StructType) -> DataFrame:
     )
 
 
-def version_changes(
+def advance_versions(
     open_versions: DataFrame | None, captures: DataFrame, key: str, updated_at: str, captured_at: str
 ) -> DataFrame:
-    """The type-2 versions that a batch of captures opens or closes.
+    """What the open versions of a type-2 history become after a batch of captures.
 
     A key's first capture opens a version. A later one closes it and opens another only if its
     `updated_at` is strictly later; null on either side changes nothing. The batch may hold any number
     of runs, and rows that agree on key and `captured_at` must be copies.
 
-    The result has the captured columns, `version_id`, `valid_from` and `valid_to`. Upserting it by
-    `version_id` advances the history; without `open_versions` it is the whole history.
+    The result has the tracked columns, `version_id`, `valid_from`, `valid_to`, and `closed_on`, the date
+    of the capture that closed the version. Without `open_versions` it is the whole history.
     """
     tracked = [name for name in captures.columns if name != captured_at]
-    states = captures.distinct().withColumn("_is_new", F.lit(True))
+    states = captures.distinct()
     if open_versions is not None:
         # Without a capture time, a stored version sorts before everything in the batch.
-        stored = open_versions.select(*tracked, F.lit(False).alias("_is_new"))
-        states = states.unionByName(stored, allowMissingColumns=True)
+        states = states.unionByName(open_versions.select(*tracked), allowMissingColumns=True)
 
     runs = series([key], captured_at)
     can_close = F.first(updated_at).over(series_so_far([key], captured_at)).isNotNull()
     advances = F.col(updated_at) > F.max(updated_at).over(series_before([key], captured_at))
     openings = states.withColumn("_opens", (F.row_number().over(runs) == 1) | (can_close & advances)).where("_opens")
 
-    versions = openings.withColumn("valid_to", F.lead(updated_at).over(runs))
-    return versions.where(F.col("_is_new") | F.col("valid_to").isNotNull()).select(
+    return openings.select(
         *tracked,
-        F.md5(F.concat_ws("|", F.col(key).cast("string"), F.col(updated_at).cast("string"))).alias("version_id"),
+        F.md5(F.concat_ws("|", key, updated_at)).alias("version_id"),
         F.col(updated_at).alias("valid_from"),
-        "valid_to",
+        F.lead(updated_at).over(runs).alias("valid_to"),
+        F.lead(captured_at).over(runs).cast("date").alias("closed_on"),
     )

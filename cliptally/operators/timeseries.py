@@ -1,7 +1,7 @@
 """Windows over daily series.
 
 A series is the rows that share `keys`, ordered by `date`. It has one row per date, so the calendar
-bounds a window's size however large the table grows. `counter_deltas` and `level_change` also accept
+bounds a window's size however large the table grows. `counter_deltas` and `previous_row` also accept
 exact copies, in any number, and fold them away before the window.
 """
 
@@ -27,36 +27,40 @@ def series_before(keys: Sequence[str], date: str) -> WindowSpec:
     return series(keys, date).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def counter_deltas(df: DataFrame, keys: Sequence[str], date: str, metrics: Sequence[str]) -> DataFrame:
+def counter_deltas(
+    df: DataFrame, keys: Sequence[str], date: str, metrics: Sequence[str], *, has_copies: bool = True
+) -> DataFrame:
     """Replace each counter by its signed change from the previous row; the first row keeps its value.
 
     A null blanks its own change and the next. Copies follow each other, so further ones show no change.
     """
     previous = {metric: f"_previous_{metric}" for metric in metrics}
-    paired = _with_previous_row(df, keys, date, previous, at_start=0)
+    paired = previous_row(df, keys, date, previous, at_start=0, has_copies=has_copies)
     changes = {metric: F.col(metric) - F.col(before) for metric, before in previous.items()}
-    return paired.withColumns(changes).select(*df.columns)
+    return paired.withColumns(changes).drop(*previous.values())
 
 
-def level_change(
-    df: DataFrame, keys: Sequence[str], date: str, level: str, reported: str, *, previous: str, change: str
+def previous_row(
+    df: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    names: Mapping[str, str],
+    *,
+    at_start: int | None = None,
+    has_copies: bool = True,
 ) -> DataFrame:
-    """Add the previous row's level, and the change: the reported one, else the difference of levels."""
-    paired = _with_previous_row(df, keys, date, {level: previous}, at_start=None)
-    return paired.select(*df.columns, previous, F.coalesce(reported, F.col(level) - F.col(previous)).alias(change))
-
+    """Add the previous row's value of each column in `names`, under the name given there.
 
-def _with_previous_row(
-    df: DataFrame, keys: Sequence[str], date: str, names: Mapping[str, str], at_start: int | None
-) -> DataFrame:
-    """Add the previous row's values under new names. The row before a further copy is its twin."""
+    The row before a further copy is its twin. Without `has_copies` the shuffle that folds them is saved.
+    """
     window = series(keys, date)
     lagged = {name: F.lag(column, 1, at_start).over(window) for column, name in names.items()}
+    if not has_copies:
+        return df.withColumns(lagged)
     rows = restore_copies(count_copies(df, [*keys, date]).withColumns(lagged))
     is_first = F.col(IS_FIRST_COPY)
-    return rows.withColumns(
-        {name: F.when(is_first, F.col(name)).otherwise(F.col(column)) for column, name in names.items()}
-    )
+    previous = [F.when(is_first, F.col(name)).otherwise(F.col(column)).alias(name) for column, name in names.items()]
+    return rows.select(*df.columns, *previous)
 
 
 def forward_fill(df: DataFrame, keys: Sequence[str], date: str, metrics: Sequence[str]) -> DataFrame:
@@ -122,11 +126,10 @@ def running_corrections(df: DataFrame, keys: Sequence[str], date: str, metrics:
 
 
 def tail_with_baselines(df: DataFrame, keys: Sequence[str], date: str, since: datetime.date | None) -> DataFrame:
-    """The rows dated `since` or later plus each series' last earlier row; everything without `since`.
+    """The rows dated `since` or later, or all without `since`, plus each series' last earlier row.
 
-    Changes computed on this are right from `since` on, and the older history is not shuffled.
+    Changes computed on this are right from `since` on. All earlier days count as one, so the old history
+    is reduced before the shuffle, and exact copies go in the same step.
     """
-    if since is None:
-        return df
-    baselines = latest_per_key(df.where(F.col(date) < since), keys, greatest_first(date))
-    return df.where(F.col(date) >= since).unionByName(baselines)
+    day = F.col(date) if since is None else F.greatest(date, F.lit(since - datetime.timedelta(days=1)))
+    return latest_per_key(df.withColumn("_day", day), [*keys, "_day"], greatest_first(date)).drop("_day")

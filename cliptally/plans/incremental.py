@@ -7,9 +7,10 @@ after a stop or when more loads have arrived, carries on from there.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliptally.functions.times import wall_time
 from cliptally.marts.catalog import HISTORY, MARTS, Catalog, mart_table
 from cliptally.marts.history import StoredHistory
 from cliptally.marts.metrics import DELTA_SERIES, READING_KEY, daily_deltas, daily_metrics, video_lifecycle
@@ -25,21 +26,17 @@ _SNAPSHOT_COLUMNS = list(SCHEMAS["video_snapshots"])
 def _pending_loads(table: Table, feed: DataFrame, load_time: str) -> list[str]:
     """The feed's load times that the table has not reached, as sortable text. There is one per scheduled run."""
     reached = table.recover().progress()
-    pending = feed if reached is None else feed.where(F.col(load_time) > _wall_time(reached))
+    pending = feed if reached is None else feed.where(F.col(load_time) > wall_time(reached))
     load_times = pending.select(load_time).distinct().select(F.col(load_time).cast("string"))
     return sorted(row[0] for row in load_times.collect())
 
 
-def _wall_time(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
-
-
 def video_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge captures of the publishing records into the type-2 history, run by run."""
     captures = Catalog(spark, source_dir)["video_captures"]
     history = StoredHistory(Warehouse(spark, warehouse_dir), HISTORY)
     for run in _pending_loads(history.table, captures, "captured_at"):
-        history.advance(captures.where(F.col("captured_at") == _wall_time(run)), progress=run)
+        history.advance(captures.where(F.col("captured_at") == wall_time(run)), progress=run)
     if not history.table.exists():
         history.advance(captures.limit(0))
     return history.read()
@@ -53,7 +50,7 @@ def snapshot_source_merge(spark: SparkSession, source_dir: str, warehouse_dir: s
     if not table.recover().exists():
         table.replace(catalog["video_snapshots"].select(*_SNAPSHOT_COLUMNS).distinct())
     for load in _pending_loads(table, updates, "loaded_at"):
-        readings = updates.where(F.col("loaded_at") == _wall_time(load)).select(*_SNAPSHOT_COLUMNS)
+        readings = updates.where(F.col("loaded_at") == wall_time(load)).select(*_SNAPSHOT_COLUMNS)
         table.upsert(readings.distinct(), READING_KEY, progress=load)
     return table.read()
 
@@ -76,7 +73,7 @@ def update_video_lifecycle(table: Table, readings: DataFrame, progress: Progress
     incremental = MARTS["video_lifecycle"].incremental
     since = incremental.reprocess_from(table)
     recent = tail_with_baselines(daily_metrics(readings), DELTA_SERIES, "snapshot_date", since)
-    deltas = daily_deltas(recent.dropDuplicates([*DELTA_SERIES, "snapshot_date"]))
+    deltas = daily_deltas(recent, has_copies=False)
     table.upsert(video_lifecycle(dated_since(deltas, "snapshot_date", since), videos), incremental.keys, progress)
 
 
@@ -86,7 +83,7 @@ def _follow_loads(table: Table, catalog: Catalog, update: Callable[[Table, DataF
     if not table.recover().exists():
         update(table, snapshots, None)
     for load in _pending_loads(table, updates, "loaded_at"):
-        update(table, revised_snapshots(snapshots, updates.where(F.col("loaded_at") <= _wall_time(load))), load)
+        update(table, revised_snapshots(snapshots, updates.where(F.col("loaded_at") <= wall_time(load))), load)
     return table.read()
 
 

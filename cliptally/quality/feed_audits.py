@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliptally.functions.times import hours_between, utc_wall_time
+from cliptally.functions.times import hours_between, utc_wall_time, wall_time
 from cliptally.marts.insights import VIDEO_DAY
 from cliptally.operators.dedupe import collapse_by_max
 from cliptally.operators.joins import lookup
@@ -34,10 +34,8 @@ PERCENTAGE_TOLERANCE = 5
 
 def freshness(feeds: Mapping[str, DataFrame], as_of: datetime.datetime) -> DataFrame:
     """The age of each feed's newest load at `as_of`, which is UTC unless it has a zone."""
-    if as_of.tzinfo:
-        as_of = as_of.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     newest = union_all(_newest_load(name, feed) for name, feed in feeds.items())
-    age = hours_between("newest_load_at", F.lit(as_of.isoformat()).cast("timestamp_ntz"))
+    age = hours_between("newest_load_at", wall_time(as_of))
     status = F.when(age <= WARN_AFTER_HOURS, "pass").when(age <= ERROR_AFTER_HOURS, "warn").otherwise("error")
     return newest.withColumns({"age_hours": age, "status": status})
 

@@ -15,6 +15,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cliptally.functions import ColumnOrName
 from cliptally.operators.changes import ColumnChanges, sync_columns, upsert
 from cliptally.storage import Location, working_folder
 
@@ -32,6 +33,11 @@ class MissingTableError(LookupError):
     """A table was never written, or its last replacement did not finish."""
 
 
+def distinct_dates(df: DataFrame, date: ColumnOrName) -> set[Partition]:
+    """The values of a date column. The calendar bounds their number."""
+    return {row[0] for row in df.select(date).distinct().collect()}
+
+
 class Table:
     """One stored table. `partition_by` names a date column and is needed for merging."""
 
@@ -92,6 +98,14 @@ class Table:
         writer.option("partitionOverwriteMode", "static").parquet(self.location.uri, mode="overwrite")
         self._describe(rows.schema, progress)
 
+    def replace_partitions(self, rows: DataFrame, progress: Progress = None) -> None:
+        """Make `rows`, which may be computed from this table, the contents of the partitions they fall in."""
+        stage = Table(self.location / _STAGED / uuid.uuid4().hex, self.partition_by)
+        stage.replace(rows, self.progress() if progress is None else progress)
+        self._apply(stage)
+        file_system, own_stage = stage.location.hadoop()
+        file_system.delete(own_stage, True)
+
     def upsert(self, batch: DataFrame, keys: Sequence[str], progress: Progress = None) -> set[Partition]:
         """Replace the stored rows that share a key with the batch, and add the batch."""
         return self.merge(batch, lambda stored, new: upsert(stored, new, keys), progress)
@@ -110,16 +124,15 @@ class Table:
             self.replace(batch, progress)
             return set(self.partitions())
 
-        progress = self.progress() if progress is None else progress
         changes = ColumnChanges.between(self.schema(), batch.schema)
         batch = batch.persist()
         try:
-            touched = {row[0] for row in batch.select(self.partition_by).distinct().collect()}
+            touched = distinct_dates(batch, self.partition_by)
             if changes:
                 log.info("Changing the layout of %s: %s", self.location.uri, changes)
-                self._swap_in(combine(sync_columns(self.read(), batch.schema), batch), progress)
+                self.replace_partitions(combine(sync_columns(self.read(), batch.schema), batch), progress)
             else:
-                self._swap_in(combine(self.read(touched), batch), progress)
+                self.replace_partitions(combine(self.read(touched), batch), progress)
         finally:
             batch.unpersist()
         return touched
@@ -133,13 +146,6 @@ class Table:
                 self._apply(stage)
         return self
 
-    def _swap_in(self, rows: DataFrame, progress: Progress) -> None:
-        stage = Table(self.location / _STAGED / uuid.uuid4().hex, self.partition_by)
-        stage.replace(rows, progress)
-        self._apply(stage)
-        file_system, own_stage = stage.location.hadoop()
-        file_system.delete(own_stage, True)
-
     def _apply(self, stage: "Table") -> None:
         writer = stage.read().write.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location.uri, mode="overwrite")

@@ -13,7 +13,7 @@ from cliptally.operators.dedupe import collapse_by_max, greatest_first, latest_p
 from cliptally.operators.joins import all_present, lookup, with_key_in, without_key_in
 from cliptally.operators.reshape import union_all
 from cliptally.sources.files import stream_source
-from cliptally.sources.warehouse import Table, Warehouse
+from cliptally.sources.warehouse import Table, Warehouse, distinct_dates
 from cliptally.streaming.runner import CATCH_UP, Pace, run_stream
 
 # Comments belong to one burst while each follows the last within the gap. Smaller bursts are not reported.
@@ -139,7 +139,7 @@ def _changed_bursts(arrived: DataFrame, seen: Table, bursts: Table) -> DataFrame
     gap_micros = BURST_GAP // datetime.timedelta(microseconds=1)
     in_reach = []
     if bursts.exists():
-        weeks = [row.week for row in arrived.select("week").distinct().collect()]
+        weeks = distinct_dates(arrived, "week")
         arrived = without_key_in(arrived, seen.recover().read(weeks), arrived.columns)
         earliest = min(weeks, default=datetime.date.max) - datetime.timedelta(weeks=1)
         recent = bursts.read([week for week in bursts.partitions() if week >= earliest])
