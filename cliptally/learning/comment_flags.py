@@ -2,18 +2,16 @@
 
 import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.storage import materialize
 
-# Words are hashed into this many features, which fixes the model's size whatever the vocabulary.
-FEATURES = 2**16
-RIDGE_PENALTY = 0.1
-MAX_ITERATIONS = 20
+# Words are hashed into this many slots, which bounds the broadcast model whatever the vocabulary.
+WORD_SLOTS = 2**20
+
+# Each word starts out as if seen in this many average comments, so one sighting proves little.
+PRIOR_COMMENTS = 3
 
 _WORD_OR_SYMBOL = r"[\p{L}\p{M}\p{N}]+|\S"
 
@@ -21,23 +19,26 @@ _WORD_OR_SYMBOL = r"[\p{L}\p{M}\p{N}]+|\S"
 def comment_flag_scores(comments: DataFrame, train_before: datetime.date) -> DataFrame:
     """Learn from the checked comments posted before `train_before`, and score all others by their text.
 
-    If the training comments lack either verdict, every comment scores 0.5.
+    One link or insult is enough to get a comment flagged, however long it is. So the model learns, in a
+    single pass, how often comments with each word were flagged, and a comment scores as its worst word,
+    but never below the overall rate.
     """
     is_training = F.col("moderation_flagged").isNotNull() & (F.col("comment_published_at").cast("date") < train_before)
-    words = F.regexp_extract_all(F.lower(F.coalesce("comment_text", F.lit(""))), F.lit(_WORD_OR_SYMBOL), 0)
-    examples = comments.select(
-        "platform",
-        "comment_id",
-        "moderation_flagged",
-        F.coalesce(is_training, F.lit(False)).alias("is_training"),
-        F.array_distinct(words).alias("words"),
-    )
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features")
-    examples = hashing.transform(materialize(examples))
-    training = examples.where("is_training").withColumn("label", F.col("moderation_flagged").cast("double"))
-    scored, score = examples.where(~F.col("is_training")), F.lit(0.5)
-
-    if training.select("label").distinct().count() == 2:
-        scored = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS).fit(training).transform(scored)
-        score = vector_to_array(F.col("probability"))[1]
-    return scored.select("platform", "comment_id", "moderation_flagged", score.alias("flag_score"))
+    identity = ["platform", "comment_id", "moderation_flagged"]
+    texts = materialize(comments.select(*identity, "comment_text", is_training.eqNullSafe(True).alias("is_training")))
+    training = texts.where("is_training").withColumn("flag", F.col("moderation_flagged").cast("int"))
+
+    overall_rate = training.agg(F.avg("flag")).first()[0] or 0.0
+    word_rate = (F.sum("flag") + PRIOR_COMMENTS * overall_rate) / (F.count("*") + PRIOR_COMMENTS)
+    rates = _words(training).groupBy("word").agg(word_rate.alias("rate"))
+    suspicious = rates.where(F.col("rate") > overall_rate)
+
+    rated_words = _words(texts.where(~F.col("is_training"))).join(F.broadcast(suspicious), "word", "left")
+    return rated_words.groupBy(*identity).agg(F.coalesce(F.max("rate"), F.lit(overall_rate)).alias("flag_score"))
+
+
+def _words(comments: DataFrame) -> DataFrame:
+    """One row per comment and distinct word, as its slot. A comment without words keeps one row."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("comment_text"), F.lit(_WORD_OR_SYMBOL), 0))
+    split = comments.withColumn("word", F.explode_outer(words))
+    return split.withColumn("word", F.pmod(F.xxhash64("word"), F.lit(WORD_SLOTS)))

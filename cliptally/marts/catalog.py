@@ -32,7 +32,7 @@ class Incremental:
 class Model:
     """A function and the raw tables or models that are its arguments.
 
-    `part_of` names a mart that holds all of this model's rows and columns and can be read in its place.
+    `part_of` names a wider mart with the same rows, which is read in this model's place once it is stored.
     """
 
     build: Callable[..., DataFrame]
@@ -78,6 +78,10 @@ STEPS = {
         gains.publication_gains, ["platform_publications", "video_snapshots"], part_of="daily_gains"
     ),
     "latest_comments": Model(comments.latest_comments, ["comment_cache"], part_of="social_comments"),
+    "comment_headers": Model(comments.comment_headers, ["comment_cache"], part_of="social_comments"),
+    "matched_comment_headers": Model(
+        comments.match_comments, ["comment_headers", "video_dimension"], part_of="social_comments"
+    ),
     "distinct_channel_growth": Model(partial(channels.channel_growth, keep_copies=False), ["channel_subscribers"]),
 }
 

@@ -34,6 +34,7 @@ _FEED_NAMES = {
     "updated_at": "comment_updated_at",
 }
 _CACHE_COLUMNS = [_FEED_NAMES.get(name, name) for name in SCHEMAS["comment_cache"]]
+_RECENCY = ("comment_updated_at", "comment_published_at")
 
 _THREAD_COLUMNS = ("platform", "comment_id", "parent_id", "thread_id")
 _BODY_COLUMNS = (
@@ -83,10 +84,10 @@ def comment_versions(cache: DataFrame) -> DataFrame:
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
-    """Each comment's last read version. All columns break ties, so arrival order never matters."""
-    tie_breakers = [name for name in _CACHE_COLUMNS if name not in (*COMMENT_KEY, "comment_updated_at")]
-    newest_first = greatest_first("comment_updated_at", "comment_published_at", *tie_breakers)
-    return latest_per_key(versions, COMMENT_KEY, newest_first)
+    """Each comment's last read version. The cached columns break ties, so arrival order never matters."""
+    undecided = set(versions.columns) - {*COMMENT_KEY, *_RECENCY}
+    tie_breakers = [name for name in _CACHE_COLUMNS if name in undecided]
+    return latest_per_key(versions, COMMENT_KEY, greatest_first(*_RECENCY, *tie_breakers))
 
 
 def latest_comments(cache: DataFrame) -> DataFrame:
@@ -94,6 +95,15 @@ def latest_comments(cache: DataFrame) -> DataFrame:
     return newest_versions(comment_versions(cache)).select(*_THREAD_COLUMNS, *_BODY_COLUMNS)
 
 
+def comment_headers(cache: DataFrame) -> DataFrame:
+    """The IDs, author and times of `latest_comments`, found without reading any comment text.
+
+    These columns break ties before the text does, so versions that are still tied agree on them.
+    """
+    ahead_of_text = _CACHE_COLUMNS[: _CACHE_COLUMNS.index("comment_text")]
+    return newest_versions(comment_versions(cache).select(*ahead_of_text, *_RECENCY))
+
+
 def match_comments(comments: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add each comment's clip, the most recently updated among equals, and how it was found."""
     clips = dimension.withColumnRenamed("published_at", "video_published_at")

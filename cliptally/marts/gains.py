@@ -1,5 +1,7 @@
 """The main mart: what each publication gained on each reporting day, and how far that can be trusted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from cliptally.functions.times import local_date
 from cliptally.marts.platforms import TRACKED_PLATFORMS, platform_views
 from cliptally.marts.videos import instagram_permalinks, platform_publications
 from cliptally.operators.calendars import date_spine, fill_calendar
-from cliptally.operators.dedupe import greatest_first, latest_per_key, spread_for_expansion
-from cliptally.operators.joins import LANE, all_present, lookup, split_hot_keys
+from cliptally.operators.dedupe import greatest_first, latest_per_key
+from cliptally.operators.joins import all_present, lookup
+from cliptally.operators.skew import LANE, has_hot_key, split_hot_keys, spread_for_expansion
 from cliptally.operators.timeseries import previous_observation
 
 METRICS = ("views", "likes", "comments")
@@ -44,9 +47,9 @@ def _dated_readings(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _newest_per_day(readings: DataFrame) -> DataFrame:
+def _newest_per_day(readings: DataFrame, series: Sequence[str]) -> DataFrame:
     newest_first = greatest_first("effective_at", "snapshot_date")
-    return latest_per_key(readings, [*_READING_SERIES, "metric_date"], newest_first).drop("snapshot_date")
+    return latest_per_key(readings, [*series, "metric_date"], newest_first).drop("snapshot_date")
 
 
 def _with_collection_end(publications: DataFrame, readings: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def _with_collection_end(publications: DataFrame, readings: DataFrame) -> DataFr
 
 def pacific_day_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each video's newest reading of each Los Angeles day, whole, even if its counters are null."""
-    return _newest_per_day(_dated_readings(snapshots))
+    return _newest_per_day(_dated_readings(snapshots), _READING_SERIES)
 
 
 def collection_horizon(snapshots: DataFrame) -> DataFrame:
@@ -89,13 +92,18 @@ def publication_calendar(publications: DataFrame, snapshots: DataFrame) -> DataF
 def publication_gains(publications: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each publication's calendar with the day's reading, gains, baseline kind and completeness.
 
-    The readings are shuffled twice: by day, to drop copies and superseded ones, and by series. The
-    window, the join and the calendar all run on that second partitioning. Clips may share a published
-    ID, so the series of a widely shared one is repeated across lanes.
+    The readings are shuffled once, by series. Picking each day's newest, the window, the join and the
+    calendar all run on that partitioning. Only if copies swell a series are they first reduced by day,
+    in a shuffle of their own. Clips may share a published ID; a widely shared one is split into lanes.
     """
     readings = _dated_readings(snapshots)
-    spans, newest = split_hot_keys(publications, _newest_per_day(readings), _READING_SERIES, "generated_video_id")
     series = [*_READING_SERIES, LANE]
+    if has_hot_key(readings, ["platform_video_id"]):
+        newest = _newest_per_day(readings, _READING_SERIES)
+        spans, newest = split_hot_keys(publications, newest, _READING_SERIES, spread_by="generated_video_id")
+    else:
+        spans, in_lanes = split_hot_keys(publications, readings, _READING_SERIES, spread_by="generated_video_id")
+        newest = _newest_per_day(in_lanes.repartition(*series), series)
     days = fill_calendar(
         _with_collection_end(spans, readings),
         previous_observation(newest, series, "metric_date", list(LIFETIME.values())),

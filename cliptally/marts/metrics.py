@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cliptally.marts.platforms import platform_views
 from cliptally.marts.videos import is_published
-from cliptally.operators.dedupe import count_copies, restore_copies
 from cliptally.operators.joins import lookup
+from cliptally.operators.skew import count_copies, restore_copies
 from cliptally.operators.timeseries import counter_deltas
 
 READING_KEY = ("video_id", "channel_type", "snapshot_date")

@@ -1,16 +1,10 @@
-"""Picking rows per key, and folding exact copies into a count and back."""
+"""Reducing each key to one or a few rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COPIES = "copies"
-IS_FIRST_COPY = "is_first_copy"
-
-# A task repeats a row up to this many times itself; further copies are shared out.
-COPIES_IN_PLACE = 1_000
-
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, place: str) -> DataFrame:
     """The first `limit` rows of each key by `order`, numbered from 1 in the column `place`.
@@ -35,47 +29,3 @@ def greatest_first(*columns: str) -> list[Column]:
 def collapse_by_max(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key holding each column's own maximum, so values may come from different rows."""
     return df.groupBy(*keys).agg(*(F.max(column).alias(column) for column in columns))
-
-
-def count_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row per group of exact copies, with its size in the column `copies`.
-
-    If rows that agree on `keys` are known to be copies, naming the keys lets Spark prune the other
-    columns when nothing reads them. Text stays in the grouping, where it keeps the aggregate hashed.
-    """
-    grouped = [name for name, kind in df.dtypes if keys is None or name in keys or kind == "string"]
-    carried = [F.max(name).alias(name) for name in df.columns if name not in grouped]
-    return df.groupBy(*grouped).agg(F.count("*").alias(COPIES), *carried)
-
-
-def restore_copies(df: DataFrame) -> DataFrame:
-    """Repeat each row `copies` times, marking one of them with `is_first_copy`.
-
-    The copies of a very frequent row are cut into about √copies slices that are made in parallel.
-    """
-    copies, one = F.col(COPIES), F.lit(1)
-    in_place = df.withColumn("_nth", F.explode(F.sequence(one, F.least(copies, F.lit(COPIES_IN_PLACE)))))
-
-    slice_size = F.ceil(F.sqrt(copies))
-    slices = df.where(copies > COPIES_IN_PLACE).withColumn(
-        "_made", F.explode(F.sequence(F.lit(COPIES_IN_PLACE), copies - 1, slice_size))
-    )
-    shared_out = (
-        spread_for_expansion(slices, "_made", COPIES)
-        .withColumn("_nth", F.explode(F.sequence(one, F.least(copies - F.col("_made"), slice_size))))
-        .drop("_made")
-    )
-    return (
-        in_place.withColumn(IS_FIRST_COPY, F.col("_nth") == 1)
-        .unionByName(shared_out.withColumn(IS_FIRST_COPY, F.lit(False)))
-        .drop("_nth", COPIES)
-    )
-
-
-def spread_for_expansion(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are about to multiply over all shuffle partitions.
-
-    Adaptive execution sizes partitions by their input and would merge these few rows into one task;
-    a stated partition count keeps it from doing so.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

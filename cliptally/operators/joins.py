@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from cliptally.operators.reshape import stack_columns
 
-LANE = "lane"
-
-# The list of hot keys is broadcast, so its length is fixed. Keys beyond it are joined unsplit.
-MAX_HOT_KEYS = 10_000
-
 
 def lookup(
     df: DataFrame,
@@ -114,30 +109,3 @@ def _key_in_scope(scope: str, pairs: Mapping[str, tuple[str, str]]) -> Column:
     for value, (column, _) in others:
         key = F.when(F.col(scope) == value, F.col(column)).otherwise(key)
     return key
-
-
-def split_hot_keys(
-    crowded: DataFrame, partner: DataFrame, keys: Sequence[str], spread_by: str, rows_per_lane: int = 2_000
-) -> tuple[DataFrame, DataFrame]:
-    """Salt both sides of a join whose output, rather than input, piles up on a few keys.
-
-    Both frames come back with a `lane` column to add to the join keys. The rows of a hot key in
-    `crowded` are dealt into lanes by `spread_by`, and its rows in `partner` are repeated in each lane.
-    All other keys have a single lane, so nothing else is repeated.
-    """
-    hot_keys = (
-        crowded.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_lane).cast("int").alias("_lanes"))
-        .where(F.col("_lanes") > 1)
-        .orderBy(F.desc("_lanes"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def with_lane(df: DataFrame, lane: Column) -> DataFrame:
-        return df.join(F.broadcast(hot_keys), list(keys), "left").withColumn(LANE, lane).drop("_lanes")
-
-    return (
-        with_lane(crowded, F.pmod(F.xxhash64(spread_by), lanes).cast("int")),
-        with_lane(partner, F.explode(F.sequence(F.lit(0), lanes - 1))),
-    )

@@ -2,7 +2,7 @@
 
 A series is the rows that share `keys`, ordered by `date`. It has one row per date, so the calendar
 bounds a window's size however large the table grows. `counter_deltas` and `previous_row` also accept
-exact copies, in any number, and fold them away before the window.
+exact copies in any number.
 """
 
 import datetime
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cliptally.functions.numbers import counter_gain
-from cliptally.operators.dedupe import IS_FIRST_COPY, count_copies, greatest_first, latest_per_key, restore_copies
+from cliptally.operators.dedupe import greatest_first, latest_per_key
+from cliptally.operators.skew import IS_FIRST_COPY, count_copies, has_hot_key, restore_copies
 
 
 def series(keys: Sequence[str], date: str) -> WindowSpec:
@@ -51,11 +52,12 @@ def previous_row(
 ) -> DataFrame:
     """Add the previous row's value of each column in `names`, under the name given there.
 
-    The row before a further copy is its twin. Without `has_copies` the shuffle that folds them is saved.
+    The row before a further copy is its twin. If copies swell a series, they are folded into a count
+    before the window and restored after it; turning `has_copies` off saves looking for that.
     """
     window = series(keys, date)
     lagged = {name: F.lag(column, 1, at_start).over(window) for column, name in names.items()}
-    if not has_copies:
+    if not (has_copies and has_hot_key(df, keys)):
         return df.withColumns(lagged)
     rows = restore_copies(count_copies(df, [*keys, date]).withColumns(lagged))
     is_first = F.col(IS_FIRST_COPY)

@@ -2,17 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliptally.marts.catalog import Catalog
+from cliptally.marts.catalog import Catalog, mart_table
 from cliptally.marts.channels import CONTENT_BUCKETS
 from cliptally.marts.gains import COMPLETENESS, GAIN
 from cliptally.marts.platforms import TRACKED_PLATFORMS
 from cliptally.operators.reshape import union_all
 from cliptally.quality import mart_audits as audits
 from cliptally.quality.checks import ColumnTests, check_grain, check_non_negative
+from cliptally.sources.warehouse import MissingTableError
 
 # The required, unique and enumerated columns of each mart.
 COLUMN_TESTS = {
@@ -63,9 +65,9 @@ class Assertion:
     against: str | None = None
     failures: str = "count(*)"
 
-    def count_failures(self, catalog: Catalog) -> DataFrame:
-        inputs = [catalog[name] for name in (self.model, self.against) if name]
-        return self.audit(*inputs).agg(F.expr(self.failures).alias("failures"))
+    def count_failures(self, mart: DataFrame, catalog: Catalog) -> DataFrame:
+        findings = self.audit(mart, catalog[self.against]) if self.against else self.audit(mart)
+        return findings.agg(F.expr(self.failures).alias("failures"))
 
 
 ASSERTIONS = {
@@ -88,34 +90,42 @@ ASSERTIONS = {
 
 def column_test_report(catalog: Catalog) -> DataFrame:
     """One row per column test with its number of failures."""
-    counts = union_all(
-        tests.count_failures(catalog[model]).select(F.lit(model).alias("model_name"), "*")
-        for model, tests in COLUMN_TESTS.items()
-    )
-    return counts.withColumn("passed", F.col("failures") == 0)
-
-
-def column_test_failures(catalog: Catalog) -> DataFrame:
-    """The values behind the failed column tests, with the number of rows that hold each."""
-    return union_all(
-        tests.offending_values(catalog[model]).select(F.lit(model).alias("model_name"), "*")
-        for model, tests in COLUMN_TESTS.items()
-    )
+    return union_all(_verdicts(catalog, model, tests.count_failures) for model, tests in COLUMN_TESTS.items())
 
 
 def assertion_report(catalog: Catalog) -> DataFrame:
     """One row per assertion with its number of failures."""
-    counts = union_all(
-        assertion.count_failures(catalog).select(
-            F.lit(name).alias("assertion_name"), F.lit(assertion.model).alias("model_name"), "failures"
-        )
+    verdicts = {
+        name: _verdicts(catalog, assertion.model, partial(assertion.count_failures, catalog=catalog))
         for name, assertion in ASSERTIONS.items()
+    }
+    return union_all(verdict.select(F.lit(name).alias("assertion_name"), "*") for name, verdict in verdicts.items())
+
+
+def _verdicts(catalog: Catalog, model: str, count_failures: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Tests of a mart that was never built do not pass and have no count; they do not hold up the others."""
+    try:
+        counts = count_failures(catalog[model])
+    except MissingTableError:
+        without_rows = Catalog(catalog.spark, catalog.source_dir)[model].limit(0)
+        counts = count_failures(without_rows).withColumn("failures", F.lit(None).cast("bigint"))
+    return counts.select(F.lit(model).alias("model_name"), "*", F.col("failures").eqNullSafe(0).alias("passed"))
+
+
+def column_test_failures(catalog: Catalog) -> DataFrame:
+    """The values that fail the column tests of the built marts, with the number of rows that hold each."""
+    built = [model for model in COLUMN_TESTS if mart_table(catalog.warehouse, model).exists()]
+    if not built:
+        raise MissingTableError(f"No marts in {catalog.warehouse.location.uri}")
+    return union_all(
+        COLUMN_TESTS[model].offending_values(catalog[model]).select(F.lit(model).alias("model_name"), "*")
+        for model in built
     )
-    return counts.withColumn("passed", F.col("failures") == 0)
 
 
 def count_failed_checks(catalog: Catalog, model: str) -> int:
     """How many of one mart's column tests and assertions have failures."""
-    assertions = [assertion.count_failures(catalog) for assertion in ASSERTIONS.values() if assertion.model == model]
-    results = union_all([COLUMN_TESTS[model].count_failures(catalog[model]), *assertions])
+    mart = catalog[model]
+    assertions = [each.count_failures(mart, catalog) for each in ASSERTIONS.values() if each.model == model]
+    results = union_all([COLUMN_TESTS[model].count_failures(mart), *assertions])
     return sum(row.failures > 0 for row in results.collect())

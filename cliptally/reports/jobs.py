@@ -57,7 +57,7 @@ def brand_daily_overview(spark: SparkSession, source_dir: str, warehouse_dir: st
         catalog["publication_gains"],
         catalog["content_type_daily"],
         catalog["distinct_channel_growth"],
-        catalog["social_comments"],
+        catalog["matched_comment_headers"],
     )
 
 
@@ -145,7 +145,7 @@ def duplicate_video_groups(spark: SparkSession, source_dir: str, warehouse_dir:
 def comment_match_quality(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how comments find their clip on each platform, and how ambiguous the matches are."""
     catalog = Catalog(spark, source_dir, warehouse_dir)
-    return comments.comment_match_quality(catalog["latest_comments"], catalog["video_dimension"])
+    return comments.comment_match_quality(catalog["comment_headers"], catalog["video_dimension"])
 
 
 def comment_moderation_daily(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -156,23 +156,23 @@ def comment_moderation_daily(spark: SparkSession, source_dir: str, warehouse_dir
 def comment_cache_coverage(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the publications whose cached comments fall short of the platform's counter."""
     catalog = Catalog(spark, source_dir, warehouse_dir)
-    return comments.comment_cache_coverage(catalog["publication_gains"], catalog["social_comments"])
+    return comments.comment_cache_coverage(catalog["publication_gains"], catalog["matched_comment_headers"])
 
 
 def comments_video_as_of(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Attach to each comment the title and status that its clip had at the time."""
     catalog = Catalog(spark, source_dir, warehouse_dir)
-    return comments.comments_video_as_of(catalog["social_comments"], catalog["video_history"])
+    return comments.comments_video_as_of(catalog["matched_comment_headers"], catalog["video_history"])
 
 
 def comment_reply_trees(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild conversations from parent links: every comment's root and depth."""
-    return comments.comment_reply_trees(Catalog(spark, source_dir, warehouse_dir)["latest_comments"])
+    return comments.comment_reply_trees(Catalog(spark, source_dir, warehouse_dir)["comment_headers"])
 
 
 def approx_distinct_commenters(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate each brand's commenting audience per platform, by month and overall."""
-    return estimates.distinct_commenters(Catalog(spark, source_dir, warehouse_dir)["social_comments"])
+    return estimates.distinct_commenters(Catalog(spark, source_dir, warehouse_dir)["matched_comment_headers"])
 
 
 def approx_gain_percentiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
