@@ -21,7 +21,9 @@ def traffic_profile_clusters(traffic_mix: DataFrame, clusters: int = 4, seed: in
             "video_id", "discovery_label", *((F.col(bucket) / total).alias(bucket) for bucket in shares)
         )
     )
-    if profiles.isEmpty():
+    profile = F.array(*shares)
+    # Spark's k-means fails unless at least two profiles differ.
+    if profiles.agg(F.equal_null(F.min(profile), F.max(profile))).first()[0]:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = VectorAssembler(inputCols=shares, outputCol="features").transform(profiles)

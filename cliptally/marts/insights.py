@@ -1,11 +1,13 @@
 """YouTube's two daily feeds side by side: where viewers came from and how long they watched."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.functions.aggregates import bucket_sums
+from cliptally.marts.staging import SOURCE_CATEGORIES
 from cliptally.operators.dedupe import collapse_by_max
 from cliptally.operators.joins import all_present, merge_feeds
+from cliptally.operators.reshape import stack_columns
 
 # The traffic source types that have a daily column of their own. Other non-null types share `other_views`.
 NAMED_SOURCES = {
@@ -68,10 +70,27 @@ def daily_insights(retention: DataFrame, traffic: DataFrame, dimension: DataFram
 
 
 def traffic_retention_mix(traffic: DataFrame, retention: DataFrame) -> DataFrame:
-    """Each video-day's views per source category, with their share and estimated watch time."""
-    by_category = traffic.groupBy(*VIDEO_DAY, "source_category").agg(F.sum("views").alias("views"))
-    day_total = F.sum("views").over(Window.partitionBy(*VIDEO_DAY))
-    shares = by_category.withColumn("traffic_share", F.try_divide("views", day_total))
-    watch_seconds = F.col("views") * F.col("average_view_duration_seconds").cast("double")
-    watched = collapse_by_max(retention, VIDEO_DAY, _AVERAGES)
-    return shares.join(watched, list(VIDEO_DAY), "left").withColumn("estimated_watch_seconds", watch_seconds)
+    """Each video-day's views per source category, with their share and estimated watch time.
+
+    Categories are summed side by side and only stacked after the join, so each feed is shuffled once.
+    """
+    in_category = {category: F.col("source_category") == category for category in (*SOURCE_CATEGORIES, "other")}
+    days = traffic.groupBy(*VIDEO_DAY).agg(
+        F.sum("views").alias("day_views"),
+        *bucket_sums("views", in_category),
+        *(F.bool_or(condition).alias(f"has_{category}") for category, condition in in_category.items()),
+    )
+    stacked = stack_columns(
+        days.join(collapse_by_max(retention, VIDEO_DAY, _AVERAGES), list(VIDEO_DAY), "left"),
+        [*VIDEO_DAY, "day_views", *_AVERAGES],
+        "source_category",
+        {category: {"views": category, "is_present": f"has_{category}"} for category in in_category},
+    )
+    return stacked.where("is_present").select(
+        *VIDEO_DAY,
+        "source_category",
+        "views",
+        F.try_divide("views", "day_views").alias("traffic_share"),
+        *_AVERAGES,
+        (F.col("views") * F.col("average_view_duration_seconds")).cast("double").alias("estimated_watch_seconds"),
+    )

@@ -103,7 +103,8 @@ def _recomputed_mean(column: str) -> Column:
 def reconcile_traffic_mix(summary: DataFrame, traffic: DataFrame) -> DataFrame:
     """The sum of the scorecard's traffic buckets beside the raw total, and whether they are plausible."""
     totals = traffic.groupBy("video_id").agg(F.sum("views").alias("traffic_total_views"))
-    compared = lookup(summary.withColumnRenamed("youtube_video_id", "video_id"), totals, ["video_id"], "inner")
+    stated = summary.select(F.col("youtube_video_id").alias("video_id"), *LIFETIME_BUCKETS, *PERCENTAGES)
+    compared = lookup(stated, totals, ["video_id"], "inner")
     total, in_buckets = F.col("traffic_total_views"), sum_as_zero(LIFETIME_BUCKETS)
     fails = (
         (F.abs(total - in_buckets) > BUCKET_TOLERANCE)

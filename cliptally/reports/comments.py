@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.functions.aggregates import last_present
-from cliptally.functions.times import hours_between, local_date
-from cliptally.marts.comments import match_comments
+from cliptally.functions.times import MICROS_PER_HOUR, local_date, micros_between
+from cliptally.marts.comments import COMMENT_KEY, match_comments
 from cliptally.marts.gains import PUBLICATION
 from cliptally.operators.graphs import chain_ends
-from cliptally.operators.joins import lookup, lookup_as_of
+from cliptally.operators.joins import all_present, lookup, lookup_as_of
 
 
 def comment_match_quality(comments: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -25,14 +25,14 @@ def comment_match_quality(comments: DataFrame, dimension: DataFrame) -> DataFram
 def comment_moderation_daily(feed: DataFrame) -> DataFrame:
     """Comment volume, flags, unchecked backlog and time to moderation per brand, platform and day."""
     flagged = F.col("moderation_flagged")
-    wait = hours_between("comment_published_at", "moderation_checked_at")
+    wait = micros_between("comment_published_at", "moderation_checked_at")
     return feed.groupBy("brand_id", "platform", local_date("comment_published_at").alias("metric_date")).agg(
         F.count("*").alias("comment_count"),
         F.count_if("is_reply").alias("reply_count"),
         F.count_if(flagged).alias("flagged_count"),
         F.count_if(flagged.isNull()).alias("unchecked_count"),
         F.avg(flagged.cast("int")).alias("flagged_rate"),
-        F.avg(F.when(wait >= 0, wait)).alias("mean_hours_to_check"),
+        (F.avg(F.when(wait >= 0, wait)) / MICROS_PER_HOUR).alias("mean_hours_to_check"),
     )
 
 
@@ -61,7 +61,7 @@ def comments_video_as_of(feed: DataFrame, history: DataFrame) -> DataFrame:
 
 def comment_reply_trees(comments: DataFrame) -> DataFrame:
     """The root, depth and thread size of every comment, with broken and looping chains marked."""
-    identified = comments.where(F.col("platform").isNotNull() & F.col("comment_id").isNotNull())
+    identified = comments.where(all_present(COMMENT_KEY))
     chains = chain_ends(identified, "comment_id", "parent_id", scope=["platform"])
     # A count over a window would put a whole thread in one task.
     thread = ["top", "platform"]

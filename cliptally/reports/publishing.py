@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliptally.functions.times import MICROS_PER_MINUTE, hours_between, micros_between, next_midnight_date
+from cliptally.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between, next_midnight_date
 from cliptally.marts.platforms import PUBLISHED_AT
 from cliptally.marts.videos import is_published
 from cliptally.operators.calendars import count_open_intervals
@@ -48,16 +48,16 @@ def publish_status_transitions(history: DataFrame) -> DataFrame:
         "id",
         status.alias("from_status"),
         F.lead(status).over(versions).alias("to_status"),
-        hours_between("valid_from", F.lead("valid_from").over(versions)).alias("hours"),
+        micros_between("valid_from", F.lead("valid_from").over(versions)).alias("micros"),
     )
     return (
-        moves.where(F.col("hours").isNotNull())
+        moves.where(F.col("micros").isNotNull())
         .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("id").alias("videos"),
-            F.avg("hours").alias("mean_hours"),
-            F.max("hours").alias("max_hours"),
+            (F.avg("micros") / MICROS_PER_HOUR).alias("mean_hours"),
+            (F.max("micros") / MICROS_PER_HOUR).alias("max_hours"),
         )
     )
 

@@ -26,11 +26,12 @@ Progress = int | str | None
 
 _DESCRIPTION = "_table.json"
 _STAGED = "_staged"
+_CLAIMS = "_claims"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
-    """A table was never written, or its last replacement did not finish."""
+    """A table was never written, or its last write has not finished."""
 
 
 def distinct_dates(df: DataFrame, date: ColumnOrName) -> set[Partition]:
@@ -77,6 +78,8 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or only those of some partitions."""
+        if self._unapplied_stages():
+            raise MissingTableError(f"A merge into {self.location.uri} is under way or was cut short")
         schema = self.schema()
         reader = self.location.spark.read.schema(schema)
         if partitions is None:
@@ -87,23 +90,22 @@ class Table:
         return reader.option("basePath", self.location.uri).parquet(*folders).select(*schema.names)
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> None:
-        """Make `rows` the table's whole contents."""
-        if self.exists():
-            self._retire()
-        if self.partition_by:
-            # Rebalancing gives well-sized files and still splits a date that is too large for one task.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(self.location.uri, mode="overwrite")
-        self._describe(rows.schema, progress)
+        """Make `rows` the table's whole contents. Files that were not written as a table are never replaced."""
+        claim = self.location.parent / _CLAIMS / self.location.name
+        if not claim.exists():
+            if self.location.names() and not self.exists():
+                raise FileExistsError(f"{self.location.uri} holds files that are not a stored table")
+            claim.write_text("")
+        for superseded in (*self._unapplied_stages(), self):
+            superseded._retire()
+        self._write(rows, progress)
 
     def replace_partitions(self, rows: DataFrame, progress: Progress = None) -> None:
         """Make `rows`, which may be computed from this table, the contents of the partitions they fall in."""
         stage = Table(self.location / _STAGED / uuid.uuid4().hex, self.partition_by)
-        stage.replace(rows, self.progress() if progress is None else progress)
+        stage._write(rows, self.progress() if progress is None else progress)
         self._apply(stage)
-        file_system, own_stage = stage.location.hadoop()
+        file_system, own_stage = stage.location.hadoop
         file_system.delete(own_stage, True)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], progress: Progress = None) -> set[Partition]:
@@ -139,13 +141,24 @@ class Table:
 
     def recover(self) -> "Table":
         """Finish a merge that an earlier run staged but did not see through. Only for the writer."""
-        for name in (self.location / _STAGED).names():
-            stage = Table(self.location / _STAGED / name, self.partition_by)
-            if stage.exists():
-                log.warning("Finishing an interrupted merge into %s", self.location.uri)
-                self._apply(stage)
+        for stage in self._unapplied_stages():
+            log.warning("Finishing an interrupted merge into %s", self.location.uri)
+            self._apply(stage)
         return self
 
+    def _unapplied_stages(self) -> list["Table"]:
+        staged = self.location / _STAGED
+        return [stage for name in staged.names() if (stage := Table(staged / name, self.partition_by)).exists()]
+
+    def _write(self, rows: DataFrame, progress: Progress) -> None:
+        if self.partition_by:
+            # Rebalancing gives well-sized files and still splits a date that is too large for one task.
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        else:
+            writer = rows.write
+        writer.option("partitionOverwriteMode", "static").parquet(self.location.uri, mode="overwrite")
+        self._describe(rows.schema, progress)
+
     def _apply(self, stage: "Table") -> None:
         writer = stage.read().write.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location.uri, mode="overwrite")
@@ -154,7 +167,8 @@ class Table:
 
     def _retire(self) -> None:
         """Blank the description, so that files left by a removal cut short never pass for a table."""
-        (self.location / _DESCRIPTION).write_text("")
+        if self.exists():
+            (self.location / _DESCRIPTION).write_text("")
 
     def _describe(self, schema: StructType, progress: Progress) -> None:
         (self.location / _DESCRIPTION).write_text(json.dumps({"schema": schema.jsonValue(), "progress": progress}))

@@ -1,10 +1,12 @@
 """Folders on the cluster's file system, and working storage for intermediate results."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,27 +23,36 @@ class Location:
 
     @property
     def name(self) -> str:
-        return self.uri.rstrip("/").rpartition("/")[2]
+        return posixpath.basename(self.uri)
 
-    def hadoop(self):
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, posixpath.dirname(self.uri))
+
+    @cached_property
+    def hadoop(self) -> tuple:
         """The Hadoop file system and path of this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def exists(self) -> bool:
+        file_system, path = self.hadoop
+        return file_system.exists(path)
+
     def is_folder(self) -> bool:
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         return file_system.isDirectory(path)
 
     def names(self) -> list[str]:
         """What lies directly in this folder; nothing if it does not exist."""
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         if not file_system.exists(path):
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
     def read_text(self) -> str:
         """The contents of a small file; empty if it does not exist."""
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         if not file_system.exists(path):
             return ""
         stream = file_system.open(path)
@@ -51,7 +62,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         stream = file_system.create(path, True)
         try:
             stream.write(text.encode())
@@ -65,7 +76,7 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     It lasts as long as the application, because returned DataFrames may still read from it.
     """
     folder = Location(spark, _checkpoint_dir(spark)) / f"cliptally-{purpose}-{uuid.uuid4().hex}"
-    file_system, path = folder.hadoop()
+    file_system, path = folder.hadoop
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder.uri

@@ -46,7 +46,18 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
 
 def raw(spark: SparkSession, name: str, rows: Iterable[dict] = (), **shared) -> DataFrame:
     """A raw table whose rows all start from the `shared` values."""
-    return spark.createDataFrame(arrow_table(name, [shared | row for row in rows]))
+    return spark.createDataFrame(arrow_table(name, [shared | row for row in rows]), _ddl(SCHEMAS[name]))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], **kinds: str) -> DataFrame:
+    """Rows of any layout, given as column names with their types."""
+    schema = pa.schema([(column, _TYPES[kind][0]) for column, kind in kinds.items()])
+    table = pa.Table.from_pylist([dict(zip(kinds, row, strict=True)) for row in rows], schema)
+    return spark.createDataFrame(table, _ddl(kinds))
+
+
+def _ddl(kinds: dict[str, str]) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in kinds.items())
 
 
 def land_file(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
