@@ -1,7 +1,7 @@
 """What the jobs return, stated in plain DuckDB SQL over the raw tables.
 
 Each package keeps the statements for its jobs in `sql/`. They favour being obviously right over being
-fast, and the tests hold the Spark jobs to them. A first line such as `-- uses: daily_metrics` names the
+fast, and the tests hold the Spark jobs to them. Opening lines such as `-- uses: daily_metrics` name the
 other statements that one selects from.
 """
 
@@ -33,6 +33,6 @@ def with_used_statements(statement: str) -> str:
 
 def _used_by(statement: str) -> list[str]:
     """The names that a statement needs, each after those it needs itself."""
-    header = statement.strip().partition("\n")[0]
-    direct = header.removeprefix(_USES).replace(",", " ").split() if header.startswith(_USES) else []
+    headers = [line.removeprefix(_USES) for line in statement.splitlines() if line.startswith(_USES)]
+    direct = [name.strip() for header in headers for name in header.split(",")]
     return [needed for name in direct for needed in (*_used_by(_statements()[name]), name)]

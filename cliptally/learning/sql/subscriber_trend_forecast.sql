@@ -1,6 +1,7 @@
 -- uses: subscriber_levels
 with dated as (
-    select *, max(snapshot_date) over (partition by channel_type, channel_id) as last_date, snapshot_date - last_date as x
+    select
+        *, max(snapshot_date) over (partition by channel_type, channel_id) as last_date, snapshot_date - last_date as x
     from (select distinct * from subscriber_levels where subscriber_count is not null)
 )
 select

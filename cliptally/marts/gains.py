@@ -1,7 +1,5 @@
 """The main mart: what each publication gained on each reporting day, and how far that can be trusted."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from cliptally.marts.videos import instagram_permalinks, platform_publications
 from cliptally.operators.calendars import date_spine, fill_calendar
 from cliptally.operators.dedupe import greatest_first, latest_per_key
 from cliptally.operators.joins import all_present, lookup
-from cliptally.operators.skew import LANE, has_hot_key, split_hot_keys, spread_for_expansion
+from cliptally.operators.skew import LANE, hot_keys, split_hot_keys, spread_for_expansion
 from cliptally.operators.timeseries import previous_observation
 
 METRICS = ("views", "likes", "comments")
@@ -25,6 +23,9 @@ COMPLETENESS = ("complete", "partial", "pending")
 _COLLECTOR = ("brand_id", "platform")
 _READING_SERIES = ("platform_video_id", *_COLLECTOR)
 
+# How many publications of one published ID a task expands into their calendars.
+_PUBLICATIONS_PER_LANE = 1_000
+
 
 def age_in_days() -> Column:
     """Days from a publication's date to the row's, 0 on the day itself."""
@@ -47,19 +48,22 @@ def _dated_readings(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _newest_per_day(readings: DataFrame, series: Sequence[str]) -> DataFrame:
+def _newest_per_day(readings: DataFrame) -> DataFrame:
     newest_first = greatest_first("effective_at", "snapshot_date")
-    return latest_per_key(readings, [*series, "metric_date"], newest_first).drop("snapshot_date")
+    return latest_per_key(readings, [*_READING_SERIES, "metric_date"], newest_first).drop("snapshot_date")
 
 
 def _with_collection_end(publications: DataFrame, readings: DataFrame) -> DataFrame:
-    ends = readings.groupBy(*_COLLECTOR).agg(F.max("metric_date").alias("collection_end_date"))
+    # The last local date is that of the last time, so only one time per group is converted.
+    last_untimed = F.max(F.when(F.isnull("effective_at"), F.col("snapshot_date")))
+    end = F.greatest(local_date(F.max("effective_at")), last_untimed)
+    ends = readings.groupBy(*_COLLECTOR).agg(end.alias("collection_end_date"))
     return lookup(publications, ends, _COLLECTOR, "inner")
 
 
 def pacific_day_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each video's newest reading of each Los Angeles day, whole, even if its counters are null."""
-    return _newest_per_day(_dated_readings(snapshots), _READING_SERIES)
+    return _newest_per_day(_dated_readings(snapshots))
 
 
 def collection_horizon(snapshots: DataFrame) -> DataFrame:
@@ -93,17 +97,21 @@ def publication_gains(publications: DataFrame, snapshots: DataFrame) -> DataFram
     """Each publication's calendar with the day's reading, gains, baseline kind and completeness.
 
     The readings are shuffled once, by series. Picking each day's newest, the window, the join and the
-    calendar all run on that partitioning. Only if copies swell a series are they first reduced by day,
-    in a shuffle of their own. Clips may share a published ID; a widely shared one is split into lanes.
+    calendar all run on that partitioning. If copies swell a series, or many clips share its published
+    ID, the readings are instead reduced by day first and the clips are dealt into lanes.
     """
     readings = _dated_readings(snapshots)
-    series = [*_READING_SERIES, LANE]
-    if has_hot_key(readings, ["platform_video_id"]):
-        newest = _newest_per_day(readings, _READING_SERIES)
-        spans, newest = split_hot_keys(publications, newest, _READING_SERIES, spread_by="generated_video_id")
+    swollen = hot_keys(readings, ["platform_video_id"])
+    widely_shared = hot_keys(publications, ["platform_video_id"], _PUBLICATIONS_PER_LANE)
+    if swollen.union(widely_shared).isEmpty():
+        series = _READING_SERIES
+        spans, newest = publications, _newest_per_day(readings.repartition(*series))
     else:
-        spans, in_lanes = split_hot_keys(publications, readings, _READING_SERIES, spread_by="generated_video_id")
-        newest = _newest_per_day(in_lanes.repartition(*series), series)
+        series = (*_READING_SERIES, LANE)
+        spans, newest = split_hot_keys(
+            publications, _newest_per_day(readings), _READING_SERIES, "generated_video_id", _PUBLICATIONS_PER_LANE
+        )
+
     days = fill_calendar(
         _with_collection_end(spans, readings),
         previous_observation(newest, series, "metric_date", list(LIFETIME.values())),
@@ -138,8 +146,9 @@ def _forget_readings_before_publication(days: DataFrame) -> DataFrame:
 def _baseline_kind() -> Column:
     """What the day's gains are measured from, going by the first counter that was ever read."""
     by_counter = [
-        F.when(F.isnotnull(f"{counter}_previous"), "previous_snapshot").when(F.isnotnull(counter), "zero_at_publication")
+        F.when(F.isnotnull(reading), kind)
         for counter in LIFETIME.values()
+        for reading, kind in [(f"{counter}_previous", "previous_snapshot"), (counter, "zero_at_publication")]
     ]
     return F.when(F.col("has_snapshot"), F.coalesce(*by_counter, F.lit("missing")))
 

@@ -28,7 +28,8 @@ _AVERAGES = ("average_view_percentage", "average_view_duration_seconds")
 
 def feed_completeness() -> Column:
     """'pending' until retention has reported views, 'partial' until traffic has too."""
-    return F.when(F.isnull("views"), "pending").when(F.isnull("source_attributed_views"), "partial").otherwise("complete")
+    lacks_retention, lacks_traffic = F.isnull("views"), F.isnull("source_attributed_views")
+    return F.when(lacks_retention, "pending").when(lacks_traffic, "partial").otherwise("complete")
 
 
 def daily_traffic_buckets(traffic: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def daily_traffic_buckets(traffic: DataFrame) -> DataFrame:
 
 def daily_insights(retention: DataFrame, traffic: DataFrame, dimension: DataFrame) -> DataFrame:
     """One row per video and day in either feed whose clip, owner and brand are known."""
-    watched = collapse_by_max(retention, VIDEO_DAY, [*_CLIP_IDS, "views", "subscribers_gained", *_AVERAGES, "fetched_at"])
+    measures = ["views", "subscribers_gained", *_AVERAGES]
+    watched = collapse_by_max(retention, VIDEO_DAY, [*_CLIP_IDS, *measures, "fetched_at"])
     days = (
         merge_feeds(watched, daily_traffic_buckets(traffic), VIDEO_DAY, later_of=["fetched_at"])
         .where(all_present(_CLIP_IDS))

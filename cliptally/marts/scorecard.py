@@ -53,7 +53,11 @@ def weighted_retention(retention: DataFrame) -> DataFrame:
         F.coalesce(F.bool_or("is_loop_video"), F.lit(False)).alias("ever_looped"),
     )
     watched = F.col("avg_retention_pct")
-    tier = F.when(watched > HIGH_RETENTION, "high").when(watched > MID_RETENTION, "mid").when(watched.isNotNull(), "low")
+    tier = (
+        F.when(watched > HIGH_RETENTION, "high")
+        .when(watched > MID_RETENTION, "mid")
+        .when(watched <= MID_RETENTION, "low")
+    )
     return totals.withColumn("retention_tier", tier)
 
 

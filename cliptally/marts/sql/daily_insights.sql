@@ -19,8 +19,9 @@ days as (
         (sum(amount) filter (kind = 'NOTIFICATION'))::bigint as notification_views,
         (sum(amount) filter (kind = 'YT_CHANNEL'))::bigint as channel_page_views,
         (sum(amount) filter (kind = 'EXT_URL'))::bigint as external_views,
-        (sum(amount) filter (kind not in ('SHORTS', 'YT_SEARCH', 'SUBSCRIBER', 'NOTIFICATION', 'YT_CHANNEL', 'EXT_URL')))::bigint
-            as other_views,
+        (sum(amount) filter (
+            kind not in ('SHORTS', 'YT_SEARCH', 'SUBSCRIBER', 'NOTIFICATION', 'YT_CHANNEL', 'EXT_URL')
+        ))::bigint as other_views,
         sum(amount)::bigint as source_attributed_views,
         max(subscribers_gained) as subscribers_gained,
         max(average_view_percentage) as average_view_percentage,

@@ -11,9 +11,11 @@ counted as (
     group by all
 )
 select
-    youtube_video_id, generated_title, ifnull(youtube_published_at, planned_publish_at) as effective_publish_at, brand_id,
-    round(try_cast(plan ->> 'end' as decimal(37, 20)) - try_cast(plan ->> 'start' as decimal(37, 20)), 1)::decimal(18, 1)
-        as video_duration_sec,
+    youtube_video_id, generated_title, ifnull(youtube_published_at, planned_publish_at) as effective_publish_at,
+    brand_id,
+    round(
+        try_cast(plan ->> 'end' as decimal(37, 20)) - try_cast(plan ->> 'start' as decimal(37, 20)), 1
+    )::decimal(18, 1) as video_duration_sec,
     ifnull(newest_views, 0) as total_views,
     coalesce(columns('^(algorithm|search|external|channel|subscriber|other)_views$'), 0),
     algorithm_pct, search_pct, subscriber_pct, ifnull(discovery_label, 'mixed') as discovery_label,

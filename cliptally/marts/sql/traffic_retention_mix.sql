@@ -1,5 +1,7 @@
 -- uses: stage_traffic
-with categories as (select video_id, snapshot_date, source_category, sum(views)::bigint as views from stage_traffic group by all),
+with categories as (
+    select video_id, snapshot_date, source_category, sum(views)::bigint as views from stage_traffic group by all
+),
 days as (select video_id, snapshot_date, sum(views)::bigint as day_views from traffic_sources group by all),
 watched as (select video_id, snapshot_date, max(columns('^average_view')) from video_retention group by all)
 select

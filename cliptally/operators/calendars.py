@@ -56,8 +56,8 @@ def count_open_intervals(
     Intervals are reduced to net arrivals per key and day first, so none is expanded into its days.
     """
     start, stop = as_column(start), as_column(stop)
-    steps = F.array(*(F.struct(day.alias("_day"), F.lit(step).alias("_step")) for day, step in [(start, 1), (stop, -1)]))
-    net = df.where(start < stop).select(*keys, F.inline(steps)).groupBy(*keys, "_day").agg(F.sum("_step").alias("_net"))
+    steps = F.explode(F.create_map(start, F.lit(1), stop, F.lit(-1))).alias("_day", "_step")
+    net = df.where(start < stop).select(*keys, steps).groupBy(*keys, "_day").agg(F.sum("_step").alias("_net"))
     levels = net.select(
         *keys,
         "_day",

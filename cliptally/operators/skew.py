@@ -20,14 +20,14 @@ MAX_HOT_KEYS = 10_000
 COPIES_IN_PLACE = 1_000
 
 
-def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has too many rows to send to one task as they are.
+def hot_keys(df: DataFrame, keys: Sequence[str], rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The keys that have roughly `rows` rows or more, judged from a small sample of the key columns.
 
-    This runs a job that scans the key columns and shuffles a thousandth of them. Callers use it to choose
-    between plans with the same result, so that only skewed data pays for an extra shuffle.
+    Callers look at this to choose between plans with the same result, so that only skewed data pays for
+    taking keys apart.
     """
-    sample = df.select(*keys).sample(_SAMPLE_HITS / HOT_KEY_ROWS, seed=0)
-    return not sample.groupBy(*keys).count().where(F.col("count") >= _SAMPLE_HITS).isEmpty()
+    sample = df.select(*keys).sample(min(_SAMPLE_HITS / rows, 1.0), seed=0)
+    return sample.groupBy(*keys).count().where(F.col("count") >= _SAMPLE_HITS).drop("count")
 
 
 def count_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def spread_for_expansion(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def split_hot_keys(
-    crowded: DataFrame, partner: DataFrame, keys: Sequence[str], spread_by: str, rows_per_lane: int = 2_000
+    crowded: DataFrame, partner: DataFrame, keys: Sequence[str], spread_by: str, rows_per_lane: int
 ) -> tuple[DataFrame, DataFrame]:
     """Salt both sides of a join whose output, rather than input, piles up on a few keys.
 
@@ -83,7 +83,7 @@ def split_hot_keys(
     `crowded` are dealt into lanes by `spread_by`, and its rows in `partner` are repeated in each lane.
     All other keys have a single lane, so nothing else is repeated.
     """
-    hot_keys = (
+    hottest = (
         crowded.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_lane).cast("int").alias("_lanes"))
         .where(F.col("_lanes") > 1)
@@ -93,7 +93,7 @@ def split_hot_keys(
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(df: DataFrame, lane: Column) -> DataFrame:
-        return df.join(F.broadcast(hot_keys), list(keys), "left").withColumn(LANE, lane).drop("_lanes")
+        return df.join(F.broadcast(hottest), list(keys), "left").withColumn(LANE, lane).drop("_lanes")
 
     return (
         with_lane(crowded, F.pmod(F.xxhash64(spread_by), lanes).cast("int")),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cliptally.functions.numbers import counter_gain
 from cliptally.operators.dedupe import greatest_first, latest_per_key
-from cliptally.operators.skew import IS_FIRST_COPY, count_copies, has_hot_key, restore_copies
+from cliptally.operators.skew import IS_FIRST_COPY, count_copies, hot_keys, restore_copies
 
 
 def series(keys: Sequence[str], date: str) -> WindowSpec:
@@ -57,7 +57,7 @@ def previous_row(
     """
     window = series(keys, date)
     lagged = {name: F.lag(column, 1, at_start).over(window) for column, name in names.items()}
-    if not (has_copies and has_hot_key(df, keys)):
+    if not has_copies or hot_keys(df, keys).isEmpty():
         return df.withColumns(lagged)
     rows = restore_copies(count_copies(df, [*keys, date]).withColumns(lagged))
     is_first = F.col(IS_FIRST_COPY)

@@ -28,8 +28,8 @@ def drift_by_date(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     Rows are compared by a hash, so only keys cross the network.
     """
     keys, contents = MARTS["daily_metrics"].incremental.keys, F.xxhash64(F.to_json(F.struct(*rebuilt.columns)))
-    sides = union_all([stored.select(*keys, contents.alias("stored")), rebuilt.select(*keys, contents.alias("rebuilt"))])
-    compared = sides.groupBy(*keys).agg(F.max("stored").alias("stored"), F.max("rebuilt").alias("rebuilt"))
+    sides = [stored.select(*keys, contents.alias("stored")), rebuilt.select(*keys, contents.alias("rebuilt"))]
+    compared = union_all(sides).groupBy(*keys).agg(F.max("stored").alias("stored"), F.max("rebuilt").alias("rebuilt"))
     return (
         compared.where(~F.equal_null("stored", "rebuilt"))
         .groupBy("snapshot_date")

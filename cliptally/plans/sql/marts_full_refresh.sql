@@ -1,4 +1,5 @@
--- uses: video_lifecycle, channel_growth, daily_gains, daily_insights, performance_summary, content_type_daily, social_comments, stage_retention, video_content
+-- uses: video_lifecycle, channel_growth, daily_gains, daily_insights, performance_summary
+-- uses: content_type_daily, social_comments, stage_retention, video_content
 select 'video_dimension' as model_name, 'table' as kind, count(*) as row_count from video_dimension
 union all select 'daily_metrics', 'table', count(*) from daily_metrics
 union all select 'daily_deltas', 'table', count(*) from daily_deltas

@@ -8,7 +8,8 @@ openings as (
         and id in (select id from first_captures where updated_at is not null)
         and not exists (
             from captures as earlier
-            where earlier.id = later.id and earlier.captured_at < later.captured_at and earlier.updated_at >= later.updated_at
+            where earlier.id = later.id and earlier.captured_at < later.captured_at
+                and earlier.updated_at >= later.updated_at
         )
 )
 select

@@ -7,7 +7,8 @@ with deltas as (
 candidates as (from deltas join planned_youtube_records using (video_id) where snapshot_date >= publish_date),
 marks as (select run + 1 as run, max(snapshot_date) - 3 as since from candidates group by all)
 select
-    video_id, snapshot_date, publish_date, (snapshot_date - publish_date)::int as days_since_publish, daily_views, brand_id
+    video_id, snapshot_date, publish_date, (snapshot_date - publish_date)::int as days_since_publish, daily_views,
+    brand_id
 from candidates left join marks using (run)
 where since is null or snapshot_date >= since
 qualify run = max(run) over (partition by video_id, snapshot_date)

@@ -1,4 +1,5 @@
--- uses: audit_repeated_keys, audit_gains_reconcile, audit_traffic_buckets, audit_engagement_rate, audit_content_types, audit_weighted_retention, audit_traffic_mix
+-- uses: audit_repeated_keys, audit_gains_reconcile, audit_traffic_buckets, audit_engagement_rate
+-- uses: audit_content_types, audit_weighted_retention, audit_traffic_mix
 with counted (assertion_name, model_name, failures) as (
     select 'gains_unique', 'daily_gains', count(*) from audit_repeated_keys where model_name = 'daily_gains'
     union all

@@ -6,7 +6,9 @@ with readings as (
     window series as (partition by generated_video_id, platform, metric order by metric_date)
 ),
 falls as (
-    select generated_video_id, platform, metric, min(metric_date) filter (fell) as first_fall_date from readings group by all
+    select generated_video_id, platform, metric, min(metric_date) filter (fell) as first_fall_date
+    from readings
+    group by all
 )
 select
     generated_video_id, platform, metric, count(*) as readings_checked, first_fall_date,

@@ -1,6 +1,8 @@
 -- uses: performance_summary
 with lengths as (
-    select youtube_video_id as video_id, max(video_duration_sec) as video_duration_sec from performance_summary group by all
+    select youtube_video_id as video_id, max(video_duration_sec) as video_duration_sec
+    from performance_summary
+    group by all
 )
 select
     video_id, snapshot_date, video_duration_sec, average_view_duration_seconds, average_view_percentage,

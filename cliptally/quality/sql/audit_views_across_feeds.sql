@@ -2,7 +2,10 @@
 with traffic as (select video_id, snapshot_date, sum(views)::bigint as traffic_views from traffic_sources group by all),
 retention as (select video_id, snapshot_date, max(views)::bigint as retention_views from video_retention group by all),
 counters as (
-    select video_id, snapshot_date, sum(views)::bigint as snapshot_views from daily_deltas where channel_type = 'youtube' group by all
+    select video_id, snapshot_date, sum(views)::bigint as snapshot_views
+    from daily_deltas
+    where channel_type = 'youtube'
+    group by all
 ),
 compared as (
     select *, [traffic_views, retention_views, snapshot_views] as figures

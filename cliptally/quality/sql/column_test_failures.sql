@@ -1,4 +1,5 @@
--- uses: column_tests, video_lifecycle, channel_growth, daily_gains, daily_insights, performance_summary, content_type_daily, social_comments
+-- uses: column_tests, video_lifecycle, channel_growth, daily_gains, daily_insights, performance_summary
+-- uses: content_type_daily, social_comments
 with records as (
     select 'video_dimension' as model_name, to_json(mart) as record from video_dimension as mart
     union all select 'daily_metrics', to_json(mart) from daily_metrics as mart

@@ -4,7 +4,8 @@ from (
         ('content_type_daily', 'not_null', null,
             ['brand_id', 'owner_user_id', 'channel_id', 'metric_date', 'shorts_views', 'vod_views', 'live_views']),
         ('daily_insights', 'not_null', null,
-            ['metric_date', 'generated_video_id', 'owner_user_id', 'brand_id', 'youtube_video_id', 'completeness_status']),
+            ['metric_date', 'generated_video_id', 'owner_user_id', 'brand_id', 'youtube_video_id',
+            'completeness_status']),
         ('daily_gains', 'not_null', null,
             ['metric_date', 'brand_id', 'generated_video_id', 'platform', 'platform_video_id', 'canonical_publish_date',
              'completeness_status']),

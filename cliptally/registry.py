@@ -15,7 +15,8 @@ from cliptally.streaming import comments, counters, videos, youtube
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (build, incremental, late_data, exchange, marts, quality, reports, learning, counters, youtube, videos, comments)
+_BATCH = (build, incremental, late_data, exchange, marts, quality, reports, learning)
+_STREAMING = (counters, youtube, videos, comments)
 
 
 def parameters(job: Job) -> list[str]:
@@ -27,4 +28,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
     return {name: f for name, f in own.items() if name[0] != "_" and parameters(f)[:2] == ["spark", "source_dir"]}
 
 
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+JOBS: dict[str, Job] = {name: job for module in _BATCH + _STREAMING for name, job in _jobs_of(module).items()}

@@ -85,7 +85,12 @@ def top_videos_weekly(gains: DataFrame, size: int = 10) -> DataFrame:
     )
     leaders = top_per_key(weekly, chart, [F.desc("views_gain"), F.asc(clip)], size, "place")
 
-    rivals = weekly.select("brand_id", F.date_add("week_start", 7), clip, "views_gain").toDF(*chart, "rival", "rival_views")
+    rivals = weekly.select(
+        "brand_id",
+        F.date_add("week_start", 7).alias("week_start"),
+        F.col(clip).alias("rival"),
+        F.col("views_gain").alias("rival_views"),
+    )
     earlier, theirs = F.col("earlier_views"), F.col("rival_views")
     not_behind = (theirs > earlier) | ((theirs == earlier) & (F.col("rival") <= F.col(clip)))
     previous_places = (

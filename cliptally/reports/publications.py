@@ -63,7 +63,12 @@ def collection_gaps(gains: DataFrame) -> DataFrame:
     gaps = (
         marked.where(~F.col("has_snapshot"))
         .groupBy(*PUBLICATION, "brand_id", "last_read_on")
-        .agg(F.min(day).alias("gap_start"), F.max(day).alias("gap_end"), F.count("*").alias("gap_days"), kind.alias("gap_kind"))
+        .agg(
+            F.min(day).alias("gap_start"),
+            F.max(day).alias("gap_end"),
+            F.count("*").alias("gap_days"),
+            kind.alias("gap_kind"),
+        )
     )
     return gaps.select(*PUBLICATION, "gap_start", "gap_end", "gap_days", "gap_kind", "brand_id")
 

@@ -35,7 +35,10 @@ def publish_delays(dimension: DataFrame) -> DataFrame:
         F.count_if(micros > LATE_AFTER_MINUTES * MICROS_PER_MINUTE).alias("late_count"),
         F.max(micros).alias("max_micros"),
     )
-    in_minutes = {f"{figure}_delay_minutes": F.col(f"{figure}_micros") / MICROS_PER_MINUTE for figure in ("median", "max")}
+    in_minutes = {
+        "median_delay_minutes": F.col("median_micros") / MICROS_PER_MINUTE,
+        "max_delay_minutes": F.col("max_micros") / MICROS_PER_MINUTE,
+    }
     return summary.withColumns(in_minutes).drop("median_micros", "max_micros")
 
 

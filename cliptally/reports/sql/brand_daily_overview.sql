@@ -2,7 +2,8 @@
 with gains as (
     select
         brand_id, metric_date,
-        sum(views_gain)::bigint as views_gain, (sum(views_gain) filter (platform = 'youtube'))::bigint as youtube_views_gain
+        sum(views_gain)::bigint as views_gain,
+        (sum(views_gain) filter (platform = 'youtube'))::bigint as youtube_views_gain
     from daily_gains
     group by all
 ),
@@ -11,7 +12,9 @@ growth as (
     from distinct_channel_growth
     group by all
 ),
-comments as (select brand_id, metric_date, sum(comment_count)::bigint as posted from comment_moderation_daily group by all)
+comments as (
+    select brand_id, metric_date, sum(comment_count)::bigint as posted from comment_moderation_daily group by all
+)
 select
     brand_id, metric_date, views_gain, youtube_views_gain, shorts_views, vod_views, live_views, subscriber_delta,
     ifnull(posted, 0) as new_comments

@@ -4,7 +4,8 @@ with days as (
         *,
         min(metric_date) over publication as first_day,
         max(metric_date) over publication as last_day,
-        metric_date - (row_number() over (partition by generated_video_id, platform, has_snapshot order by metric_date))::int
+        metric_date
+            - (row_number() over (partition by generated_video_id, platform, has_snapshot order by metric_date))::int
             as stretch
     from daily_gains
     window publication as (partition by generated_video_id, platform)

@@ -1,7 +1,8 @@
 -- uses: daily_deltas, planned_youtube_records, performance_summary
 with scores as (
     select distinct
-        youtube_video_id as video_id, avg_retention_pct, retention_tier, discovery_label, total_views as video_total_views
+        youtube_video_id as video_id, avg_retention_pct, retention_tier, discovery_label,
+        total_views as video_total_views
     from performance_summary
 )
 select

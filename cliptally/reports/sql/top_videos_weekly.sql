@@ -7,7 +7,9 @@ with weekly as (
     group by all
 ),
 ranked as (
-    select *, (row_number() over (partition by brand_id, week_start order by views_gain desc, generated_video_id))::int as place
+    select
+        *, (row_number() over (partition by brand_id, week_start order by views_gain desc,
+        generated_video_id))::int as place
     from weekly
     where views_gain > 0
 )
@@ -15,5 +17,6 @@ select
     now.brand_id, now.week_start, now.place, now.generated_video_id, now.generated_title, now.views_gain,
     earlier.place as previous_place
 from ranked as now
-left join ranked as earlier on earlier.generated_video_id = now.generated_video_id and earlier.week_start = now.week_start - 7
+left join ranked as earlier
+    on earlier.generated_video_id = now.generated_video_id and earlier.week_start = now.week_start - 7
 where now.place <= 10

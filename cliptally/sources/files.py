@@ -30,7 +30,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     """
     found = dict(df.dtypes)
     _require_declared_columns(name, list(found))
-    casts = {column: _cast(column, found[column], kind) for column, kind in SCHEMAS[name].items() if found[column] != kind}
+    mistyped = {column: kind for column, kind in SCHEMAS[name].items() if found[column] != kind}
+    casts = {column: _cast(column, found[column], kind) for column, kind in mistyped.items()}
     return df.withColumns(casts) if casts else df
 
 

@@ -112,6 +112,12 @@ class Table:
         """Replace the stored rows that share a key with the batch, and add the batch."""
         return self.merge(batch, lambda stored, new: upsert(stored, new, keys), progress)
 
+    def fold(
+        self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame], progress: Progress = None
+    ) -> set[Partition]:
+        """Keep the table equal to `reduce` of all batches so far. `reduce` must accept its own output."""
+        return self.merge(reduce(batch), lambda stored, new: reduce(stored.unionByName(new)), progress)
+
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: Progress = None
     ) -> set[Partition]:

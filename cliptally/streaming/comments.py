@@ -68,7 +68,8 @@ def _with_cohort(comments: DataFrame, table: Table) -> DataFrame:
     own_week = week_start(F.coalesce("comment_published_at", "comment_updated_at"))
     if not table.recover().exists():
         return comments.withColumn("cohort_week", own_week)
-    placed = with_key_in(table.read().select(*COMMENT_KEY, F.struct("cohort_week").alias("placed")), comments, COMMENT_KEY)
+    cohorts = table.read().select(*COMMENT_KEY, F.struct("cohort_week").alias("placed"))
+    placed = with_key_in(cohorts, comments, COMMENT_KEY)
     cohort = F.when(F.col("placed").isNull(), own_week).otherwise(F.col("placed.cohort_week"))
     return lookup(comments, placed, COMMENT_KEY, match_nulls=True).withColumn("cohort_week", cohort).drop("placed")
 
@@ -93,13 +94,10 @@ def stream_comment_activity(
     hour = ["owner_user_id", "platform", "hour_start", "week"]
     comments = _timed_comments(spark, source_dir, pace).withColumn("hour_start", hour_start("posted_at"))
 
-    def once_each(*frames: DataFrame) -> DataFrame:
-        return collapse_by_max(union_all(frames), ["comment_id", *hour], ["moderation_flagged"])
-
     def apply_batch(batch: DataFrame, _: int) -> None:
-        weeks = seen.merge(once_each(batch), once_each)
-        hours = seen.read(weeks).groupBy(*hour)
-        recounted = hours.agg(F.count("*").alias("comment_count"), F.count_if("moderation_flagged").alias("flagged_count"))
+        weeks = seen.fold(batch, lambda rows: collapse_by_max(rows, ["comment_id", *hour], ["moderation_flagged"]))
+        tallies = F.count("*").alias("comment_count"), F.count_if("moderation_flagged").alias("flagged_count")
+        recounted = seen.read(weeks).groupBy(*hour).agg(*tallies)
         counts.merge(recounted, lambda _, whole_weeks: whole_weeks)
 
     run_stream(comments.select("comment_id", *hour, "moderation_flagged"), apply_batch, warehouse, counts, pace)

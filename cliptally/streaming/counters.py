@@ -22,15 +22,13 @@ def stream_daily_metrics(
     """Keep daily metrics current from new, late and revised readings; the latest load of each wins."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table("live_daily_metrics", partition_by="snapshot_date")
-    feeds = [stream_source(spark, source_dir, name, pace.files_per_batch) for name in ("video_snapshots", "snapshot_updates")]
-
-    def last_loaded(*frames: DataFrame) -> DataFrame:
-        return latest_per_key(union_all(frames), READING_KEY, greatest_first("loaded_at"))
+    feeds = ("video_snapshots", "snapshot_updates")
+    readings = union_all(stream_source(spark, source_dir, name, pace.files_per_batch) for name in feeds)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        table.merge(last_loaded(batch), last_loaded)
+        table.fold(batch, lambda rows: latest_per_key(rows, READING_KEY, greatest_first("loaded_at")))
 
-    run_stream(daily_metrics(union_all(feeds), carry=["loaded_at"]), apply_batch, warehouse, table, pace)
+    run_stream(daily_metrics(readings, carry=["loaded_at"]), apply_batch, warehouse, table, pace)
     return table.read().drop("loaded_at")
 
 

@@ -29,8 +29,8 @@ def run_stream(
 ) -> None:
     """Hand each batch and its number to `apply_batch`, which must bear seeing the last one again after a stop."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", warehouse.stream_checkpoint(target))
-    query = writer.trigger(**trigger).start()
+    writer = stream.writeStream.option("checkpointLocation", warehouse.stream_checkpoint(target))
+    query = writer.foreachBatch(apply_batch).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -1,7 +1,9 @@
 -- uses: timed_comments
 with events as (select distinct platform, video_id, comment_id, comment_published_at as posted_at from timed_comments),
 marked as (
-    select *, posted_at > lag(posted_at) over (partition by platform, video_id order by posted_at) + interval 30 minutes as breaks
+    select
+        *, posted_at > lag(posted_at) over (partition by platform,
+        video_id order by posted_at) + interval 30 minutes as breaks
     from events
     where columns(*) is not null
 ),

@@ -19,13 +19,10 @@ def stream_traffic_upsert(
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table("live_traffic", partition_by="snapshot_date")
     traffic = stream_source(spark, source_dir, "traffic_sources", pace.files_per_batch)
-
-    def last_fetched(*frames: DataFrame) -> DataFrame:
-        newest_first = greatest_first("fetched_at", "views", "generated_video_id", "owner_user_id", "brand_id")
-        return latest_per_key(union_all(frames), [*VIDEO_DAY, "traffic_source_type"], newest_first)
+    newest_first = greatest_first("fetched_at", "views", "generated_video_id", "owner_user_id", "brand_id")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        table.merge(last_fetched(batch), last_fetched)
+        table.fold(batch, lambda rows: latest_per_key(rows, [*VIDEO_DAY, "traffic_source_type"], newest_first))
 
     run_stream(stage_traffic(traffic), apply_batch, warehouse, table, pace)
     return table.read()
@@ -55,15 +52,15 @@ def stream_daily_insights(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Sums would double if a batch were folded in twice, so the table records the last one it has.
         if not table.recover().has_reached(batch_id):
-            table.merge(_fold_reports(batch), _fold_reports, progress=batch_id)
+            table.fold(batch, _combine_reports, progress=batch_id)
 
     run_stream(reports, apply_batch, warehouse, table, pace)
     return table.read()
 
 
-def _fold_reports(*frames: DataFrame) -> DataFrame:
+def _combine_reports(reports: DataFrame) -> DataFrame:
     """Combine single reports, or rows that are already combined, per video and day."""
-    days = union_all(frames).groupBy("metric_date", "youtube_video_id")
+    days = reports.groupBy("metric_date", "youtube_video_id")
     figures = days.agg(
         F.max("views").alias("views"),
         F.max("average_view_percentage").alias("average_view_percentage"),

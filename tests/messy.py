@@ -23,7 +23,8 @@ _PLANS = [
     "[1, 2]",
     "not json",
 ]
-_TIME_FORMS = ["{}T{}Z", "{} {}", "{}T{}+03:00", " {} {}.250  ", "{}T{}-0800", "{}", "{}Z", "{}T{} UTC", "", "2025-02-30"]
+_TIME_FORMS = ["{}T{}Z", "{} {}", "{}T{}+03:00", " {} {}.250  ", "{}T{}-0800"]
+_ODD_TIME_FORMS = ["{}", "{}Z", "{}T{} UTC", "", "2025-02-30"]
 
 
 class _Dice(random.Random):
@@ -50,7 +51,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "channel_content_types": [_content_type(dice) for _ in range(120)],
         "comment_cache": [_comment(dice) for _ in range(500)],
     }
-    with_copies = {name: [r for row in rows for r in [row] * dice.choice([1] * 8 + [2, 3])] for name, rows in tables.items()}
+    with_copies = {
+        name: [row for row in rows for _ in range(dice.choice([1] * 8 + [2, 3]))] for name, rows in tables.items()
+    }
     brands = [{"id": "b1", "owner_user_id": "o1"}, {"id": "b2", "owner_user_id": "o1"}, {"id": ""}]
     return {"brands": brands, **with_copies}
 
@@ -126,8 +129,9 @@ def _snapshots(dice: _Dice) -> list[dict]:
 
 
 def _updates(dice: _Dice) -> list[dict]:
+    days_late = [0, 1, 1, 2, 4, 5, 9]
     rows = [
-        _reading(dice, dice.choice(_PLATFORMS[:2]), dice.choice(_IDS), _DAYS + load - dice.choice([0, 1, 1, 2, 4, 5, 9]))
+        _reading(dice, dice.choice(_PLATFORMS[:2]), dice.choice(_IDS), _DAYS + load - dice.choice(days_late))
         | {"loaded_at": _FIRST_DAY + datetime.timedelta(days=_DAYS + load, seconds=load / 4)}
         for load in range(2)
         for _ in range(60)
@@ -197,7 +201,7 @@ def _comment(dice: _Dice) -> dict:
     # Minutes around the midnight between a Sunday and a Monday, or around the hour skipped that Sunday.
     around = datetime.datetime(2025, 3, *dice.choice([(10, 0), (9, 2)]))
     posted = around + datetime.timedelta(minutes=15 * dice.randrange(-8, 8))
-    form = dice.maybe(_TIME_FORMS[:5] * 3 + _TIME_FORMS)
+    form = dice.maybe(_TIME_FORMS * 4 + _ODD_TIME_FORMS)
     return {
         "platform": dice.maybe([*_PLATFORMS[:3] * 3, "YouTube"], 0.05),
         "comment_id": dice.maybe(comment_ids, 0.03),

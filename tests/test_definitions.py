@@ -3,16 +3,16 @@
 import pytest
 
 from cliptally.definitions import defined_names, definition
+from cliptally.learning import jobs as learning
 from cliptally.marts.catalog import MARTS, Catalog
+from cliptally.quality import jobs as quality
 from cliptally.registry import JOBS, parameters
+from cliptally.reports import jobs as reports
 from tests.comparison import assert_matches_sql
 
 DEFINED = [name for name in JOBS if name in defined_names()]
-READERS = [
-    name
-    for name in DEFINED
-    if JOBS[name].__module__.split(".")[1] in ("quality", "reports", "learning") and "warehouse_dir" in parameters(JOBS[name])
-]
+READING_JOBS = {*vars(quality), *vars(reports), *vars(learning)}
+READERS = [name for name in DEFINED if name in READING_JOBS and "warehouse_dir" in parameters(JOBS[name])]
 
 
 @pytest.fixture(scope="module")

@@ -34,9 +34,10 @@ def test_valid_time_text_is_read_as_written(spark):
 
 def test_other_time_text_is_null(spark):
     # Made-up corrupted times.
-    junk = ["2024", "2024-1-2", "2024-02-30", "0000-01-01", "2024-01-02Z", "2024-01-02T", "2024-01-02\n", "\t2024-01-02"]
-    clocks = ["03:04", "24:00:00", "23:59:60", " 03:04:05", "03:04:05.", "03:04:05.1234567", "03:04:05+03", "03:04:05 Z"]
-    texts = [None, "", "3 days ago", *junk, *(f"2024-01-02 {clock}" for clock in clocks)]
+    junk = ["3 days ago", "2024", "2024-1-2", "2024-02-30", "0000-01-01", "\t2024-01-02"]
+    after_date = [f"2024-01-02{rest}" for rest in ("Z", "T", "\n", " 03:04", " 24:00:00", " 23:59:60", "  03:04:05")]
+    after_time = [f"2024-01-02 03:04:05{rest}" for rest in (".", ".1234567", "+03", " Z")]
+    texts = [None, "", *junk, *after_date, *after_time]
     assert evaluate(spark, times.parse_wall_time("x"), texts) == [None] * len(texts)
 
 
@@ -49,9 +50,10 @@ def test_strict_parsing_fails_on_junk_but_not_on_blanks(spark):
 
 def test_clock_arithmetic_across_both_clock_changes(spark):
     eves = [datetime.datetime(2024, 11, 2, 22), datetime.datetime(2025, 3, 8, 22), datetime.datetime(1969, 12, 31, 20)]
-    walls = [eve + datetime.timedelta(minutes=30 * n, microseconds=-early) for eve in eves for n in range(30) for early in (0, 1)]
-    derived = F.struct(times.local_time("x"), times.epoch_micros("x"), times.hour_start("x"), times.next_midnight_date("x"))
-    tick = datetime.timedelta(microseconds=1)
+    tick, step = datetime.timedelta(microseconds=1), datetime.timedelta(minutes=30)
+    walls = [eve + n * step - early * tick for eve in eves for n in range(30) for early in (0, 1)]
+    functions = [times.local_time, times.epoch_micros, times.hour_start, times.next_midnight_date]
+    derived = F.struct(*(function("x") for function in functions))
     assert [tuple(row) for row in evaluate(spark, derived, walls, "timestamp_ntz")] == [
         (
             wall.replace(tzinfo=datetime.UTC).astimezone(ZoneInfo(times.REPORTING_ZONE)).replace(tzinfo=None),

@@ -34,7 +34,8 @@ def test_forecast_beats_assuming_no_growth(gains):
     assert np.isfinite(forecast.predicted_views).all() and (forecast.predicted_views >= forecast.views_3d).all()
     known = np.log1p(forecast[["views_3d", "views_28d", "predicted_views"]].dropna())
     assert len(known) >= 50
-    assert (known.predicted_views - known.views_28d).abs().mean() <= 0.6 * (known.views_3d - known.views_28d).abs().mean()
+    error = known.sub(known.views_28d, axis=0).abs().mean()
+    assert error.predicted_views <= 0.6 * error.views_3d
 
 
 def test_forecast_ignores_what_happened_after_the_third_day(gains):

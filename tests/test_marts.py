@@ -66,7 +66,8 @@ def test_growth_prefers_exact_levels_and_reported_changes(spark):
 
 
 def test_growth_is_presented_newest_first_with_nameless_channels_last(spark, tmp_path):
-    expected = [(day(2), "youtube", "a"), (day(1), "facebook", None), *((day(1), "youtube", n) for n in ("Z", "a", None))]
+    expected = [(day(2), "youtube", "a"), (day(1), "facebook", None)]
+    expected += [(day(1), "youtube", name) for name in ("Z", "a", None)]
     rows = [
         {"snapshot_date": date, "channel_type": platform, "channel_name": name, "channel_id": f"c{number}"}
         for number, (date, platform, name) in enumerate(reversed(expected))
@@ -168,7 +169,8 @@ def test_comments_match_directly_before_falling_back_to_the_source_video(spark):
         {"comment_id": f"c{number}", "platform": platform, "video_id": video, "instagram_media_id": media}
         for number, (platform, video, media) in enumerate(expected)
     ]
-    feed = social_comments(raw(spark, "comment_cache", cache), raw(spark, "generated_videos", clips, source_video_id="s1"))
+    videos = raw(spark, "generated_videos", clips, source_video_id="s1")
+    feed = social_comments(raw(spark, "comment_cache", cache), videos)
     rows = feed.orderBy("comment_id").collect()
     assert [row.generated_video_id for row in rows] == list(expected.values())
     assert rows[-1].comment_sk == hashlib.md5(b"|c7").hexdigest()

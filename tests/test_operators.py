@@ -20,13 +20,15 @@ from tests.builders import at, bag, day, frame
 
 keys = st.sampled_from(["a", "", None])
 days = st.integers(1, 9)
+counters = st.none() | st.integers(-9, 99)
 
 
 @pytest.mark.parametrize(("match_nulls", "for_null"), [(False, None), (True, 2)])
 def test_lookup_tells_null_from_empty_text(spark, match_nulls, for_null):
     rows = frame(spark, [("",), (None,), ("x",)], key="string")
     table = frame(spark, [("", 1), (None, 2)], key="string", value="int")
-    assert bag(lookup(rows, table, ["key"], match_nulls=match_nulls)) == Counter([("", 1), (None, for_null), ("x", None)])
+    found = lookup(rows, table, ["key"], match_nulls=match_nulls)
+    assert bag(found) == Counter([("", 1), (None, for_null), ("x", None)])
 
 
 @given(st.lists(st.tuples(keys, days)), st.lists(st.tuples(keys, days)))
@@ -54,10 +56,10 @@ def test_lanes_split_a_hot_key_without_changing_the_join(spark):
 
 
 @pytest.mark.parametrize("folded", [False, True])
-@given(st.dictionaries(st.tuples(keys, days), st.tuples(st.none() | st.integers(-9, 99), st.integers(1, 3)), min_size=4))
+@given(st.dictionaries(st.tuples(keys, days), st.tuples(counters, st.integers(1, 3)), min_size=4))
 @settings(max_examples=4)
 def test_counter_deltas_with_and_without_folding_copies(spark, monkeypatch, folded, readings):
-    monkeypatch.setattr(timeseries, "has_hot_key", lambda *_: folded)
+    monkeypatch.setattr(timeseries, "hot_keys", lambda *_: spark.range(int(folded)))
     rows = [(key, day(n), value) for (key, n), (value, copies) in readings.items() for _ in range(copies)]
     expected, last = Counter(), {}
     for key, date, value in sorted(rows, key=lambda row: row[1]):
@@ -67,10 +69,13 @@ def test_counter_deltas_with_and_without_folding_copies(spark, monkeypatch, fold
     assert bag(timeseries.counter_deltas(series, ["key"], "date", ["value"])) == expected
 
 
-@given(st.lists(st.tuples(st.sampled_from("abc"), days, days), min_size=6), st.sets(st.tuples(st.sampled_from("ab"), days)))
+@given(
+    spans=st.lists(st.tuples(st.sampled_from("abc"), days, days), min_size=6),
+    observed=st.sets(st.tuples(st.sampled_from("ab"), days)),
+)
 def test_fill_calendar(spark, spans, observed):
     filled = fill_calendar(
-        frame(spark, [(key, day(start), day(end)) for key, start, end in spans], key="string", start="date", end="date"),
+        frame(spark, [(key, day(a), day(b)) for key, a, b in spans], key="string", start="date", end="date"),
         frame(spark, [(key, day(n), n) for key, n in observed], key="string", date="date", value="int"),
         ["key"],
         date="date",

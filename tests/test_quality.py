@@ -37,7 +37,8 @@ def test_bounds_and_nulls_pass_range_checks(spark):
 
 def test_repeated_and_negative_content_days(spark):
     rows = [("b", day(1), 0, 0, 0), (None, day(2), 1, 1, 1), (None, day(2), 1, 1, 1), ("b", day(3), 4, -1, 0)]
-    content = frame(spark, rows, brand_id="string", metric_date="date", shorts_views="int", vod_views="int", live_views="int")
+    buckets = dict.fromkeys(["shorts_views", "vod_views", "live_views"], "bigint")
+    content = frame(spark, rows, brand_id="string", metric_date="date", **buckets)
     assert values(mart_audits.invalid_content_days(content), "row_count", "lowest_views") == [(1, -1), (2, 1)]
 
 

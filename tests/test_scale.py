@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from cliptally.definitions import definition
 from cliptally.marts.catalog import MODELS, Catalog
 from cliptally.operators.joins import lookup
-from cliptally.operators.skew import HOT_KEY_ROWS, has_hot_key
+from cliptally.operators.skew import HOT_KEY_ROWS, hot_keys
 from tests.builders import configured, write_sources
 from tests.comparison import assert_matches_sql
 from tests.messy import messy_tables
 
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -29,11 +32,13 @@ def plan_of(capsys):
 def skewed_dir(tmp_path_factory):
     """Messy tables with one reading of each kind copied until its key is hot, and a widely shared ID."""
     tables = messy_tables(seed=3)
-    reading = next(r for r in tables["video_snapshots"][200:] if (r["channel_type"], r["brand_id"]) == ("facebook", "b1"))
+    on_facebook = [row for row in tables["video_snapshots"][200:] if row["channel_type"] == "facebook"]
+    reading = next(row for row in on_facebook if row["brand_id"] == "b1")
     tables["video_snapshots"] += [reading] * 2 * HOT_KEY_ROWS
     tables["channel_subscribers"] += [tables["channel_subscribers"][9]] * 2 * HOT_KEY_ROWS
     repost = {"brand_id": "b1", "publish_status": "published", "facebook_published_at": "2025-03-05 12:00"}
-    tables["generated_videos"] += [repost | {"id": n, "facebook_video_id": reading["video_id"]} for n in range(100, 4200)]
+    repost["facebook_video_id"] = reading["video_id"]
+    tables["generated_videos"] += [repost | {"id": number} for number in range(100, 4200)]
     return write_sources(tmp_path_factory.mktemp("skewed"), **tables)
 
 
@@ -79,9 +84,9 @@ def test_a_lookup_in_a_grouped_table_splits_a_hot_key(spark):
         assert largest_share(lookup(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"])) < 0.1
 
 
-def test_only_swollen_series_count_as_hot(spark, messy_dir, skewed_dir):
-    assert has_hot_key(Catalog(spark, skewed_dir)["video_snapshots"], ["video_id"])
-    assert not has_hot_key(Catalog(spark, messy_dir)["video_snapshots"], ["video_id"])
+def test_only_the_swollen_series_counts_as_hot(spark, skewed_dir):
+    hot = hot_keys(Catalog(spark, skewed_dir)["video_snapshots"], ["video_id", "channel_type"])
+    assert [key.channel_type for key in hot.collect()] == ["facebook"]
 
 
 @pytest.mark.parametrize("name", ["daily_deltas", "channel_growth", "daily_gains", "video_lifecycle"])
