@@ -5,13 +5,17 @@ import datetime
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
 from cliptally.functions.times import utc_now
+from cliptally.marts.catalog import MARTS
 from cliptally.registry import JOBS, parameters
 from cliptally.session import start_session
 from cliptally.sources.database import Database
+from cliptally.sources.files import MissingColumnsError
+from cliptally.sources.warehouse import MissingTableError
 from cliptally.storage import materialize
 from cliptally.streaming.runner import Pace
 
@@ -28,7 +32,9 @@ _DATE = {"type": datetime.date.fromisoformat, "metavar": "DATE", "required": Tru
 # The options behind each job parameter.
 _OPTIONS = {
     "source_dir": {"--sources": {"dest": "source_dir", "required": True, "help": "folder of the raw tables"}},
-    "warehouse_dir": {"--warehouse": {"dest": "warehouse_dir", "help": "folder of the stored tables"}},
+    "warehouse_dir": {"--warehouse": {"dest": "warehouse_dir", "help": "folder of the stored tables, if kept"}},
+    "marts": {"--marts": {"nargs": "+", "choices": list(MARTS), "default": list(MARTS), "metavar": "MART"}},
+    "statement": {"statement": {"help": "the Spark SQL to run"}},
     "strict": {"--strict": {"action": "store_true", "help": "fail on invalid time text"}},
     "as_of": {"--as-of": {"type": datetime.datetime.fromisoformat, "metavar": "TIME", "help": "UTC; default: now"}},
     "first_day": {"--first-day": _DATE},
@@ -54,7 +60,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cliptally").setLevel(logging.INFO)
 
-    result = JOBS[options.job](start_session(options.master), **_job_arguments(options))
+    try:
+        result = JOBS[options.job](start_session(options.master), **_job_arguments(options))
+    except (MissingTableError, MissingColumnsError, FileExistsError) as error:
+        print(f"cliptally: {error}", file=sys.stderr)
+        return 1
+
     fails_where = _FAILS_WHERE.get(options.job)
     if fails_where:
         result = materialize(result)

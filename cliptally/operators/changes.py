@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +50,11 @@ def sync_columns(existing: DataFrame, wanted: StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return sync_columns(spark.range(1).select(), schema).limit(0)
+
+
 def advance_versions(
     open_versions: DataFrame | None, captures: DataFrame, key: str, updated_at: str, captured_at: str
 ) -> DataFrame:

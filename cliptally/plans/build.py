@@ -1,16 +1,21 @@
-"""Building the whole warehouse."""
+"""Building the warehouse, and querying it.
+
+A build can be narrowed to some `marts`; those they read are then used as they are stored.
+"""
 
 import logging
+from collections.abc import Iterable
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cliptally.marts.catalog import HISTORY, VIEWS, Catalog
+from cliptally.marts.catalog import HISTORY, MARTS, VIEWS, Catalog
 from cliptally.marts.refresh import advance_history, for_each_mart, replace_mart, update_mart
 from cliptally.plans.run_report import run_report
-from cliptally.quality.suite import count_failed_checks
+from cliptally.quality.suite import failed_checks
 from cliptally.sources.schemas import MART_SOURCES
-from cliptally.sources.warehouse import publish_view
+from cliptally.sources.warehouse import MissingTableError, publish_view
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +32,10 @@ def _publish_views(catalog: Catalog) -> None:
         publish_view(catalog[name], name)
 
 
-def marts_full_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the views and rebuild all ten marts from scratch, without tests; report their row counts."""
+def marts_full_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, marts: Iterable[str] = MARTS
+) -> DataFrame:
+    """Publish the views and rebuild the marts from scratch, without tests; report their row counts."""
     catalog = Catalog.stored(spark, source_dir, warehouse_dir)
     _publish_views(catalog)
 
@@ -36,12 +43,21 @@ def marts_full_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str
         replace_mart(catalog, name)
         return catalog[name].count()
 
-    tables = [(name, "table", rows) for name, rows in for_each_mart(catalog, rebuild).items()]
+    tables = [(name, "table", rows) for name, rows in for_each_mart(catalog, rebuild, marts).items()]
     views = [(name, "view", spark.table(name).count()) for name in VIEWS]
     return run_report(spark, tables + views, model_name="string", kind="string", row_count="bigint")
 
 
-def hourly_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def video_history_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Record the publishing records as they are now in the type-2 history, without building any mart."""
+    catalog = Catalog.stored(spark, source_dir, warehouse_dir)
+    advance_history(catalog)
+    return catalog[HISTORY]
+
+
+def hourly_build(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, marts: Iterable[str] = MARTS
+) -> DataFrame:
     """Advance the video history, then update and test every mart, skipping those that read a failed one.
 
     A mart that fails a check stays stored; a skipped one is left as it was.
@@ -55,11 +71,22 @@ def hourly_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None
             log.warning("Skipping %s because a mart it reads did not pass", name)
             return BuildResult("skipped")
         update_mart(catalog, name)
-        failed_checks = count_failed_checks(catalog, name)
-        if failed_checks:
-            log.warning("%s failed %d of its checks", name, failed_checks)
-        return BuildResult("failed" if failed_checks else "passed", catalog[name].count(), failed_checks)
+        failed = failed_checks(catalog, name)
+        if failed:
+            log.warning("%s has failures: %s", name, failed)
+        return BuildResult("failed" if failed else "passed", catalog[name].count(), len(failed))
 
-    results = {HISTORY: BuildResult("passed", catalog[HISTORY].count(), 0), **for_each_mart(catalog, update_and_test)}
+    results = {HISTORY: BuildResult("passed", catalog[HISTORY].count(), failed_checks=0)}
+    results |= for_each_mart(catalog, update_and_test, marts)
     rows = [(name, *result) for name, result in results.items()]
     return run_report(spark, rows, model_name="string", status="string", row_count="bigint", failed_checks="bigint")
+
+
+def sql(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the raw tables, the views and whichever marts are built."""
+    catalog = Catalog(spark, source_dir, warehouse_dir)
+    _publish_views(catalog)
+    for name in (*MARTS, HISTORY) if warehouse_dir else MARTS:
+        with suppress(MissingTableError):
+            publish_view(catalog[name], name)
+    return spark.sql(statement)

@@ -4,7 +4,8 @@ Each table remembers the last load it took in, together with that load's rows. C
 after a stop or when more loads have arrived, carries on from there.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from cliptally.operators.timeseries import tail_with_baselines
 from cliptally.sources.schemas import SCHEMAS
 from cliptally.sources.warehouse import Progress, Table, Warehouse
 
+# Where merging several loads at once gives the same table, a backlog is cleared in at most this many merges.
+MAX_MERGES = 8
+
 _SNAPSHOT_COLUMNS = list(SCHEMAS["video_snapshots"])
 
 
@@ -31,12 +35,21 @@ def _pending_loads(table: Table, feed: DataFrame, load_time: str) -> list[str]:
     return sorted(row[0] for row in load_times.collect())
 
 
+def _pending_batches(table: Table, feed: DataFrame, load_time: str) -> Iterator[tuple[DataFrame, str]]:
+    """The rows of each pending load in turn, with its time. In a long backlog, neighbouring loads go together."""
+    loads = _pending_loads(table, feed, load_time)
+    size = math.ceil(len(loads) / MAX_MERGES) or 1
+    for start in range(0, len(loads), size):
+        together = loads[start : start + size]
+        yield feed.where(F.col(load_time).between(wall_time(together[0]), wall_time(together[-1]))), together[-1]
+
+
 def video_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge captures of the publishing records into the type-2 history, run by run."""
     captures = Catalog(spark, source_dir)["video_captures"]
     history = StoredHistory(Warehouse(spark, warehouse_dir), HISTORY)
-    for run in _pending_loads(history.table, captures, "captured_at"):
-        history.advance(captures.where(F.col("captured_at") == wall_time(run)), progress=run)
+    for captured, run in _pending_batches(history.table, captures, "captured_at"):
+        history.advance(captured, progress=run)
     if not history.table.exists():
         history.advance(captures.limit(0))
     return history.read()
@@ -45,20 +58,21 @@ def video_history(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 def snapshot_source_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert each load of new, late and revised counter readings into a stored table of all readings."""
     catalog = Catalog(spark, source_dir)
-    updates = catalog["snapshot_updates"]
     table = Warehouse(spark, warehouse_dir).table("merged_snapshots", partition_by="snapshot_date")
     if not table.recover().exists():
         table.replace(catalog["video_snapshots"].select(*_SNAPSHOT_COLUMNS).distinct())
-    for load in _pending_loads(table, updates, "loaded_at"):
-        readings = updates.where(F.col("loaded_at") == wall_time(load)).select(*_SNAPSHOT_COLUMNS)
-        table.upsert(readings.distinct(), READING_KEY, progress=load)
+    for updates, load in _pending_batches(table, catalog["snapshot_updates"], "loaded_at"):
+        table.upsert(_last_loaded(updates), READING_KEY, progress=load)
     return table.read()
 
 
+def _last_loaded(updates: DataFrame) -> DataFrame:
+    return latest_per_key(updates, READING_KEY, greatest_first("loaded_at")).select(*_SNAPSHOT_COLUMNS)
+
+
 def revised_snapshots(snapshots: DataFrame, updates: DataFrame) -> DataFrame:
     """The readings once all `updates` are applied. Copies among the unrevised ones remain."""
-    newest = latest_per_key(updates, READING_KEY, greatest_first("loaded_at"))
-    return upsert(snapshots.select(*_SNAPSHOT_COLUMNS), newest.select(*_SNAPSHOT_COLUMNS), READING_KEY)
+    return upsert(snapshots.select(*_SNAPSHOT_COLUMNS), _last_loaded(updates), READING_KEY)
 
 
 def update_daily_metrics(table: Table, readings: DataFrame, progress: Progress = None) -> None:

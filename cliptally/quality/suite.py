@@ -123,9 +123,13 @@ def column_test_failures(catalog: Catalog) -> DataFrame:
     )
 
 
-def count_failed_checks(catalog: Catalog, model: str) -> int:
-    """How many of one mart's column tests and assertions have failures."""
+def failed_checks(catalog: Catalog, model: str) -> dict[str, int]:
+    """Those of one mart's column tests and assertions that have failures, with their number."""
     mart = catalog[model]
-    assertions = [each.count_failures(mart, catalog) for each in ASSERTIONS.values() if each.model == model]
-    results = union_all([COLUMN_TESTS[model].count_failures(mart), *assertions])
-    return sum(row.failures > 0 for row in results.collect())
+    tests = COLUMN_TESTS[model].count_failures(mart).withColumn("check", F.concat_ws(" ", "kind", "column_name"))
+    assertions = [
+        assertion.count_failures(mart, catalog).withColumn("check", F.lit(name))
+        for name, assertion in ASSERTIONS.items()
+        if assertion.model == model
+    ]
+    return {row.check: row.failures for row in union_all([tests, *assertions]).collect() if row.failures}

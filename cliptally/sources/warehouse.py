@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cliptally.functions import ColumnOrName
-from cliptally.operators.changes import ColumnChanges, sync_columns, upsert
+from cliptally.operators.changes import ColumnChanges, no_rows, sync_columns, upsert
 from cliptally.storage import Location, working_folder
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ class Table:
             return reader.parquet(self.location.uri).select(*schema.names)
         folders = [folder.uri for value, folder in self.partitions().items() if value in partitions]
         if not folders:
-            return reader.parquet()
+            return no_rows(self.location.spark, schema)
         return reader.option("basePath", self.location.uri).parquet(*folders).select(*schema.names)
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> None:
@@ -102,7 +102,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, progress: Progress = None) -> None:
         """Make `rows`, which may be computed from this table, the contents of the partitions they fall in."""
-        stage = Table(self.location / _STAGED / uuid.uuid4().hex, self.partition_by)
+        stage = Table(self.location / _STAGED / uuid.uuid4().hex)
         stage._write(rows, self.progress() if progress is None else progress)
         self._apply(stage)
         file_system, own_stage = stage.location.hadoop
@@ -154,21 +154,19 @@ class Table:
 
     def _unapplied_stages(self) -> list["Table"]:
         staged = self.location / _STAGED
-        return [stage for name in staged.names() if (stage := Table(staged / name, self.partition_by)).exists()]
+        return [stage for name in staged.names() if (stage := Table(staged / name)).exists()]
 
-    def _write(self, rows: DataFrame, progress: Progress) -> None:
+    def _write(self, rows: DataFrame, progress: Progress, overwrite_mode: str = "static") -> None:
         if self.partition_by:
             # Rebalancing gives well-sized files and still splits a date that is too large for one task.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(self.location.uri, mode="overwrite")
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location.uri, mode="overwrite")
         self._describe(rows.schema, progress)
 
     def _apply(self, stage: "Table") -> None:
-        writer = stage.read().write.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.uri, mode="overwrite")
-        self._describe(stage.schema(), stage.progress())
+        self._write(stage.read(), stage.progress(), overwrite_mode="dynamic")
         stage._retire()
 
     def _retire(self) -> None:

@@ -139,8 +139,8 @@ def _changed_bursts(arrived: DataFrame, seen: Table, bursts: Table) -> DataFrame
     if bursts.exists():
         weeks = distinct_dates(arrived, "week")
         arrived = without_key_in(arrived, seen.recover().read(weeks), arrived.columns)
-        earliest = min(weeks, default=datetime.date.max) - datetime.timedelta(weeks=1)
-        recent = bursts.read([week for week in bursts.partitions() if week >= earliest])
+        earliest = min(weeks, default=datetime.date.max)
+        recent = bursts.read([week for week in bursts.partitions() if (earliest - week).days <= 7])
         in_reach.append(with_key_in(recent.where(F.col("comment_count") > 0), arrived, _VIDEO))
 
     slots = event_slots(arrived, _VIDEO, "posted_at", gap_micros, "comment_count")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cliptally.operators.changes import no_rows
 from cliptally.sources.warehouse import Table, Warehouse
 
 _BEFORE_FIRST_BATCH = -1
@@ -36,4 +37,4 @@ def run_stream(
     finally:
         query.stop()
     if not target.exists():
-        apply_batch(stream.sparkSession.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+        apply_batch(no_rows(stream.sparkSession, stream.schema), _BEFORE_FIRST_BATCH)

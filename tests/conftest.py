@@ -13,6 +13,18 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# These cut the fixed cost of thousands of tiny queries and change no plan or result.
+TINY_DATA_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,14 +36,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("working")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.driver.memory": "4g",
-            # Thousands of tiny queries finish before the optimizing compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.ui.showConsoleProgress": "false",
+            **TINY_DATA_SETTINGS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

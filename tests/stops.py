@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from cliptally.sources.warehouse import Table
+from cliptally.sources.warehouse import Table, distinct_dates
 
 
 @contextmanager
@@ -18,8 +18,10 @@ def stopped_during_merge(table_name: str, merge_number: int = 1) -> Iterator[Non
         if table.location.name != table_name or next(merges) != merge_number:
             return apply(table, stage)
         no_rows = stage.read().drop(table.partition_by).limit(0)
-        for folder in stage.partitions().values():
-            no_rows.write.parquet((table.location / folder.name).uri, mode="overwrite")
+        replaced = distinct_dates(stage.read(), table.partition_by)
+        for date, folder in table.partitions().items():
+            if date in replaced:
+                no_rows.write.parquet(folder.uri, mode="overwrite")
         raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):

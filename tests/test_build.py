@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from cliptally.marts.catalog import MARTS, MODELS, Catalog, mart_table
-from cliptally.plans.build import hourly_build, marts_full_refresh
+from cliptally.plans.build import hourly_build, marts_full_refresh, sql
 from cliptally.quality.jobs import assertion_report
 from cliptally.sources.warehouse import Warehouse
 from tests.builders import at, bag, day, land_file, values, write_sources
@@ -77,3 +77,12 @@ def test_an_error_is_raised_after_the_independent_marts_are_built(spark, messy_d
     with pytest.raises(RuntimeError, match="made to fail"):
         marts_full_refresh(spark, messy_dir, str(tmp_path))
     assert set(MARTS) - stored_marts(spark, tmp_path) == {"video_dimension", "daily_gains", "daily_insights"}
+
+
+def test_a_narrowed_build_writes_only_its_marts_and_sql_sees_them(spark, messy_dir, tmp_path):
+    report = marts_full_refresh(spark, messy_dir, str(tmp_path), marts=["video_dimension"])
+    assert stored_marts(spark, tmp_path) == {"video_dimension"}
+    clips = sql(spark, messy_dir, str(tmp_path), statement="select count(*) as row_count from video_dimension")
+    assert values(clips, "row_count") == values(report.where("kind = 'table'"), "row_count")
+    with pytest.raises(ValueError, match="Not a mart: gains"):
+        marts_full_refresh(spark, messy_dir, str(tmp_path), marts=["gains"])

@@ -43,3 +43,8 @@ def test_stream_and_database_options_reach_the_job(tmp_path):
     (tmp_path / "database.json").write_text(json.dumps(settings))
     database = arguments_for("extract_sources", "--database", str(tmp_path / "database.json"))["database"]
     assert database.options == settings["options"] and "made-up" not in repr(database)
+
+
+def test_a_mart_that_was_never_built_is_named(messy_dir, tmp_path, capsys):
+    assert cli.main(["view_spikes", "--sources", messy_dir, "--warehouse", str(tmp_path)]) == 1
+    assert f"No complete table at {tmp_path / 'daily_gains'}" in capsys.readouterr().err

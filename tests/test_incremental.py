@@ -76,3 +76,9 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, messy_dir,
         job(spark, messy_dir, str(tmp_path))
     for _ in range(2):
         assert_matches_sql(job(spark, messy_dir, str(tmp_path)), definition(name), messy_dir)
+
+
+@pytest.mark.parametrize(("name", "merges"), [("video_history", 2), ("snapshot_source_merge", 1)])
+def test_a_backlog_merged_in_few_steps_gives_the_same_table(spark, messy_dir, monkeypatch, name, merges):
+    monkeypatch.setattr(incremental, "MAX_MERGES", merges)
+    assert_matches_sql(getattr(incremental, name)(spark, messy_dir), definition(name), messy_dir)

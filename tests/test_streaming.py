@@ -74,7 +74,7 @@ def test_a_late_comment_joins_two_bursts_across_weeks(spark, tmp_path):
     sunday, monday = [at(7, "22:40"), at(7, "23:10"), at(7, "23:40")], [at(8, "00:40"), at(8, "00:41")]
     assert bursts_after(*sunday, *monday) == [(sunday[0], sunday[-1], 3)]
     assert bursts_after() == [(sunday[0], sunday[-1], 3)]
-    assert bursts_after(at(8, "00:10"), monday[0]) == [(sunday[0], monday[-1], 6)]
+    assert bursts_after(at(8, "00:10"), monday[0], "0001-01-01") == [(sunday[0], monday[-1], 6)]
 
 
 def test_a_stream_reads_a_single_file(spark, data_dir):
