@@ -11,7 +11,7 @@ from cliptally.operators.calendars import date_spine, fill_calendar
 from cliptally.operators.dedupe import greatest_first, latest_per_key
 from cliptally.operators.joins import all_present, lookup
 from cliptally.operators.skew import LANE, hot_keys, split_hot_keys, spread_for_expansion
-from cliptally.operators.timeseries import previous_observation
+from cliptally.operators.timeseries import one_per_day, previous_observation
 
 METRICS = ("views", "likes", "comments")
 LIFETIME = {metric: f"lifetime_{metric}" for metric in METRICS}
@@ -22,6 +22,7 @@ COMPLETENESS = ("complete", "partial", "pending")
 
 _COLLECTOR = ("brand_id", "platform")
 _READING_SERIES = ("platform_video_id", *_COLLECTOR)
+_RECENCY = ("effective_at", "snapshot_date")
 
 # How many publications of one published ID a task expands into their calendars.
 _PUBLICATIONS_PER_LANE = 1_000
@@ -48,11 +49,6 @@ def _dated_readings(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _newest_per_day(readings: DataFrame) -> DataFrame:
-    newest_first = greatest_first("effective_at", "snapshot_date")
-    return latest_per_key(readings, [*_READING_SERIES, "metric_date"], newest_first).drop("snapshot_date")
-
-
 def _with_collection_end(publications: DataFrame, readings: DataFrame) -> DataFrame:
     # The last local date is that of the last time, so only one time per group is converted.
     last_untimed = F.max(F.when(F.isnull("effective_at"), F.col("snapshot_date")))
@@ -63,7 +59,8 @@ def _with_collection_end(publications: DataFrame, readings: DataFrame) -> DataFr
 
 def pacific_day_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each video's newest reading of each Los Angeles day, whole, even if its counters are null."""
-    return _newest_per_day(_dated_readings(snapshots))
+    newest = latest_per_key(_dated_readings(snapshots), [*_READING_SERIES, "metric_date"], greatest_first(*_RECENCY))
+    return newest.drop("snapshot_date")
 
 
 def collection_horizon(snapshots: DataFrame) -> DataFrame:
@@ -104,12 +101,16 @@ def publication_gains(publications: DataFrame, snapshots: DataFrame) -> DataFram
     swollen = hot_keys(readings, ["platform_video_id"])
     widely_shared = hot_keys(publications, ["platform_video_id"], _PUBLICATIONS_PER_LANE)
     if swollen.union(widely_shared).isEmpty():
-        series = _READING_SERIES
-        spans, newest = publications, _newest_per_day(readings.repartition(*series))
+        series, spans = _READING_SERIES, publications
+        newest = one_per_day(readings, series, "metric_date", greatest_first(*_RECENCY))
     else:
         series = (*_READING_SERIES, LANE)
         spans, newest = split_hot_keys(
-            publications, _newest_per_day(readings), _READING_SERIES, "generated_video_id", _PUBLICATIONS_PER_LANE
+            publications,
+            pacific_day_snapshots(snapshots),
+            _READING_SERIES,
+            spread_by="generated_video_id",
+            rows_per_lane=_PUBLICATIONS_PER_LANE,
         )
 
     days = fill_calendar(

@@ -8,7 +8,7 @@ exact copies in any number.
 import datetime
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cliptally.functions.numbers import counter_gain
@@ -28,6 +28,15 @@ def series_before(keys: Sequence[str], date: str) -> WindowSpec:
     return series(keys, date).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def one_per_day(df: DataFrame, keys: Sequence[str], date: str, order: Sequence[Column]) -> DataFrame:
+    """Keep each day's first row by `order`, sharing the shuffle and sort of the series' other windows.
+
+    Every row of a series reaches one task; use `latest_per_key` where copies may swell one.
+    """
+    previous_day = F.lag(date).over(Window.partitionBy(*keys).orderBy(date, *order))
+    return df.withColumn("_repeats", previous_day.eqNullSafe(F.col(date))).where("not _repeats").drop("_repeats")
+
+
 def counter_deltas(
     df: DataFrame, keys: Sequence[str], date: str, metrics: Sequence[str], *, has_copies: bool = True
 ) -> DataFrame:

@@ -10,14 +10,15 @@ import datetime
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cliptally.functions import ColumnOrName
 from cliptally.operators.changes import ColumnChanges, no_rows, sync_columns, upsert
-from cliptally.storage import Location, working_folder
+from cliptally.storage import Location, working_folder, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -102,11 +103,10 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, progress: Progress = None) -> None:
         """Make `rows`, which may be computed from this table, the contents of the partitions they fall in."""
-        stage = Table(self.location / _STAGED / uuid.uuid4().hex)
-        stage._write(rows, self.progress() if progress is None else progress)
-        self._apply(stage)
-        file_system, own_stage = stage.location.hadoop
-        file_system.delete(own_stage, True)
+        with self._own_folder() as folder:
+            stage = Table(folder)
+            stage._write(rows, self.progress() if progress is None else progress)
+            self._apply(stage)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], progress: Progress = None) -> set[Partition]:
         """Replace the stored rows that share a key with the batch, and add the batch."""
@@ -133,16 +133,13 @@ class Table:
             return set(self.partitions())
 
         changes = ColumnChanges.between(self.schema(), batch.schema)
-        batch = batch.persist()
-        try:
+        with self._own_folder() as folder:
+            batch = write_and_read(batch, folder.uri)
             touched = distinct_dates(batch, self.partition_by)
             if changes:
                 log.info("Changing the layout of %s: %s", self.location.uri, changes)
-                self.replace_partitions(combine(sync_columns(self.read(), batch.schema), batch), progress)
-            else:
-                self.replace_partitions(combine(self.read(touched), batch), progress)
-        finally:
-            batch.unpersist()
+            stored = sync_columns(self.read(), batch.schema) if changes else self.read(touched)
+            self.replace_partitions(combine(stored, batch), progress)
         return touched
 
     def recover(self) -> "Table":
@@ -152,6 +149,14 @@ class Table:
             self._apply(stage)
         return self
 
+    @contextmanager
+    def _own_folder(self) -> Iterator[Location]:
+        """A fresh folder beside the data that goes when the block succeeds. After a failure, recovery may need it."""
+        folder = self.location / _STAGED / uuid.uuid4().hex
+        yield folder
+        file_system, path = folder.hadoop
+        file_system.delete(path, True)
+
     def _unapplied_stages(self) -> list["Table"]:
         staged = self.location / _STAGED
         return [stage for name in staged.names() if (stage := Table(staged / name)).exists()]

@@ -101,6 +101,10 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives executors. Unlike a checkpoint, a Parquet table can be
     read by column and tells the planner its true size.
     """
-    folder = working_folder(df.sparkSession, "step")
+    return write_and_read(df, working_folder(df.sparkSession, "step"))
+
+
+def write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    """The same rows, computed once and kept in a fresh folder."""
     df.write.parquet(folder, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
