@@ -21,13 +21,13 @@ def traffic_profile_clusters(traffic_mix: DataFrame, clusters: int = 4, seed: in
             "video_id", "discovery_label", *((F.col(bucket) / total).alias(bucket) for bucket in shares)
         )
     )
-    profile = F.array(*shares)
-    # Spark's k-means fails unless at least two profiles differ.
-    if profiles.agg(F.equal_null(F.min(profile), F.max(profile))).first()[0]:
+    if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = VectorAssembler(inputCols=shares, outputCol="features").transform(profiles)
-        assigned = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(vectors).transform(vectors)
+        # The default block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster_id")
+        assigned = k_means.fit(vectors).transform(vectors)
 
     # One row per cluster, so it is safe to broadcast.
     means = assigned.groupBy("cluster_id").agg(*(F.avg(share).alias(f"mean_{share}") for share in shares))

@@ -10,7 +10,7 @@ from cliptally.marts.videos import instagram_permalinks, platform_publications
 from cliptally.operators.calendars import date_spine, fill_calendar
 from cliptally.operators.dedupe import greatest_first, latest_per_key
 from cliptally.operators.joins import all_present, lookup
-from cliptally.operators.skew import LANE, hot_keys, split_hot_keys, spread_for_expansion
+from cliptally.operators.skew import LANE, ROWS_PER_LANE, hot_keys, split_hot_keys, spread_for_expansion
 from cliptally.operators.timeseries import one_per_day, previous_observation
 
 METRICS = ("views", "likes", "comments")
@@ -24,9 +24,6 @@ _COLLECTOR = ("brand_id", "platform")
 _READING_SERIES = ("platform_video_id", *_COLLECTOR)
 _RECENCY = ("effective_at", "snapshot_date")
 
-# How many publications of one published ID a task expands into their calendars.
-_PUBLICATIONS_PER_LANE = 1_000
-
 
 def age_in_days() -> Column:
     """Days from a publication's date to the row's, 0 on the day itself."""
@@ -99,19 +96,14 @@ def publication_gains(publications: DataFrame, snapshots: DataFrame) -> DataFram
     """
     readings = _dated_readings(snapshots)
     swollen = hot_keys(readings, ["platform_video_id"])
-    widely_shared = hot_keys(publications, ["platform_video_id"], _PUBLICATIONS_PER_LANE)
+    widely_shared = hot_keys(publications, ["platform_video_id"], ROWS_PER_LANE)
     if swollen.union(widely_shared).isEmpty():
         series, spans = _READING_SERIES, publications
         newest = one_per_day(readings, series, "metric_date", greatest_first(*_RECENCY))
     else:
         series = (*_READING_SERIES, LANE)
-        spans, newest = split_hot_keys(
-            publications,
-            pacific_day_snapshots(snapshots),
-            _READING_SERIES,
-            spread_by="generated_video_id",
-            rows_per_lane=_PUBLICATIONS_PER_LANE,
-        )
+        newest = pacific_day_snapshots(snapshots)
+        spans, newest = split_hot_keys(publications, newest, _READING_SERIES, spread_by=["generated_video_id"])
 
     days = fill_calendar(
         _with_collection_end(spans, readings),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cliptally.marts.platforms import platform_views
 from cliptally.marts.videos import is_published
-from cliptally.operators.joins import lookup
-from cliptally.operators.skew import count_copies, restore_copies
+from cliptally.operators.joins import all_present, lookup
+from cliptally.operators.skew import LANE, count_copies, restore_copies, split_hot_keys
 from cliptally.operators.timeseries import counter_deltas
 
 READING_KEY = ("video_id", "channel_type", "snapshot_date")
@@ -49,30 +49,38 @@ def daily_deltas(metrics: DataFrame, has_copies: bool = True) -> DataFrame:
     return counter_deltas(readings, DELTA_SERIES, "snapshot_date", DELTA_COUNTERS, has_copies=has_copies)
 
 
-def video_lifecycle(deltas: DataFrame, videos: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Daily YouTube views by days since planned publication, with the record's `carry` columns.
+def video_lifecycle(deltas: DataFrame, videos: DataFrame) -> DataFrame:
+    """Daily YouTube views by days since planned publication, once per published record of the video."""
+    return views_by_age(deltas, youtube_plans(videos).drop("generated_title"))
 
-    A reading gives a row for every published record of its video, repeated records included. Those
-    are joined as one row with a count and only repeated at the end.
-    """
-    plans = videos.where(is_published() & F.col("planned_publish_at").isNotNull()).select(
+
+def youtube_plans(videos: DataFrame) -> DataFrame:
+    """The YouTube ID, planned date and title of every published record, repeated records included."""
+    return videos.where(is_published() & all_present(["youtube_video_id", "planned_publish_at"])).select(
         F.col("youtube_video_id").alias("video_id"),
         F.col("planned_publish_at").cast("date").alias("publish_date"),
-        *carry,
+        "generated_title",
     )
-    since_publication = lookup(
-        deltas.where(F.col("channel_type") == "youtube"),
-        count_copies(plans),
-        ["video_id"],
-        "inner",
-        condition=F.col("snapshot_date") >= F.col("publish_date"),
-    )
-    return restore_copies(since_publication).select(
+
+
+def views_by_age(deltas: DataFrame, plans: DataFrame, in_lanes: bool = False) -> DataFrame:
+    """Pair each YouTube reading with every plan of its video that is not later, keeping the plan's columns.
+
+    Equal plans are joined as one row with a count and only repeated at the end. The calendar bounds a
+    video's distinct dates; if other columns give it very many distinct plans, join them `in_lanes`.
+    """
+    carried = plans.drop("video_id", "publish_date").columns
+    counted, readings, keys = count_copies(plans), deltas.where(F.col("channel_type") == "youtube"), ["video_id"]
+    if in_lanes:
+        counted, readings = split_hot_keys(counted, readings, keys, spread_by=plans.columns)
+        keys = [*keys, LANE]
+    paired = lookup(readings, counted, keys, "inner", condition=F.col("snapshot_date") >= F.col("publish_date"))
+    return restore_copies(paired).select(
         "video_id",
         "snapshot_date",
         "publish_date",
         F.datediff("snapshot_date", "publish_date").alias("days_since_publish"),
         F.col("views").alias("daily_views"),
         "brand_id",
-        *carry,
+        *carried,
     )

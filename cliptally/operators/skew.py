@@ -17,7 +17,10 @@ _SAMPLE_HITS = 50
 MAX_HOT_KEYS = 10_000
 
 # A task repeats a row up to this many times itself; further copies are shared out.
-COPIES_IN_PLACE = 1_000
+COPIES_IN_PLACE = 100
+
+# How many rows of one key a task pairs with a whole daily series.
+ROWS_PER_LANE = 1_000
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -75,7 +78,11 @@ def spread_for_expansion(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def split_hot_keys(
-    crowded: DataFrame, partner: DataFrame, keys: Sequence[str], spread_by: str, rows_per_lane: int
+    crowded: DataFrame,
+    partner: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    rows_per_lane: int = ROWS_PER_LANE,
 ) -> tuple[DataFrame, DataFrame]:
     """Salt both sides of a join whose output, rather than input, piles up on a few keys.
 
@@ -96,6 +103,6 @@ def split_hot_keys(
         return df.join(F.broadcast(hottest), list(keys), "left").withColumn(LANE, lane).drop("_lanes")
 
     return (
-        with_lane(crowded, F.pmod(F.xxhash64(spread_by), lanes).cast("int")),
+        with_lane(crowded, F.pmod(F.xxhash64(*spread_by), lanes).cast("int")),
         with_lane(partner, F.explode(F.sequence(F.lit(0), lanes - 1))),
     )

@@ -27,7 +27,9 @@ def drift_by_date(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
     Rows are compared by a hash, so only keys cross the network.
     """
-    keys, contents = MARTS["daily_metrics"].incremental.keys, F.xxhash64(F.to_json(F.struct(*rebuilt.columns)))
+    keys = MARTS["daily_metrics"].incremental.keys
+    # The rate follows from the other columns, and as text its 0.0 and -0.0 would differ.
+    contents = F.xxhash64(F.to_json(F.struct(*rebuilt.drop("engagement_rate").columns)))
     sides = [stored.select(*keys, contents.alias("stored")), rebuilt.select(*keys, contents.alias("rebuilt"))]
     compared = union_all(sides).groupBy(*keys).agg(F.max("stored").alias("stored"), F.max("rebuilt").alias("rebuilt"))
     return (

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from cliptally.functions.aggregates import sum_where
 from cliptally.functions.times import local_time
-from cliptally.marts.metrics import video_lifecycle
+from cliptally.marts.metrics import views_by_age, youtube_plans
 from cliptally.marts.platforms import PUBLISHED_AT, TRACKED_PLATFORMS
 from cliptally.marts.videos import is_published
 from cliptally.operators.joins import lookup
 from cliptally.operators.medians import summarize_with_median
+from cliptally.operators.skew import ROWS_PER_LANE, hot_keys
 from cliptally.reports.publications import cross_platform_totals, launch_window_views
 from cliptally.storage import materialize
 
@@ -23,9 +24,10 @@ def lifecycle_enriched(deltas: DataFrame, videos: DataFrame, summary: DataFrame)
         "discovery_label",
         F.col("total_views").alias("video_total_views"),
     )
-    # Scoring the records spares the far more numerous daily rows a second join.
-    scored = lookup(videos.withColumn("video_id", F.col("youtube_video_id")), scores.distinct(), ["video_id"])
-    return video_lifecycle(deltas, scored, carry=["generated_title", *scores.columns[1:]])
+    plans = youtube_plans(videos)
+    has_widely_shared_id = not hot_keys(plans, ["video_id"], ROWS_PER_LANE).isEmpty()
+    # Scoring the plans spares the far more numerous daily rows a second join.
+    return views_by_age(deltas, lookup(plans, scores.distinct(), ["video_id"]), in_lanes=has_widely_shared_id)
 
 
 def lifecycle_curves(enriched: DataFrame) -> DataFrame:

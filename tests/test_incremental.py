@@ -30,6 +30,11 @@ def test_metrics_take_in_a_later_load_from_their_newest_date(spark, tmp_path):
     assert values(drift, *drift.columns) == [(day(8), 1, 0, 0), (day(9), 0, 1, 0), (day(10), 0, 0, 1)]
 
 
+def test_a_rate_of_negative_zero_is_no_drift(spark, tmp_path):
+    unloved = reading(1, -5, likes=0, comments=0, shares=0, saved=0)
+    assert incremental_drift(spark, write_sources(tmp_path, video_snapshots=[unloved])).isEmpty()
+
+
 def test_lifecycle_looks_back_three_days_but_measures_from_any_earlier_revision(spark, tmp_path):
     clip = {"id": 1, "publish_status": "published", "youtube_video_id": "yt1", "planned_publish_at": at(1)}
     sources = write_sources(

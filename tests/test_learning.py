@@ -110,8 +110,14 @@ def test_clusters_are_tight_and_videos_lie_nearest_their_own_mean(spark, sample_
     assert videos.squared_distance.sum() <= 0.4 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("videos", [0, 1, 3])
-def test_clustering_fewer_profiles_than_clusters(spark, videos):
-    traffic = raw(spark, "traffic_sources", [{"video_id": f"v{n}", "views": 100 + n} for n in range(videos)])
-    clustered = traffic_profile_clusters(lifetime_traffic_mix(stage_traffic(traffic)))
-    assert values(clustered, "cluster_id", "squared_distance") == [(0, 0.0)] * videos
+@pytest.mark.parametrize("search_views", [[], [1], [1, 1, 1], [1, 1, 900], [1, 300, 900]])
+def test_clustering_fewer_profiles_than_clusters(spark, search_views):
+    others = dict.fromkeys(["SHORTS", "EXT_URL", "YT_CHANNEL", "SUBSCRIBER", None], 50)
+    rows = [
+        {"video_id": f"v{number}", "traffic_source_type": source, "views": views}
+        for number, searched in enumerate(search_views)
+        for source, views in (others | {"YT_SEARCH": searched}).items()
+    ]
+    clustered = traffic_profile_clusters(lifetime_traffic_mix(stage_traffic(raw(spark, "traffic_sources", rows))))
+    assert values(clustered, "squared_distance") == pytest.approx([0] * len(search_views))
+    assert len(set(values(clustered, "cluster_id"))) == len(set(search_views))

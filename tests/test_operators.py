@@ -49,7 +49,7 @@ def test_copies_survive_folding_and_restoring(spark):
 def test_lanes_split_a_hot_key_without_changing_the_join(spark):
     crowded = frame(spark, [("hot" if n < 200 else f"k{n % 3}", n) for n in range(220)], key="string", n="int")
     partner = frame(spark, [("hot", 1), ("hot", 2), ("k0", 3), ("other", 4)], key="string", m="int")
-    left, right = skew.split_hot_keys(crowded, partner, ["key"], spread_by="n", rows_per_lane=20)
+    left, right = skew.split_hot_keys(crowded, partner, ["key"], spread_by=["n"], rows_per_lane=20)
     assert left.groupBy("key", skew.LANE).count().agg(F.max("count")).first()[0] <= 40
     assert right.count() == 2 * 10 + 2
     assert bag(left.join(right, ["key", skew.LANE]).drop(skew.LANE)) == bag(crowded.join(partner, "key"))

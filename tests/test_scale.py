@@ -9,6 +9,7 @@ from cliptally.definitions import definition
 from cliptally.marts.catalog import MODELS, Catalog
 from cliptally.operators.joins import lookup
 from cliptally.operators.skew import HOT_KEY_ROWS, hot_keys
+from cliptally.reports.jobs import lifecycle_enriched
 from tests.builders import configured, write_sources
 from tests.comparison import assert_matches_sql
 from tests.messy import messy_tables
@@ -30,7 +31,7 @@ def plan_of(capsys):
 
 @pytest.fixture(scope="module")
 def skewed_dir(tmp_path_factory):
-    """Messy tables with one reading of each kind copied until its key is hot, and a widely shared ID."""
+    """Messy tables with one reading of each kind copied until its key is hot, and widely shared IDs."""
     tables = messy_tables(seed=3)
     on_facebook = [row for row in tables["video_snapshots"][200:] if row["channel_type"] == "facebook"]
     reading = next(row for row in on_facebook if row["brand_id"] == "b1")
@@ -39,6 +40,9 @@ def skewed_dir(tmp_path_factory):
     repost = {"brand_id": "b1", "publish_status": "published", "facebook_published_at": "2025-03-05 12:00"}
     repost["facebook_video_id"] = reading["video_id"]
     tables["generated_videos"] += [repost | {"id": number} for number in range(100, 4200)]
+    upload = {"publish_status": "published", "youtube_video_id": "v2", "planned_publish_at": "2025-03-12 12:00"}
+    tables["generated_videos"] += [upload | {"id": n, "generated_title": f"take {n}"} for n in range(5000, 7500)]
+    tables["generated_videos"] += [upload | {"id": 9000}] * 500
     return write_sources(tmp_path_factory.mktemp("skewed"), **tables)
 
 
@@ -94,6 +98,10 @@ def test_skew_does_not_change_results(spark, skewed_dir, name):
     assert_matches_sql(Catalog(spark, skewed_dir)[name], definition(name), skewed_dir)
 
 
+def test_every_title_of_a_widely_shared_id_gets_its_lifecycle(spark, skewed_dir):
+    assert_matches_sql(lifecycle_enriched(spark, skewed_dir), definition("lifecycle_enriched"), skewed_dir)
+
+
 @pytest.mark.parametrize("name", ["daily_deltas", "channel_growth"])
 def test_copies_are_restored_by_many_tasks(spark, skewed_dir, name):
     assert largest_share(Catalog(spark, skewed_dir)[name]) < 0.25
