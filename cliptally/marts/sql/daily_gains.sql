@@ -12,14 +12,13 @@ counters as (
 ),
 compared as (
     select
-        today.*,
-        earlier.value as previous,
-        if(today.value is null, null, greatest(today.value - ifnull(earlier.value, 0), 0)) as gain,
-        if(earlier.value is null, today.days_since_publish, today.metric_date - earlier.metric_date) > 1 as is_stale
-    from counters as today
-    asof left join (from counters where value is not null) as earlier
-        on today.generated_video_id = earlier.generated_video_id and today.platform = earlier.platform
-        and today.counter = earlier.counter and today.metric_date > earlier.metric_date
+        *,
+        lag(value ignore nulls) over series as previous,
+        if(value is null, null, greatest(value - ifnull(previous, 0), 0)) as gain,
+        days_since_publish - lag(if(value is null, null, days_since_publish), 1, 0 ignore nulls) over series > 1
+            as is_stale
+    from counters
+    window series as (partition by generated_video_id, platform, counter order by metric_date)
 ),
 judged as (
     select
