@@ -5,8 +5,10 @@ import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,12 +54,13 @@ class Location:
 
     def read_text(self) -> str:
         """The contents of a small file; empty if it does not exist."""
+        return self.read_bytes().decode() if self.exists() else ""
+
+    def read_bytes(self) -> bytes:
         file_system, path = self.hadoop
-        if not file_system.exists(path):
-            return ""
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -89,10 +92,14 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    own_folder = tempfile.mkdtemp(prefix="cliptally-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _own_local_folder()
+
+
+@cache
+def _own_local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="cliptally-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -108,3 +115,46 @@ def write_and_read(df: DataFrame, folder: str) -> DataFrame:
     """The same rows, computed once and kept in a fresh folder."""
     df.write.parquet(folder, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class Steps:
+    """Working storage for a job of many large steps, which holds on to as little disk as it can.
+
+    A step's shuffle files are released once its rows are written, and the steps themselves are removed
+    at the end of the `with` block. Only what goes through `result` can be read after that.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+
+    def __enter__(self) -> "Steps":
+        self._folder = Location(self._spark, working_folder(self._spark, "steps"))
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, path = self._folder.hadoop
+        file_system.delete(path, True)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """The same rows, computed once and readable until the block ends."""
+        return self._write(df, (self._folder / uuid.uuid4().hex).uri)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """The same rows, computed once and readable until the application ends."""
+        return self._write(df, working_folder(self._spark, "step"))
+
+    def _write(self, df: DataFrame, folder: str) -> DataFrame:
+        with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            df.write.parquet(folder, mode="append", compression="zstd")
+        return self._spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a `with` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
