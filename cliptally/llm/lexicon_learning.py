@@ -1,8 +1,9 @@
 """Learning a toxicity lexicon from labelled documents.
 
-A word or stem enters the lexicon if it is mostly in toxic documents, and more so than the best of so many
-terms would be by chance. Its weight follows the toxic share of its documents, and a logistic regression sets
-the common scale and the bias so that scores are probabilities.
+A word or stem enters the lexicon if toxic documents have it far more often than others, and more so than the
+best of so many terms would by chance. Its weight follows the toxic share of its documents, and a logistic
+regression sets the common scale and the bias so that scores are probabilities. A second round looks only at
+the toxic documents that are still missed, where rarer terms stand out.
 """
 
 from collections import Counter
@@ -18,12 +19,15 @@ from cliptally.llm.arrays import by_text_bytes, text_portions
 from cliptally.llm.folding import Folder
 from cliptally.llm.rows import readable
 from cliptally.llm.shingles import shingle_sets
-from cliptally.llm.toxicity import HARMLESS_PHRASES, Lexicon, log_odds
+from cliptally.llm.toxicity import HARMLESS_PHRASES, Lexicon, drop_toxic, log_odds
 from cliptally.operators.dedupe import latest_per_key
 from cliptally.operators.joins import lookup
 from cliptally.storage import Steps
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
+_ROUNDS = 2
+# A term's toxic share must lie at least this far along the way from the base rate to 1.
+_LEAST_LIFT = 0.25
 _LONGEST_WORD = 40
 _FAMILY_SHINGLE_WORDS = 5
 _COUNTED_BYTES = 1 << 22
@@ -34,7 +38,7 @@ _RIDGE = 0.1
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
-    max_labelled: int = 50_000,
+    max_labelled: int = 30_000,
     max_terms: int = 10_000,
     exceptions: Sequence[str] = HARMLESS_PHRASES,
 ) -> Lexicon:
@@ -46,14 +50,32 @@ def learn_lexicon(
     """
     with Steps(docs.sparkSession) as steps:
         examples = steps.keep(_examples(docs, labels, max_labelled))
-        counts = examples.mapInArrow(_count_terms, "term string, toxic bigint, total bigint")
-        counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        shares = dict(_telling_terms(steps.keep(counts.where(F.col("total") > 1))).limit(max_terms).collect())
-        if not shares:
-            return Lexicon({}, exceptions)
-        loads = examples.select(log_odds(Lexicon(shares, exceptions, bias=0.0)), "toxic").toArrow()
+        clean = steps.keep(_summed(_term_counts(examples.where(F.col("toxic") == 0))))
+        lexicon, shares = Lexicon({}, exceptions), {}
+        for _ in range(_ROUNDS):
+            missed = drop_toxic(examples.where(F.col("toxic") == 1), lexicon)
+            counts = steps.keep(_summed(clean.unionByName(_term_counts(missed))).where(F.col("total") > 1))
+            found = dict(_telling_terms(counts).limit(max_terms - len(shares)).collect())
+            if not found:
+                break
+            shares = found | shares
+            lexicon = _calibrated(Lexicon(shares, exceptions, bias=0.0), examples)
+    return lexicon
+
+
+def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    loads = examples.select(log_odds(lexicon), "toxic").toArrow()
     bias, scale = _fit_logistic(*(column.to_numpy() for column in loads.columns))
-    return Lexicon({term: share * scale for term, share in shares.items() if scale > 0}, exceptions, bias)
+    weights = {term: weight * scale for term, weight in lexicon.weights.items()}
+    return Lexicon(weights if scale > 0 else {}, lexicon.exceptions, bias)
+
+
+def _term_counts(examples: DataFrame) -> DataFrame:
+    return examples.mapInArrow(_count_terms, "term string, toxic bigint, total bigint")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
@@ -103,7 +125,7 @@ def _telling_terms(counts: DataFrame) -> DataFrame:
     share, clean = toxic / total, total - toxic
     evidence = toxic * F.log(share / base_rate) + F.coalesce(clean * F.log((1 - share) / (1 - base_rate)), F.lit(0))
     return (
-        lookup(counts.where(share >= (1 + base_rate) / 2), rivals, ["total"])
+        lookup(counts.where(share >= base_rate + _LEAST_LIFT * (1 - base_rate)), rivals, ["total"])
         .where(evidence >= F.log("rivals") - 1)
         .orderBy(evidence.desc(), "term")
         .select("term", toxic / (total + 1))

@@ -31,7 +31,7 @@ HARMLESS_PHRASES = (
 )
 
 # Up to this many words a match counts in full. Beyond, it fades with the square root of the length.
-_FULL_WEIGHT_WORDS = 200
+_FULL_WEIGHT_WORDS = 25
 
 
 @dataclass(frozen=True)

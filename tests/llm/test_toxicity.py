@@ -46,7 +46,7 @@ def test_words_stems_phrases_and_exceptions(spark):
 
 
 def test_long_texts_are_read_to_the_end_and_dilute_a_match(spark):
-    assert matched_weights(spark, ["fine " * (n_words - 1) + "trash" for n_words in (200, 800, 320_000)]) == [5, 2.5, 0.125]
+    assert matched_weights(spark, ["fine " * (n_words - 1) + "trash" for n_words in (25, 100, 250_000)]) == [5, 2.5, 0.05]
 
 
 def test_odd_rows_and_clashing_columns_pass_the_filter_unchanged(spark):
@@ -92,6 +92,5 @@ def test_held_out_accuracy(spark, data_dir):
     source_dir = str(data_dir / "sf0.1")
     judged = toxicity_scores(spark, source_dir).where("held_out").join(read_table(spark, source_dir, "labels"), "doc_id")
     counts = {(toxic, predicted): n for toxic, predicted, n in judged.groupBy("toxic", "predicted").count().collect()}
-    print(counts)
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts.get((1, 0), 0))
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts.get((0, 1), 0))
