@@ -26,9 +26,27 @@ class Slot(NamedTuple):
 
 
 def plan_slots(histogram: np.ndarray, max_depth: int) -> list[Slot]:
-    """Room for exactly `histogram[n]` pieces of each length n, in sequences of `len(histogram) - 1` tokens."""
+    """Room for exactly `histogram[n]` pieces of each length n, in sequences of `len(histogram) - 1` tokens.
+
+    Of the ways to round the fit, the one that needs the fewest sequences is taken.
+    """
     patterns = enumerate_patterns(histogram, max_depth)
-    repeats, left = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
+    fitted = fit_repeats(patterns, histogram)
+    rounded = (round_repeats(patterns, wanted, histogram) for wanted in _roundings(patterns, fitted))
+    return min((_lay_out(patterns, *counts) for counts in rounded), key=count_sequences)
+
+
+def count_sequences(slots: list[Slot]) -> int:
+    return max((slot.first_sequence + slot.n_sequences for slot in slots), default=0)
+
+
+def _roundings(patterns: np.ndarray, fitted: np.ndarray) -> list[np.ndarray]:
+    """Rounding up leaves the least over. The other ways keep short pieces back to fill up the long ones left."""
+    is_pair = np.count_nonzero(patterns, axis=1) <= 2
+    return [fitted, np.floor(fitted), np.where(is_pair, fitted, np.floor(fitted / 4))]
+
+
+def _lay_out(patterns: np.ndarray, repeats: np.ndarray, left: np.ndarray) -> list[Slot]:
     slots, n_sequences = [], 0
     for pattern, count in zip(patterns[repeats > 0].tolist(), repeats[repeats > 0].tolist()):
         offset = 0
