@@ -119,8 +119,9 @@ def _search(
 
     def in_cells(keys: DataFrame, rows: DataFrame, lane: Column) -> DataFrame:
         """A vector goes once to each cell, with the keys that it has there."""
-        keys = lookup(keys, crowded, ["bucket"]).withColumn("lane", lane).withColumn("key", F.xxhash64("bucket", "lane"))
-        cells = keys.repartition("vec_id").groupBy("vec_id", F.pmod("key", F.lit(n_cells)).alias("cell"))
+        keys = lookup(keys, crowded, ["bucket"]).withColumn("lane", lane)
+        keys = keys.select("vec_id", F.xxhash64("bucket", "lane").alias("key")).repartition("vec_id")
+        cells = keys.groupBy("vec_id", F.pmod("key", F.lit(n_cells)).alias("cell"))
         return cells.agg(F.collect_list("key").alias("keys")).join(rows, "vec_id")
 
     n_lanes = F.coalesce("lanes", F.lit(1))

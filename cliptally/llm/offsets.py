@@ -42,7 +42,9 @@ def number_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return without_key_in(df, repeated, keys).withColumn("nth_copy", F.lit(0)).unionByName(numbered)
 
 
-def _offsets(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], totals: dict[str, Column]) -> DataFrame:
+def _offsets(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], totals: dict[str, Column]
+) -> DataFrame:
     # One struct as the key matches null groups too, and lets the join and the window share a shuffle.
     df = df.withColumn("lane", F.struct(*group, F.col("lane").alias("number")))
     lanes = df.groupBy("lane").agg(*(F.sum(value).alias(name) for name, value in totals.items()))

@@ -88,7 +88,8 @@ def _directory(rows: DataFrame, max_bytes: int) -> DataFrame:
         made = buckets.where(splits).select((F.col("depth") + 1).alias("depth"), halves.alias("prefix"))
         leaves = buckets.where(F.col("depth") == 0).unionByName(buckets.join(made, ["depth", "prefix"])).where(~splits)
         page_rows = F.when(F.col("bucket_bytes") > max_bytes, F.expr(f"greatest({max_bytes} div largest_row, 1)"))
-        return steps.result(leaves.select("depth", "prefix", "bucket_rows", "bucket_bytes", page_rows.alias("page_rows")))
+        leaves = leaves.select("depth", "prefix", "bucket_rows", "bucket_bytes", page_rows.alias("page_rows"))
+        return steps.result(leaves)
 
 
 def _buckets(rows: DataFrame, shallowest: int, deepest: int) -> DataFrame:

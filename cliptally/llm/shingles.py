@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliptally.llm.arrays import bounds_of, by_text_bytes, find_sorted, ranges, scramble, sorted_distinct, word_hashes
+from cliptally.llm.arrays import by_text_bytes, find_sorted, ranges, scramble, sorted_distinct, word_hashes
 from cliptally.llm.rows import ROW_KEY_TYPE, WHITESPACE
 
 # So many of the most common shingles are ranked last. This bounds a broadcast to 16 MB; any ranking is exact.

@@ -30,7 +30,8 @@ _REFRESH_TARGET = r"""(?i)[;,\s]url\s*=\s*["']?([^"'\s>]*)"""
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules, each a verdict, a host and a path, as a table. Long block lists are better read from files."""
     entries = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.sql("select 1").select(F.inline(entries.cast("array<struct<verdict string, host string, path string>>")))
+    entries = entries.cast("array<struct<verdict string, host string, path string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame, steps: Steps) -> Data
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     suffixes = F.array(*(F.substring_index("address.host", ".", -labels) for labels in range(1, most_labels + 1)))
     domains = addresses.withColumn("domain", F.explode(F.array_distinct(suffixes)))
-    fitting = lookup(domains, rules, ["domain"], "inner", condition=F.col("address.path").startswith(F.col("path_start")))
+    fitting = lookup(domains, rules, ["domain"], "inner", condition=F.startswith("address.path", "path_start"))
     rule = F.concat("domain", "path_start")
     best = F.max(F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict"))
     return fitting.groupBy("address").agg(best.alias("best")).select("address", "best.rule", "best.verdict")

@@ -53,11 +53,14 @@ def test_sources_come_near_their_reshared_targets(spark, budget):
 def test_every_prefix_of_the_mix_is_in_proportion_and_reruns_agree(spark):
     docs = spark.createDataFrame([(n, "ab"[n % 2], 10) for n in range(400)] + [(0, "unweighted", 10)], SIZED)
     weights = spark.createDataFrame([("a", 1), ("b", 3)], "source string, weight int")
-    mixed, again = (mix_sources(own, weights, 4000).orderBy("position").collect() for own in (docs, docs.repartition(5)))
+    mixed, again = (
+        mix_sources(given, weights, 4000).orderBy("position").collect() for given in (docs, docs.repartition(5))
+    )
     assert mixed == again and [row.position for row in mixed] == list(range(400))
     assert [row.finish_time for row in mixed if row.source == "a"] == pytest.approx([n / 100 for n in range(1, 101)])
     assert all(sum(row.source == "a" for row in mixed[:end]) == end // 4 for end in range(0, 401, 4))
-    assert [row.doc_id for row in mixed if row.source == "a"] != sorted(row.doc_id for row in mixed if row.source == "a")
+    served = [row.doc_id for row in mixed if row.source == "a"]
+    assert served != sorted(served)
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
@@ -77,4 +80,5 @@ def test_job_counts_words_without_python(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     mixed = source_mix(spark, str(tmp_path))
     assert_no_python(mixed)
-    assert sorted(mixed.collect()) == [(n, size, 50_003, 50_003.0, size, "s") for n, size in enumerate([3, 0, 0, 50_000])]
+    sizes = [3, 0, 0, 50_000]
+    assert sorted(mixed.collect()) == [(n, size, 50_003, 50_003.0, size, "s") for n, size in enumerate(sizes)]

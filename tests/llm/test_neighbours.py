@@ -18,7 +18,8 @@ def brute_force(matrix: np.ndarray, query_ids: range, k: int = 5) -> list[tuple]
     for query in query_ids:
         scores = (units * units[query]).sum(axis=1)
         nearest = [other for other in np.argsort(-scores, kind="stable") if other != query][:k]
-        found += [(query, rank, other, pytest.approx(scores[other], abs=1e-12)) for rank, other in enumerate(nearest, 1)]
+        for rank, other in enumerate(nearest, 1):
+            found.append((query, rank, other, pytest.approx(scores[other], abs=1e-12)))
     return found
 
 
@@ -71,6 +72,7 @@ def test_empty_table(spark):
 def test_job_finds_the_neighbours_of_the_sample_embeddings(spark, data_dir):
     stored = pq.read_table(data_dir / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
     expected = brute_force(np.array(stored["embedding"].to_pylist()), range(0, len(stored), 50))
-    found = {(row.query_id, row.vec_id): row.score for row in embedding_neighbours(spark, str(data_dir / "sf0.1")).collect()}
+    rows = embedding_neighbours(spark, str(data_dir / "sf0.1")).collect()
+    found = {(row.query_id, row.vec_id): row.score for row in rows}
     assert len(found) == len(expected)
     assert sum(found.get((query, other)) == score for query, _, other, score in expected) >= 0.9 * len(expected)

@@ -56,7 +56,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert all(row in cut for row in mixed) and words["a"] < words["b"] < words[None]
 
     ids = whole_text_ids("word_bpe_49k.json", [row["text"] for row in mixed])
-    pieces = [np.array([*own, 1][at : at + 4096], "<u4").tobytes() for own in ids for at in range(0, len(own) + 1, 4096)]
+    ended = [np.array([*own, 1], "<u4") for own in ids]
+    pieces = [own[start : start + 4096].tobytes() for own in ended for start in range(0, len(own), 4096)]
     assert Counter(row["token_ids"] for row in packed) == Counter(pieces)
     fills_of(packed, 4096)
     assert sorted(rows_of(corpus_pipeline.run(spark, corpus_dir)), key=str) == sorted(packed, key=str)

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from cliptally.llm.jobs import repeated_passages
 from cliptally.llm.repeats import cut_repeats, without_repeats
-from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, documents, edited, prose, rows_of, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_own_columns_kept,
+    documents,
+    edited,
+    prose,
+    rows_of,
+    with_clashing_columns,
+)
 
 
 def brute_force(texts: list, window: int) -> dict:

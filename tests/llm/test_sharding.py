@@ -24,7 +24,8 @@ def uneven_texts(count: int) -> list:
 
 @pytest.mark.parametrize("max_bytes", [10**9, 2000, 30])
 def test_only_oversized_buckets_split(spark, max_bytes):
-    found = assign_shards(documents(spark, uneven_texts(1500)), max_bytes).withColumn("h", F.xxhash64("doc_id")).collect()
+    sharded = assign_shards(documents(spark, uneven_texts(1500)), max_bytes)
+    found = sharded.withColumn("h", F.xxhash64("doc_id")).collect()
     bits = [f"{row.h % 2**64:064b}" for row in found]
     expected = split_bit_by_bit([(own, len((row.text or "").encode())) for own, row in zip(bits, found)], max_bytes)
     assert len(found) == 1503

@@ -46,7 +46,8 @@ def test_words_stems_phrases_and_exceptions(spark):
 
 
 def test_long_texts_are_read_to_the_end_and_dilute_a_match(spark):
-    assert matched_weights(spark, ["fine " * (n_words - 1) + "trash" for n_words in (25, 100, 250_000)]) == [5, 2.5, 0.05]
+    texts = ["fine " * (n_words - 1) + "trash" for n_words in (25, 100, 250_000)]
+    assert matched_weights(spark, texts) == [5, 2.5, 0.05]
 
 
 def test_odd_rows_and_clashing_columns_pass_the_filter_unchanged(spark):
@@ -82,7 +83,8 @@ def test_empty_table(spark):
 def test_held_out_labels_have_no_influence(spark, data_dir, tmp_path):
     source_dir = str(data_dir / "sf0.01")
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    flipped = read_table(spark, source_dir, "labels").withColumn("toxic", F.col("toxic").bitwiseXOR(is_held_out.cast("int")))
+    labels = read_table(spark, source_dir, "labels")
+    flipped = labels.withColumn("toxic", F.col("toxic").bitwiseXOR(is_held_out.cast("int")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     read_table(spark, source_dir, "documents").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert toxicity_lexicon(spark, str(tmp_path)) == toxicity_lexicon(spark, source_dir)
@@ -90,7 +92,8 @@ def test_held_out_labels_have_no_influence(spark, data_dir, tmp_path):
 
 def test_held_out_accuracy(spark, data_dir):
     source_dir = str(data_dir / "sf0.1")
-    judged = toxicity_scores(spark, source_dir).where("held_out").join(read_table(spark, source_dir, "labels"), "doc_id")
+    labels = read_table(spark, source_dir, "labels")
+    judged = toxicity_scores(spark, source_dir).where("held_out").join(labels, "doc_id")
     counts = {(toxic, predicted): n for toxic, predicted, n in judged.groupBy("toxic", "predicted").count().collect()}
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts.get((1, 0), 0))
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts.get((0, 1), 0))
