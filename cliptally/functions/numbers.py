@@ -40,6 +40,15 @@ def counter_gain(value: ColumnOrName, previous: ColumnOrName) -> Column:
 def json_number(document: ColumnOrName, field: str) -> Column:
     """A top-level JSON field as an exact decimal, if it is a number or a string that holds one.
 
-    It is read through a variant because `get_json_object` and `from_json` pass numbers through doubles.
+    It is read through a variant, because as text `from_json` would pass numbers through doubles. Variants
+    refuse a document with a repeated key anywhere; that one is read again, and its last value counts.
     """
-    return F.try_variant_get(F.try_parse_json(document), f"$.{field}", "string").try_cast("decimal(37,20)")
+    exact, variant = "decimal(37,20)", F.try_parse_json(document)
+
+    def read_as(kind: str) -> Column:
+        return F.from_json(document, f"`{field}` {kind}", {"allowSingleQuotes": "false"})[field]
+
+    from_text = read_as("string").try_cast(exact)
+    is_number = F.json_object_keys(document).isNotNull() & from_text.isNotNull()
+    from_variant = F.try_variant_get(variant, f"$.{field}", "string").try_cast(exact)
+    return F.when(variant.isNotNull(), from_variant).when(is_number, F.coalesce(read_as(exact), from_text))

@@ -89,5 +89,10 @@ def test_json_numbers_are_exact_and_top_level(spark):
         '{"end": true}': None,
         '[{"end": 1}]': None,
         '{"end": 1': None,
+        '{"end": 1, "cue": ': None,
+        "{'end': 1}": None,
+        '{"end": 1, "end": 2}': Decimal(2),
     }
     assert evaluate(spark, json_number("x", "end"), expected) == list(expected.values())
+    with_repeated_key = [document.replace("{", '{"other": {"a": 1, "a": 2}, ', 1) for document in expected]
+    assert evaluate(spark, json_number("x", "end"), with_repeated_key) == list(expected.values())
