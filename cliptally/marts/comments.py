@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cliptally.functions.times import is_blank, parse_wall_time
 from cliptally.marts.videos import video_dimension
 from cliptally.operators.dedupe import greatest_first, latest_per_key
-from cliptally.operators.joins import match_by_priority
+from cliptally.operators.joins import lookup, match_by_priority
 from cliptally.sources.schemas import SCHEMAS
 
 COMMENT_KEY = ("comment_id", "platform")
@@ -34,6 +34,7 @@ _FEED_NAMES = {
     "updated_at": "comment_updated_at",
 }
 _CACHE_COLUMNS = [_FEED_NAMES.get(name, name) for name in SCHEMAS["comment_cache"]]
+_TARGET = ("comment_video_id", "comment_instagram_media_id", "platform")
 _RECENCY = ("comment_updated_at", "comment_published_at")
 
 _THREAD_COLUMNS = ("platform", "comment_id", "parent_id", "thread_id")
@@ -124,5 +125,10 @@ def as_feed(matched: DataFrame) -> DataFrame:
 
 
 def social_comments(cache: DataFrame, videos: DataFrame) -> DataFrame:
-    """The comment feed. It reads the raw records, so a failed dimension does not hold comments back."""
-    return as_feed(match_comments(latest_comments(cache), video_dimension(videos)))
+    """The comment feed. It reads the raw records, so a failed dimension does not hold comments back.
+
+    Clips are found once for each distinct target, so the comment text takes part in a single join.
+    """
+    targets = comment_versions(cache).select(*_TARGET).distinct()
+    clips = match_comments(targets, video_dimension(videos))
+    return as_feed(lookup(latest_comments(cache), clips, _TARGET, match_nulls=True))

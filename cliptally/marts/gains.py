@@ -1,5 +1,7 @@
 """The main mart: what each publication gained on each reporting day, and how far that can be trusted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from cliptally.marts.platforms import TRACKED_PLATFORMS, platform_views
 from cliptally.marts.videos import instagram_permalinks, platform_publications
 from cliptally.operators.calendars import date_spine, fill_calendar
 from cliptally.operators.dedupe import greatest_first, latest_per_key
-from cliptally.operators.joins import all_present, lookup
+from cliptally.operators.joins import all_present, lookup, with_key_in, without_key_in
 from cliptally.operators.skew import LANE, ROWS_PER_LANE, hot_keys, split_hot_keys, spread_for_expansion
 from cliptally.operators.timeseries import one_per_day, previous_observation
+from cliptally.storage import materialize
 
 METRICS = ("views", "likes", "comments")
 LIFETIME = {metric: f"lifetime_{metric}" for metric in METRICS}
@@ -56,8 +59,11 @@ def _with_collection_end(publications: DataFrame, readings: DataFrame) -> DataFr
 
 def pacific_day_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each video's newest reading of each Los Angeles day, whole, even if its counters are null."""
-    newest = latest_per_key(_dated_readings(snapshots), [*_READING_SERIES, "metric_date"], greatest_first(*_RECENCY))
-    return newest.drop("snapshot_date")
+    return _newest_of_each_day(_dated_readings(snapshots)).drop("snapshot_date")
+
+
+def _newest_of_each_day(readings: DataFrame) -> DataFrame:
+    return latest_per_key(readings, [*_READING_SERIES, "metric_date"], greatest_first(*_RECENCY))
 
 
 def collection_horizon(snapshots: DataFrame) -> DataFrame:
@@ -91,29 +97,18 @@ def publication_gains(publications: DataFrame, snapshots: DataFrame) -> DataFram
     """Each publication's calendar with the day's reading, gains, baseline kind and completeness.
 
     The readings are shuffled once, by series. Picking each day's newest, the window, the join and the
-    calendar all run on that partitioning. If copies swell a series, or many clips share its published
-    ID, the readings are instead reduced by day first and the clips are dealt into lanes.
+    calendar all run on that partitioning. Only for an ID that copies swell, or that many clips share, are
+    the readings instead reduced by day first and the clips dealt into lanes.
     """
-    readings = _dated_readings(snapshots)
-    swollen = hot_keys(readings, ["platform_video_id"])
-    widely_shared = hot_keys(publications, ["platform_video_id"], ROWS_PER_LANE)
-    if swollen.union(widely_shared).isEmpty():
-        series, spans = _READING_SERIES, publications
-        newest = one_per_day(readings, series, "metric_date", greatest_first(*_RECENCY))
+    readings, video = _dated_readings(snapshots), ["platform_video_id"]
+    spans = _with_collection_end(publications, readings)
+    hot = hot_keys(readings, video).union(hot_keys(publications, video, ROWS_PER_LANE))
+    if hot.isEmpty():
+        days = _days_by_series(spans, readings)
     else:
-        series = (*_READING_SERIES, LANE)
-        newest = pacific_day_snapshots(snapshots)
-        spans, newest = split_hot_keys(publications, newest, _READING_SERIES, spread_by=["generated_video_id"])
-
-    days = fill_calendar(
-        _with_collection_end(spans, readings),
-        previous_observation(newest, series, "metric_date", list(LIFETIME.values())),
-        series,
-        date="metric_date",
-        start="platform_publish_date",
-        end="collection_end_date",
-        observed="has_snapshot",
-    )
+        hot, spans = materialize(hot), materialize(spans)
+        ordinary = _days_by_series(without_key_in(spans, hot, video), without_key_in(readings, hot, video))
+        days = ordinary.unionByName(_days_in_lanes(with_key_in(spans, hot, video), with_key_in(readings, hot, video)))
     return _forget_readings_before_publication(days).select(
         *publications.columns,
         "metric_date",
@@ -127,6 +122,29 @@ def publication_gains(publications: DataFrame, snapshots: DataFrame) -> DataFram
     )
 
 
+def _days_by_series(spans: DataFrame, readings: DataFrame) -> DataFrame:
+    newest = one_per_day(readings, _READING_SERIES, "metric_date", greatest_first(*_RECENCY))
+    return _calendar_days(spans, newest, _READING_SERIES)
+
+
+def _days_in_lanes(spans: DataFrame, readings: DataFrame) -> DataFrame:
+    in_lanes = split_hot_keys(spans, _newest_of_each_day(readings), _READING_SERIES, spread_by=["generated_video_id"])
+    return _calendar_days(*in_lanes, (*_READING_SERIES, LANE)).drop(LANE)
+
+
+def _calendar_days(spans: DataFrame, newest: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Every day of each span with its reading, if any, and the readings before it."""
+    return fill_calendar(
+        spans,
+        previous_observation(newest, series, "metric_date", list(LIFETIME.values())),
+        series,
+        date="metric_date",
+        start="platform_publish_date",
+        end="collection_end_date",
+        observed="has_snapshot",
+    )
+
+
 def _forget_readings_before_publication(days: DataFrame) -> DataFrame:
     """A counter starts from 0 at publication, whatever was read under its ID before."""
     kept = {}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.marts.platforms import platform_views
@@ -16,13 +16,20 @@ DELTA_SERIES = ("video_id", "channel_type", "brand_id")
 DELTA_COUNTERS = ("views", "likes", "comments", "shares", "reach", "saved")
 
 
+def engagement_count() -> Column:
+    return F.col("likes") + F.col("comments") + F.col("shares") + F.col("saved")
+
+
+def engagement_rate() -> Column:
+    return F.try_divide(engagement_count(), platform_views())
+
+
 def daily_metrics(snapshots: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every reading with its exposure and engagement, followed by the `carry` columns.
 
     Engagement is null unless all four of its terms were observed.
     """
     views = platform_views()
-    engagement = F.col("likes") + F.col("comments") + F.col("shares") + F.col("saved")
     return snapshots.select(
         "snapshot_date",
         "brand_id",
@@ -37,8 +44,8 @@ def daily_metrics(snapshots: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "saved",
         "stats_source",
         views.alias("primary_exposure"),
-        engagement.alias("engagement_count"),
-        F.try_divide(engagement, views).alias("engagement_rate"),
+        engagement_count().alias("engagement_count"),
+        engagement_rate().alias("engagement_rate"),
         *carry,
     )
 
@@ -66,8 +73,9 @@ def youtube_plans(videos: DataFrame) -> DataFrame:
 def views_by_age(deltas: DataFrame, plans: DataFrame, in_lanes: bool = False) -> DataFrame:
     """Pair each YouTube reading with every plan of its video that is not later, keeping the plan's columns.
 
-    Equal plans are joined as one row with a count and only repeated at the end. The calendar bounds a
-    video's distinct dates; if other columns give it very many distinct plans, join them `in_lanes`.
+    Equal plans are joined as one row with a count, and repeated only once the pairs are spread over all
+    tasks. The calendar bounds a video's distinct dates; if other columns give it very many distinct plans,
+    join them `in_lanes`.
     """
     carried = plans.drop("video_id", "publish_date").columns
     counted, readings, keys = count_copies(plans), deltas.where(F.col("channel_type") == "youtube"), ["video_id"]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliptally.operators.joins import lookup
+
 COPIES = "copies"
 IS_FIRST_COPY = "is_first_copy"
 LANE = "lane"
@@ -13,12 +15,6 @@ LANE = "lane"
 HOT_KEY_ROWS = 50_000
 _SAMPLE_HITS = 50
 
-# The list of hot keys is broadcast, so its length is fixed. Keys beyond it are joined unsplit.
-MAX_HOT_KEYS = 10_000
-
-# A task repeats a row up to this many times itself; further copies are shared out.
-COPIES_IN_PLACE = 100
-
 # How many rows of one key a task pairs with a whole daily series.
 ROWS_PER_LANE = 1_000
 
@@ -47,29 +43,20 @@ def count_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
 def restore_copies(df: DataFrame) -> DataFrame:
     """Repeat each row `copies` times, marking one of them with `is_first_copy`.
 
-    The copies of a very frequent row are cut into about √copies slices that are made in parallel.
+    A row's copies are cut into about √copies slices, which are dealt out to all tasks and made there.
     """
-    copies, one = F.col(COPIES), F.lit(1)
-    in_place = df.withColumn("_nth", F.explode(F.sequence(one, F.least(copies, F.lit(COPIES_IN_PLACE)))))
-
+    copies, made = F.col(COPIES), F.col("_made")
     slice_size = F.ceil(F.sqrt(copies))
-    slices = df.where(copies > COPIES_IN_PLACE).withColumn(
-        "_made", F.explode(F.sequence(F.lit(COPIES_IN_PLACE), copies - 1, slice_size))
-    )
-    shared_out = (
-        spread_for_expansion(slices, "_made", COPIES)
-        .withColumn("_nth", F.explode(F.sequence(one, F.least(copies - F.col("_made"), slice_size))))
-        .drop("_made")
-    )
+    slices = spread_for_expansion(df.withColumn("_made", F.explode(F.sequence(F.lit(0), copies - 1, slice_size))))
     return (
-        in_place.withColumn(IS_FIRST_COPY, F.col("_nth") == 1)
-        .unionByName(shared_out.withColumn(IS_FIRST_COPY, F.lit(False)))
-        .drop("_nth", COPIES)
+        slices.withColumn("_nth", F.explode(F.sequence(made + 1, F.least(copies, made + slice_size))))
+        .withColumn(IS_FIRST_COPY, F.col("_nth") == 1)
+        .drop("_made", "_nth", COPIES)
     )
 
 
 def spread_for_expansion(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are about to multiply over all shuffle partitions.
+    """Spread rows that are about to multiply over all shuffle partitions, by `keys` or else in turn.
 
     Adaptive execution sizes partitions by their input and would merge these few rows into one task;
     a stated partition count keeps it from doing so.
@@ -90,17 +77,11 @@ def split_hot_keys(
     `crowded` are dealt into lanes by `spread_by`, and its rows in `partner` are repeated in each lane.
     All other keys have a single lane, so nothing else is repeated.
     """
-    hottest = (
-        crowded.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_lane).cast("int").alias("_lanes"))
-        .where(F.col("_lanes") > 1)
-        .orderBy(F.desc("_lanes"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    lane_counts = crowded.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_lane).cast("int").alias("_lanes"))
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(df: DataFrame, lane: Column) -> DataFrame:
-        return df.join(F.broadcast(hottest), list(keys), "left").withColumn(LANE, lane).drop("_lanes")
+        return lookup(df, lane_counts.where(F.col("_lanes") > 1), keys).withColumn(LANE, lane).drop("_lanes")
 
     return (
         with_lane(crowded, F.pmod(F.xxhash64(*spread_by), lanes).cast("int")),
