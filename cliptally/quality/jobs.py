@@ -30,7 +30,7 @@ def column_test_report(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 
 def column_test_failures(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """List the values that fail the column tests of the built marts."""
+    """List the values that fail the column tests, and the marts that are not there to be tested."""
     return suite.column_test_failures(_built(spark, source_dir, warehouse_dir, suite.COLUMN_TESTS))
 
 

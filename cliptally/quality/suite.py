@@ -12,6 +12,7 @@ from cliptally.marts.channels import CONTENT_BUCKETS
 from cliptally.marts.gains import COMPLETENESS, GAIN
 from cliptally.marts.platforms import TRACKED_PLATFORMS
 from cliptally.operators.reshape import union_all
+from cliptally.plans.run_report import run_report
 from cliptally.quality import mart_audits as audits
 from cliptally.quality.checks import ColumnTests, check_grain, check_non_negative
 from cliptally.sources.warehouse import MissingTableError
@@ -113,14 +114,18 @@ def _verdicts(catalog: Catalog, model: str, count_failures: Callable[[DataFrame]
 
 
 def column_test_failures(catalog: Catalog) -> DataFrame:
-    """The values that fail the column tests of the built marts, with the number of rows that hold each."""
-    built = [model for model in COLUMN_TESTS if mart_table(catalog.warehouse, model).exists()]
-    if not built:
-        raise MissingTableError(f"No marts in {catalog.warehouse.location.uri}")
-    return union_all(
-        COLUMN_TESTS[model].offending_values(catalog[model]).select(F.lit(model).alias("model_name"), "*")
-        for model in built
-    )
+    """The values that fail the column tests, with the number of rows that hold each.
+
+    A mart that was never built cannot be tested, and is listed with the kind 'not_built'.
+    """
+
+    def failures(model: str) -> DataFrame:
+        if mart_table(catalog.warehouse, model).exists():
+            return COLUMN_TESTS[model].offending_values(catalog[model])
+        layout = {"column_name": "string", "kind": "string", "value": "string", "row_count": "bigint"}
+        return run_report(catalog.spark, [(None, "not_built", None, None)], **layout)
+
+    return union_all(failures(model).select(F.lit(model).alias("model_name"), "*") for model in COLUMN_TESTS)
 
 
 def failed_checks(catalog: Catalog, model: str) -> dict[str, int]:

@@ -6,7 +6,7 @@ import pytest
 
 from cliptally.marts.catalog import MARTS, MODELS, Catalog, mart_table
 from cliptally.plans.build import hourly_build, marts_full_refresh, sql
-from cliptally.quality.jobs import assertion_report
+from cliptally.quality.jobs import assertion_report, column_test_failures
 from cliptally.sources.warehouse import Warehouse
 from tests.builders import at, bag, day, land_file, values, write_sources
 
@@ -67,6 +67,8 @@ def test_a_failed_mart_is_kept_and_its_dependants_are_not_written(spark, tmp_pat
     assert set(MARTS) - stored_marts(spark, warehouse) == {"daily_deltas", "performance_summary", "video_lifecycle"}
     unanswered = values(assertion_report(spark, sources, warehouse).where("not passed"), "assertion_name", "failures")
     assert unanswered == [("deltas_unique", None), ("traffic_mix", None), ("weighted_retention", None)]
+    untested = values(column_test_failures(spark, sources, warehouse).where("kind = 'not_built'"), "model_name")
+    assert untested == ["daily_deltas", "performance_summary", "video_lifecycle"]
 
 
 def test_an_error_is_raised_after_the_independent_marts_are_built(spark, messy_dir, tmp_path, monkeypatch):
