@@ -11,6 +11,7 @@ from pathlib import Path
 
 from cliptally.functions.times import utc_now
 from cliptally.marts.catalog import MARTS
+from cliptally.plans.named_tables import SchemaNames
 from cliptally.registry import JOBS, parameters
 from cliptally.session import start_session
 from cliptally.sources.database import Database
@@ -33,6 +34,10 @@ _DATE = {"type": datetime.date.fromisoformat, "metavar": "DATE", "required": Tru
 _OPTIONS = {
     "source_dir": {"--sources": {"dest": "source_dir", "required": True, "help": "folder of the raw tables"}},
     "warehouse_dir": {"--warehouse": {"dest": "warehouse_dir", "help": "folder of the stored tables, if kept"}},
+    "accepted_dir": {"--accepted": {"dest": "accepted_dir", "help": "folder for the rows that pass, if kept"}},
+    "quarantine_dir": {"--quarantine": {"dest": "quarantine_dir", "help": "folder for the other rows, if kept"}},
+    "schemas": {"--schemas": {"nargs": 3, "default": [], "metavar": ("SOURCES", "STAGING", "MARTS")}},
+    "keep": {"--keep": {"type": int, "default": 2, "metavar": "COPIES", "help": "of each table; default: 2"}},
     "marts": {"--marts": {"nargs": "+", "choices": list(MARTS), "default": list(MARTS), "metavar": "MART"}},
     "statement": {"statement": {"help": "the Spark SQL to run"}},
     "strict": {"--strict": {"action": "store_true", "help": "fail on invalid time text"}},
@@ -98,6 +103,8 @@ def _job_arguments(options: argparse.Namespace) -> dict:
         values["as_of"] = options.as_of or utc_now()
     if "pace" in wanted:
         values["pace"] = Pace(options.files_per_batch, options.every)
+    if "schemas" in wanted:
+        values["schemas"] = SchemaNames(*options.schemas)
     if "database" in wanted:
         values["database"] = Database(**json.loads(options.database.read_text(encoding="utf-8")))
     return {name: values[name] for name in wanted}

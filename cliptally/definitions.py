@@ -2,9 +2,11 @@
 
 Each package keeps the statements for its jobs in `sql/`. They favour being obviously right over being
 fast, and the tests hold the Spark jobs to them. Opening lines such as `-- uses: daily_metrics` name the
-other statements that one selects from.
+other statements that one selects from. `{{daily_metrics}}` stands for that whole definition, worked out from
+whatever the raw tables' names mean at that place.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -22,7 +24,8 @@ def defined_names() -> list[str]:
 
 def definition(name: str) -> str:
     """The statement for a job, complete with those it uses."""
-    return with_used_statements(_statements()[name])
+    statement = with_used_statements(_statements()[name])
+    return re.sub(r"\{\{(\w+)\}\}", lambda nested: f"(\n{definition(nested[1])})", statement)
 
 
 def with_used_statements(statement: str) -> str:

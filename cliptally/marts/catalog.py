@@ -16,15 +16,14 @@ from cliptally.sources.warehouse import Table, Warehouse
 
 @dataclass(frozen=True)
 class Incremental:
-    """A table partitioned by `date` whose recent rows are recomputed and upserted by `keys`."""
+    """How a table is kept whose recent dates are recomputed and upserted by `keys`."""
 
-    date: str
     keys: tuple[str, ...]
     lookback_days: int = 0
 
     def reprocess_from(self, table: Table) -> datetime.date | None:
         """The first date that the next run recomputes; none if it has to compute everything."""
-        newest = table.recover().newest_date()
+        newest = table.newest_date()
         return newest and newest - datetime.timedelta(days=self.lookback_days)
 
 
@@ -32,11 +31,13 @@ class Incremental:
 class Model:
     """A function and the raw tables or models that are its arguments.
 
-    `part_of` names a wider mart with the same rows, which is read in this model's place once it is stored.
+    A mart with a `date` is stored in partitions of that column. `part_of` names a wider mart with the same
+    rows, which is read in this model's place once it is stored.
     """
 
     build: Callable[..., DataFrame]
     inputs: list[str]
+    date: str | None = None
     incremental: Incremental | None = None
     part_of: str | None = None
 
@@ -53,17 +54,21 @@ MARTS = {
     "daily_metrics": Model(
         metrics.daily_metrics,
         ["video_snapshots"],
-        Incremental("snapshot_date", keys=(*metrics.READING_KEY, "brand_id")),
+        "snapshot_date",
+        Incremental(keys=(*metrics.READING_KEY, "brand_id")),
     ),
-    "daily_deltas": Model(metrics.daily_deltas, ["daily_metrics"]),
+    "daily_deltas": Model(metrics.daily_deltas, ["daily_metrics"], "snapshot_date"),
     "video_lifecycle": Model(
         metrics.video_lifecycle,
         ["daily_deltas", "generated_videos"],
-        Incremental("snapshot_date", keys=("video_id", "snapshot_date"), lookback_days=3),
+        "snapshot_date",
+        Incremental(keys=("video_id", "snapshot_date"), lookback_days=3),
     ),
     "channel_growth": Model(channels.channel_growth, ["channel_subscribers"]),
-    "daily_gains": Model(gains.daily_gains, ["video_dimension", "video_snapshots", "instagram_queue"]),
-    "daily_insights": Model(insights.daily_insights, ["stage_retention", "stage_traffic", "video_dimension"]),
+    "daily_gains": Model(gains.daily_gains, ["video_dimension", "video_snapshots", "instagram_queue"], "metric_date"),
+    "daily_insights": Model(
+        insights.daily_insights, ["stage_retention", "stage_traffic", "video_dimension"], "metric_date"
+    ),
     "performance_summary": Model(
         scorecard.performance_summary, ["generated_videos", "daily_metrics", "stage_traffic", "stage_retention"]
     ),
@@ -91,8 +96,7 @@ MODELS = {**VIEWS, **MARTS, **STEPS, HISTORY: Model(video_history, ["video_captu
 
 
 def mart_table(warehouse: Warehouse, name: str) -> Table:
-    incremental = MARTS[name].incremental
-    return warehouse.table(name, partition_by=incremental and incremental.date)
+    return warehouse.table(name, partition_by=MARTS[name].date)
 
 
 class Catalog:
@@ -102,17 +106,23 @@ class Catalog:
     derived from the raw tables, as part of the plan of whatever reads them.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str | None, warehouse_dir: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def stored(cls, spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> "Catalog":
+    def stored(cls, spark: SparkSession, source_dir: str | None, warehouse_dir: str | None) -> "Catalog":
         """A catalog that always has a warehouse: the given one, else a fresh one in working storage."""
         return cls(spark, source_dir, Warehouse(spark, warehouse_dir).location.uri)
 
+    def using(self, **frames: DataFrame) -> "Catalog":
+        """A catalog on the same folders in which the given rows stand in for some raw tables or models."""
+        catalog = Catalog(self.spark, self.source_dir, self.warehouse and self.warehouse.location.uri)
+        catalog._frames = frames
+        return catalog
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._resolve(name)

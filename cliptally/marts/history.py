@@ -41,9 +41,10 @@ class StoredHistory:
 
     def advance(self, captures: DataFrame, progress: Progress = None) -> None:
         """Merge captures into the history, creating it if need be. Doing so twice changes nothing."""
-        if not self.table.recover().exists():
+        if not self.table.exists():
             self.table.replace(_advance(None, captures), progress)
             return
         advanced = _advance(self.table.read([_STILL_OPEN]), captures)
         closed_earlier_on_those_days = self.table.read(distinct_dates(captures, F.col("captured_at").cast("date")))
-        self.table.replace_partitions(advanced.unionByName(closed_earlier_on_those_days), progress)
+        versions = advanced.unionByName(closed_earlier_on_those_days)
+        self.table.replace_partitions(versions, progress or self.table.progress())

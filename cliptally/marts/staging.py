@@ -16,28 +16,32 @@ SOURCE_CATEGORIES = {
     "subscriber": ("SUBSCRIBER",),
 }
 
-_FEED_IDS = ("snapshot_date", "video_id", "generated_video_id", "owner_user_id", "brand_id")
+_FEED_IDS = "snapshot_date, video_id, generated_video_id, owner_user_id, brand_id"
+_CATEGORY_CASES = " ".join(
+    f"when '{kind}' then '{category}'" for category, kinds in SOURCE_CATEGORIES.items() for kind in kinds
+)
+
+# Views are stated in Spark SQL over a `{source}`, because that is the form in which a catalog keeps them.
+TRAFFIC_VIEW = f"""
+    select {_FEED_IDS}, traffic_source_type, views, fetched_at,
+        case traffic_source_type {_CATEGORY_CASES} else 'other' end as source_category
+    from {{source}}
+"""
+RETENTION_VIEW = f"""
+    select {_FEED_IDS}, views, average_view_duration_seconds, average_view_percentage, subscribers_gained, fetched_at,
+        average_view_percentage > 100 as is_loop_video
+    from {{source}}
+"""
 
 
 def stage_traffic(traffic: DataFrame) -> DataFrame:
     """Traffic rows with the category of their source type."""
-    source_type = F.col("traffic_source_type")
-    listed = [F.when(source_type.isin(*types), category) for category, types in SOURCE_CATEGORIES.items()]
-    category = F.coalesce(*listed, F.lit("other"))
-    return traffic.select(*_FEED_IDS, source_type, "views", "fetched_at", category.alias("source_category"))
+    return traffic.sparkSession.sql(TRAFFIC_VIEW, source=traffic)
 
 
 def stage_retention(retention: DataFrame) -> DataFrame:
     """Retention rows, flagged where the average viewer watched more than the whole video."""
-    return retention.select(
-        *_FEED_IDS,
-        "views",
-        "average_view_duration_seconds",
-        "average_view_percentage",
-        "subscribers_gained",
-        "fetched_at",
-        (F.col("average_view_percentage") > 100).alias("is_loop_video"),
-    )
+    return retention.sparkSession.sql(RETENTION_VIEW, source=retention)
 
 
 def load_report(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,19 @@ from cliptally.operators.dedupe import greatest_first, latest_per_key
 from cliptally.operators.joins import all_present
 from cliptally.operators.reshape import stack_columns
 
+# Stated in Spark SQL over a `{source}`, because that is the form in which a catalog keeps a view.
+CONTENT_VIEW = """
+    select id as generated_video_id, generated_title, generated_description, generated_excerpt,
+        generated_transcript_full, created_at, updated_at
+    from (
+        select *, row_number() over (
+            partition by id order by updated_at desc nulls last, created_at desc nulls last
+        ) as _place
+        from {source}
+    )
+    where _place = 1
+"""
+
 
 def is_published() -> Column:
     return F.col("publish_status") == "published"
@@ -39,15 +52,7 @@ def video_dimension(videos: DataFrame) -> DataFrame:
 
 def video_content(videos: DataFrame) -> DataFrame:
     """One row per clip with its long texts, which are kept out of the dimension."""
-    return newest_records(videos).select(
-        F.col("id").alias("generated_video_id"),
-        "generated_title",
-        "generated_description",
-        "generated_excerpt",
-        "generated_transcript_full",
-        "created_at",
-        "updated_at",
-    )
+    return videos.sparkSession.sql(CONTENT_VIEW, source=videos)
 
 
 def platform_publications(dimension: DataFrame) -> DataFrame:

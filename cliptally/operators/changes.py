@@ -44,6 +44,8 @@ class ColumnChanges:
 
 def sync_columns(existing: DataFrame, wanted: StructType) -> DataFrame:
     """Give rows the wanted columns and types. New columns are null, and those not wanted go."""
+    if existing.schema.simpleString() == wanted.simpleString():
+        return existing
     present = set(existing.columns)
     return existing.select(
         *((F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in wanted)

@@ -5,14 +5,12 @@ bounds a window's size however large the table grows. `counter_deltas` and `prev
 exact copies in any number.
 """
 
-import datetime
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cliptally.functions.numbers import counter_gain
-from cliptally.operators.dedupe import greatest_first, latest_per_key
 from cliptally.operators.skew import IS_FIRST_COPY, count_copies, hot_keys, restore_copies
 
 
@@ -134,13 +132,3 @@ def running_corrections(df: DataFrame, keys: Sequence[str], date: str, metrics:
         for metric in metrics
     ]
     return previous_observation(df, keys, date, metrics).select(*df.columns, *falls)
-
-
-def tail_with_baselines(df: DataFrame, keys: Sequence[str], date: str, since: datetime.date | None) -> DataFrame:
-    """The rows dated `since` or later, or all without `since`, plus each series' last earlier row.
-
-    Changes computed on this are right from `since` on. All earlier days count as one, so the old history
-    is reduced before the shuffle, and exact copies go in the same step.
-    """
-    day = F.col(date) if since is None else F.greatest(date, F.lit(since - datetime.timedelta(days=1)))
-    return latest_per_key(df.withColumn("_day", day), [*keys, "_day"], greatest_first(date)).drop("_day")

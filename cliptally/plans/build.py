@@ -15,7 +15,7 @@ from cliptally.marts.refresh import advance_history, for_each_mart, replace_mart
 from cliptally.plans.run_report import run_report
 from cliptally.quality.suite import failed_checks
 from cliptally.sources.schemas import MART_SOURCES
-from cliptally.sources.warehouse import MissingTableError, publish_view
+from cliptally.sources.warehouse import MissingTableError, Warehouse, publish_view
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +82,21 @@ def hourly_build(
     return run_report(spark, rows, model_name="string", status="string", row_count="bigint", failed_checks="bigint")
 
 
+def superseded_files(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, keep: int = 2
+) -> DataFrame:
+    """List the paths that the last `keep` copies of the stored tables in both folders no longer need.
+
+    Nothing is removed here, because only the caller knows when the readers of older copies have finished.
+    """
+    if keep < 1:
+        raise ValueError("At least the current copy must be kept.")
+    folders = [Warehouse(spark, folder) for folder in (source_dir, warehouse_dir) if folder]
+    tables = [table for folder in folders for table in folder.tables()]
+    paths = [(table.location.name, unused.uri) for table in tables for unused in table.superseded(keep)]
+    return spark.createDataFrame(paths, "table_name string, path string")
+
+
 def sql(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, statement: str) -> DataFrame:
     """Run a Spark SQL statement over the raw tables, the views and whichever marts are built."""
     catalog = Catalog(spark, source_dir, warehouse_dir)

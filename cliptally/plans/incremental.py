@@ -4,52 +4,26 @@ Each table remembers the last load it took in, together with that load's rows. C
 after a stop or when more loads have arrived, carries on from there.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cliptally.functions.times import wall_time
 from cliptally.marts.catalog import HISTORY, MARTS, Catalog, mart_table
 from cliptally.marts.history import StoredHistory
-from cliptally.marts.metrics import DELTA_SERIES, READING_KEY, daily_deltas, daily_metrics, video_lifecycle
-from cliptally.operators.changes import dated_since, upsert
-from cliptally.operators.dedupe import greatest_first, latest_per_key
-from cliptally.operators.timeseries import tail_with_baselines
-from cliptally.sources.schemas import SCHEMAS
-from cliptally.sources.warehouse import Progress, Table, Warehouse
-
-# Where merging several loads at once gives the same table, a backlog is cleared in at most this many merges.
-MAX_MERGES = 8
-
-_SNAPSHOT_COLUMNS = list(SCHEMAS["video_snapshots"])
-
-
-def _pending_loads(table: Table, feed: DataFrame, load_time: str) -> list[str]:
-    """The feed's load times that the table has not reached, as sortable text. There is one per scheduled run."""
-    reached = table.recover().progress()
-    pending = feed if reached is None else feed.where(F.col(load_time) > wall_time(reached))
-    load_times = pending.select(load_time).distinct().select(F.col(load_time).cast("string"))
-    return sorted(row[0] for row in load_times.collect())
-
-
-def _pending_batches(table: Table, feed: DataFrame, load_time: str) -> Iterator[tuple[DataFrame, str]]:
-    """The rows of each pending load in turn, with its time. In a long backlog, neighbouring loads go together."""
-    loads = _pending_loads(table, feed, load_time)
-    size = math.ceil(len(loads) / MAX_MERGES) or 1
-    for start in range(0, len(loads), size):
-        together = loads[start : start + size]
-        yield feed.where(F.col(load_time).between(wall_time(together[0]), wall_time(together[-1]))), together[-1]
+from cliptally.marts.metrics import READING_KEY, daily_deltas, daily_metrics, video_lifecycle
+from cliptally.operators.changes import dated_since
+from cliptally.plans.baselines import Baselines
+from cliptally.plans.loads import BEFORE_LOADS, Readings, loads_after, rows_of_load
+from cliptally.sources.warehouse import Table, Warehouse
 
 
 def video_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge captures of the publishing records into the type-2 history, run by run."""
     captures = Catalog(spark, source_dir)["video_captures"]
     history = StoredHistory(Warehouse(spark, warehouse_dir), HISTORY)
-    for captured, run in _pending_batches(history.table, captures, "captured_at"):
-        history.advance(captured, progress=run)
+    for run in loads_after(captures, "captured_at", history.table.progress() or BEFORE_LOADS):
+        history.advance(rows_of_load(captures, "captured_at", run), progress=run)
     if not history.table.exists():
         history.advance(captures.limit(0))
     return history.read()
@@ -57,57 +31,68 @@ def video_history(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 
 def snapshot_source_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert each load of new, late and revised counter readings into a stored table of all readings."""
-    catalog = Catalog(spark, source_dir)
-    table = Warehouse(spark, warehouse_dir).table("merged_snapshots", partition_by="snapshot_date")
-    if not table.recover().exists():
-        table.replace(catalog["video_snapshots"].select(*_SNAPSHOT_COLUMNS).distinct())
-    for updates, load in _pending_batches(table, catalog["snapshot_updates"], "loaded_at"):
-        table.upsert(_last_loaded(updates), READING_KEY, progress=load)
-    return table.read()
+    return merge_loads(Warehouse(spark, warehouse_dir), Readings.of(Catalog(spark, source_dir))).read()
 
 
-def _last_loaded(updates: DataFrame) -> DataFrame:
-    return latest_per_key(updates, READING_KEY, greatest_first("loaded_at")).select(*_SNAPSHOT_COLUMNS)
+def merge_loads(warehouse: Warehouse, readings: Readings) -> Table:
+    """Bring the stored table of all readings up to date with every load."""
+    table = warehouse.table("merged_snapshots", partition_by="snapshot_date")
+    if table.progress() is None:
+        table.replace(readings.after(BEFORE_LOADS), BEFORE_LOADS)
+    for load in readings.loads_after(table.progress()):
+        table.upsert(readings.brought_by(load), READING_KEY, load)
+    return table
 
 
-def revised_snapshots(snapshots: DataFrame, updates: DataFrame) -> DataFrame:
-    """The readings once all `updates` are applied. Copies among the unrevised ones remain."""
-    return upsert(snapshots.select(*_SNAPSHOT_COLUMNS), _last_loaded(updates), READING_KEY)
+def daily_metrics_incremental(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Maintain the daily metrics mart load by load, recomputing only from its newest stored date."""
+    table = mart_table(Warehouse(spark, warehouse_dir), "daily_metrics")
+    readings = Readings.of(Catalog(spark, source_dir))
 
+    def start() -> None:
+        table.replace(daily_metrics(readings.after(BEFORE_LOADS)), BEFORE_LOADS)
 
-def update_daily_metrics(table: Table, readings: DataFrame, progress: Progress = None) -> None:
-    """Recompute the stored metrics from their newest date on. Older revisions wait for a full refresh."""
-    incremental = MARTS["daily_metrics"].incremental
-    recent = dated_since(readings, "snapshot_date", incremental.reprocess_from(table))
-    table.upsert(daily_metrics(recent).distinct(), incremental.keys, progress)
-
-
-def update_video_lifecycle(table: Table, readings: DataFrame, progress: Progress = None, *, videos: DataFrame) -> None:
-    """Recompute the stored lifecycle from three days before its newest date, absorbing recent revisions."""
-    incremental = MARTS["video_lifecycle"].incremental
-    since = incremental.reprocess_from(table)
-    recent = tail_with_baselines(daily_metrics(readings), DELTA_SERIES, "snapshot_date", since)
-    deltas = daily_deltas(recent, has_copies=False)
-    table.upsert(video_lifecycle(dated_since(deltas, "snapshot_date", since), videos), incremental.keys, progress)
-
-
-def _follow_loads(table: Table, catalog: Catalog, update: Callable[[Table, DataFrame, Progress], None]) -> DataFrame:
-    """Update a table from the first readings, and again from the readings as they stand after each load."""
-    snapshots, updates = catalog["video_snapshots"], catalog["snapshot_updates"]
-    if not table.recover().exists():
-        update(table, snapshots, None)
-    for load in _pending_loads(table, updates, "loaded_at"):
-        update(table, revised_snapshots(snapshots, updates.where(F.col("loaded_at") <= wall_time(load))), load)
-    return table.read()
+    return _follow_loads(table, readings, start, partial(update_daily_metrics, table, readings))
 
 
-def daily_metrics_incremental(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Maintain the daily metrics mart load by load, recomputing only from its newest stored date."""
-    table = mart_table(Warehouse(spark, warehouse_dir), "daily_metrics")
-    return _follow_loads(table, Catalog(spark, source_dir), update_daily_metrics)
+def update_daily_metrics(table: Table, readings: Readings, load: str | None = None) -> None:
+    """Recompute the stored metrics from their newest date on. Older revisions wait for a drift repair."""
+    incremental = MARTS["daily_metrics"].incremental
+    table.upsert(daily_metrics(readings.after(load, incremental.reprocess_from(table))), incremental.keys, load)
 
 
 def video_lifecycle_incremental(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Maintain the lifecycle mart load by load, with a look-back of three days."""
-    table, catalog = mart_table(Warehouse(spark, warehouse_dir), "video_lifecycle"), Catalog(spark, source_dir)
-    return _follow_loads(table, catalog, partial(update_video_lifecycle, videos=catalog["generated_videos"]))
+    """Maintain the lifecycle mart load by load, with a look-back of three days that absorbs recent revisions."""
+    warehouse, catalog = Warehouse(spark, warehouse_dir), Catalog(spark, source_dir)
+    table, incremental = mart_table(warehouse, "video_lifecycle"), MARTS["video_lifecycle"].incremental
+    readings = Readings.of(catalog)
+    baselines = Baselines(warehouse, readings)
+
+    def lifecycle(of_readings: DataFrame) -> DataFrame:
+        return video_lifecycle(daily_deltas(daily_metrics(of_readings), has_copies=False), catalog["generated_videos"])
+
+    def start() -> None:
+        table.replace(lifecycle(readings.after(BEFORE_LOADS)), BEFORE_LOADS)
+
+    def update(load: str) -> None:
+        since = incremental.reprocess_from(table)
+        recent = readings.after(load, since)
+        if since:
+            recent = recent.unionByName(baselines.before(since, load, table.progress()), allowMissingColumns=True)
+        table.upsert(dated_since(lifecycle(recent), "snapshot_date", since), incremental.keys, load)
+
+    return _follow_loads(table, readings, start, update)
+
+
+def _follow_loads(
+    table: Table, readings: Readings, start: Callable[[], None], update: Callable[[str], None]
+) -> DataFrame:
+    """Update a table for each load that it has not seen.
+
+    A table that was last written without regard to loads may hold copies and lack revisions, so it starts anew.
+    """
+    if table.progress() is None:
+        start()
+    for load in readings.loads_after(table.progress()):
+        update(load)
+    return table.read()

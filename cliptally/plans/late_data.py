@@ -1,25 +1,37 @@
-"""What late readings cost the incremental marts: how far to look back, and when to refresh in full."""
+"""Late readings: how far to look back for them, what the incremental marts have missed, and putting that right."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cliptally.marts.catalog import MARTS, Catalog
+from cliptally.marts.catalog import MARTS, Catalog, mart_table
+from cliptally.marts.gains import PUBLICATION
 from cliptally.marts.metrics import READING_KEY, daily_metrics
-from cliptally.operators.joins import with_key_in
+from cliptally.marts.refresh import for_each_mart, replace_mart
+from cliptally.operators.joins import lookup
 from cliptally.operators.reshape import union_all
-from cliptally.operators.timeseries import series, series_so_far
-from cliptally.plans.incremental import daily_metrics_incremental, revised_snapshots
+from cliptally.operators.timeseries import series, series_before, series_so_far
+from cliptally.plans.incremental import daily_metrics_incremental, merge_loads
+from cliptally.plans.loads import Readings
+from cliptally.sources.warehouse import Warehouse
+
+# The marts that are made from counter readings, each with its column of views.
+_READING_MARTS = {
+    "daily_metrics": "views",
+    "daily_deltas": "views",
+    "video_lifecycle": "daily_views",
+    "daily_gains": "views_gain",
+    "performance_summary": "total_views",
+}
 
 
 def incremental_drift(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """List the dates on which the incrementally kept daily metrics differ from a full rebuild.
+    """List the dates on which the incrementally kept daily metrics differ from a rebuild from all loads.
 
     Without a warehouse, the mart is first maintained load by load in a trial one.
     """
     catalog = Catalog(spark, source_dir, warehouse_dir)
     stored = catalog["daily_metrics"] if warehouse_dir else daily_metrics_incremental(spark, source_dir)
-    rebuilt = daily_metrics(revised_snapshots(catalog["video_snapshots"], catalog["snapshot_updates"]))
-    return drift_by_date(stored, rebuilt)
+    return drift_by_date(stored, daily_metrics(Readings.of(catalog).after()))
 
 
 def drift_by_date(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -43,6 +55,52 @@ def drift_by_date(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def marts_drift_repair(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Clear drift by rebuilding the five marts of counter readings from the readings of all loads.
+
+    Each mart records the last load, so the incremental jobs go on from it. Other marts are neither read nor
+    written. The result has the rows and views that each mart now holds per date.
+    """
+    catalog = Catalog.stored(spark, source_dir, warehouse_dir)
+    merged = merge_loads(catalog.warehouse, Readings.of(catalog))
+    catalog = catalog.using(video_snapshots=merged.read(), video_dimension=catalog.derive("video_dimension"))
+    for_each_mart(catalog, lambda name, _: replace_mart(catalog, name, merged.progress()), _READING_MARTS)
+
+    def contents(name: str, views: str) -> DataFrame:
+        date = F.col(MARTS[name].date) if MARTS[name].date else F.lit(None).cast("date")
+        days = catalog[name].groupBy(F.lit(name).alias("model_name"), date.alias("mart_date"))
+        return days.agg(F.count("*").alias("row_count"), F.sum(views).alias("views_total"))
+
+    return union_all(contents(name, views) for name, views in _READING_MARTS.items())
+
+
+def live_mart_rebuild(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the gains mart, rebuild it from all loads while it stays readable, and list the rows that changed."""
+    warehouse, catalog = Warehouse(spark, warehouse_dir), Catalog(spark, source_dir)
+    table = mart_table(warehouse, "daily_gains")
+    table.replace(catalog["daily_gains"])
+    old = table.read()
+    merged = merge_loads(warehouse, Readings.of(catalog))
+    table.replace(catalog.using(video_snapshots=merged.read())["daily_gains"], merged.progress())
+    return changed_gains(old, table.read())
+
+
+def changed_gains(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The days of each publication that two copies of the gains mart do not hold alike."""
+    key = [*PUBLICATION, "metric_date"]
+    contents = F.struct(*old.drop(*key).columns)
+    pairs = old.select(*key, contents.alias("old")).join(new.select(*key, contents.alias("new")), key, "full")
+    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    return pairs.where(~F.equal_null("old", "new")).select(
+        *key,
+        kind.alias("change_kind"),
+        F.col("old.views_gain").alias("old_views_gain"),
+        F.col("new.views_gain").alias("new_views_gain"),
+        F.col("old.completeness_status").alias("old_status"),
+        F.col("new.completeness_status").alias("new_status"),
+    )
+
+
 def load_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how many days late new and revised readings arrive, and what share each look-back would catch."""
     catalog = Catalog(spark, source_dir)
@@ -50,17 +108,21 @@ def load_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lateness_profile(snapshots: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per platform and days between a reading's date and its load: the new, revised and unchanged readings.
+    """The new, revised and unchanged readings per platform and `days_late`, the look-back needed to take them in.
 
-    `share_caught` is the share of the platform's new and revised readings that were at most this late.
+    A look-back counts from the newest date read before the load, so a reading of that date or a later one is
+    0 days late. `share_caught` is the share of the platform's new and revised readings that are at most this late.
     """
-    reloaded = with_key_in(snapshots, updates, READING_KEY)
-    versions = daily_metrics(union_all([reloaded, updates]), carry=["loaded_at"]).distinct()
+    in_reach = snapshots.where(F.col("snapshot_date") >= updates.agg(F.min("snapshot_date")).scalar())
+    versions = daily_metrics(union_all([in_reach, updates]), carry=["loaded_at"]).distinct()
     figures = F.struct(*versions.drop("loaded_at").columns)
     compared = versions.withColumn("earlier", F.lag(figures).over(series(READING_KEY, "loaded_at")))
+
+    newest_before = F.max(F.max("snapshot_date")).over(series_before([], "loaded_at")).alias("newest_before")
+    loads = union_all([snapshots, updates]).groupBy("loaded_at").agg(newest_before)
     counts = (
-        compared.where(F.col("loaded_at").isNotNull())
-        .groupBy("channel_type", F.datediff(F.col("loaded_at").cast("date"), "snapshot_date").alias("days_late"))
+        lookup(compared, loads, ["loaded_at"], "inner")
+        .groupBy("channel_type", F.greatest(F.datediff("newest_before", "snapshot_date"), F.lit(0)).alias("days_late"))
         .agg(
             F.count_if(F.isnull("earlier")).alias("new_readings"),
             F.count_if(F.col("earlier") != figures).alias("revised_readings"),

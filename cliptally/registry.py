@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 
 from cliptally.learning import jobs as learning
 from cliptally.marts import jobs as marts
-from cliptally.plans import build, exchange, incremental, late_data
+from cliptally.plans import build, exchange, incremental, late_data, named_tables
 from cliptally.quality import jobs as quality
+from cliptally.quality import quarantine
 from cliptally.reports import jobs as reports
 from cliptally.streaming import comments, counters, videos, youtube
 
 Job = Callable[..., DataFrame]
 
-_BATCH = (build, incremental, late_data, exchange, marts, quality, reports, learning)
+_BATCH = (build, incremental, late_data, named_tables, exchange, marts, quarantine, quality, reports, learning)
 _STREAMING = (counters, youtube, videos, comments)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cliptally.functions.times import utc_instant, utc_wall_time
 from cliptally.sources.schemas import SCHEMAS
+from cliptally.sources.warehouse import Table
 from cliptally.storage import Location
 
 
@@ -19,8 +20,13 @@ def source_location(spark: SparkSession, source_dir: str, name: str) -> Location
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A raw table with its declared types. Undeclared columns pass through."""
-    return conform(spark.read.parquet(source_location(spark, source_dir, name).uri), name)
+    """A raw table with its declared types. Undeclared columns pass through.
+
+    It may also be a stored table, as the extract and the quarantine write them.
+    """
+    location = source_location(spark, source_dir, name)
+    is_stored = location.is_folder() and Table(location).exists()
+    return conform(Table(location).read() if is_stored else spark.read.parquet(location.uri), name)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -54,6 +60,8 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, files_per_bat
     """The declared columns of a raw table as a stream of the files that land in it, oldest first."""
     location = source_location(spark, source_dir, name)
     is_folder = location.is_folder()
+    if is_folder and Table(location).exists():
+        raise ValueError(f"{location.uri} is replaced as a whole, so no files land in it to be streamed")
     if not is_folder or any(not entry.startswith(("_", ".")) for entry in location.names()):
         _require_declared_columns(name, spark.read.parquet(location.uri).columns)
 

@@ -1,8 +1,8 @@
-"""Stored tables: plain Parquet folders that can be replaced or merged into, and survive a stop.
+"""Stored tables: Parquet folders that are written once and switched to in one step.
 
-A table is whole once its description file is there, which is written after the data. A merge rewrites
-only the date partitions that its batch touches. Spark swaps partitions one by one, so their new
-contents are staged in full first, and the next writer finishes a merge that was cut short.
+Every write goes to a fresh folder inside the table's. A small commit file then lists the folders that make up
+the table, and readers follow the newest commit. So they see one whole copy at any moment, and a write that
+fails or is stopped changes nothing. A merge writes only the date partitions that its batch touches.
 Each table has one writer at a time.
 """
 
@@ -12,27 +12,27 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cliptally.functions import ColumnOrName
 from cliptally.operators.changes import ColumnChanges, no_rows, sync_columns, upsert
-from cliptally.storage import Location, working_folder, write_and_read
+from cliptally.storage import Location, working_folder
 
 log = logging.getLogger(__name__)
 
 Partition = datetime.date | None
 Progress = int | str | None
 
-_DESCRIPTION = "_table.json"
-_STAGED = "_staged"
-_CLAIMS = "_claims"
+_COMMITS = "_commits"
+_WRITE = "write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
-    """A table was never written, or its last write has not finished."""
+    """No write of a table has finished yet."""
 
 
 def distinct_dates(df: DataFrame, date: ColumnOrName) -> set[Partition]:
@@ -40,6 +40,28 @@ def distinct_dates(df: DataFrame, date: ColumnOrName) -> set[Partition]:
     return {row[0] for row in df.select(date).distinct().collect()}
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are computed once for the length of a `with` block, and again only if an executor is lost."""
+    if df.is_cached:
+        yield df
+        return
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """One state of a table. `dropped` names columns that have left the schema but may still be in its files."""
+
+    schema: dict
+    folders: list[str]
+    dropped: list[str]
+    progress: Progress
+
+
 class Table:
     """One stored table. `partition_by` names a date column and is needed for merging."""
 
@@ -48,65 +70,55 @@ class Table:
         self.partition_by = partition_by
 
     def exists(self) -> bool:
-        return bool(self._description())
+        return bool(self._commit_names())
 
     def progress(self) -> Progress:
         """The mark stored with the last write, such as a load time or batch number."""
-        return self._description().get("progress")
+        return self._current().progress if self.exists() else None
 
     def has_reached(self, progress: int | str) -> bool:
         reached = self.progress()
         return reached is not None and reached >= progress
 
     def schema(self) -> StructType:
-        description = self._description()
-        if not description:
-            raise MissingTableError(f"No complete table at {self.location.uri}")
-        return StructType.fromJson(description["schema"])
+        return StructType.fromJson(self._current().schema)
 
     def partitions(self) -> dict[Partition, Location]:
         """The dates that have rows, with their folders. This reads no data."""
-        prefix = f"{self.partition_by}="
-        values = [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
-        return {
-            None if value == _NULL_PARTITION else datetime.date.fromisoformat(value): self.location / (prefix + value)
-            for value in values
-        }
+        return {_date_of(folder): self.location / folder for folder in self._current().folders}
 
     def newest_date(self) -> datetime.date | None:
         """The greatest stored partition date; none if the table is missing or empty."""
         return max(filter(None, self.partitions()), default=None) if self.exists() else None
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions."""
-        if self._unapplied_stages():
-            raise MissingTableError(f"A merge into {self.location.uri} is under way or was cut short")
-        schema = self.schema()
-        reader = self.location.spark.read.schema(schema)
-        if partitions is None:
-            return reader.parquet(self.location.uri).select(*schema.names)
-        folders = [folder.uri for value, folder in self.partitions().items() if value in partitions]
+        """The stored rows, or only those of some partitions. Later writes do not change what this returns."""
+        commit = self._current()
+        schema = StructType.fromJson(commit.schema)
+        folders = [folder for folder in commit.folders if partitions is None or _date_of(folder) in partitions]
         if not folders:
             return no_rows(self.location.spark, schema)
-        return reader.option("basePath", self.location.uri).parquet(*folders).select(*schema.names)
-
-    def replace(self, rows: DataFrame, progress: Progress = None) -> None:
-        """Make `rows` the table's whole contents. Files that were not written as a table are never replaced."""
-        claim = self.location.parent / _CLAIMS / self.location.name
-        if not claim.exists():
-            if self.location.names() and not self.exists():
-                raise FileExistsError(f"{self.location.uri} holds files that are not a stored table")
-            claim.write_text("")
-        for superseded in (*self._unapplied_stages(), self):
-            superseded._retire()
-        self._write(rows, progress)
+        reader = self.location.spark.read.schema(schema).option("basePath", self.location.uri)
+        rows = reader.parquet(*((self.location / folder).uri for folder in folders))
+        return rows.select(*map(quoted, schema.names))
+
+    def read_since(self, since: datetime.date) -> DataFrame:
+        return self.read([date for date in self.partitions() if date and date >= since])
+
+    def replace(self, rows: DataFrame, progress: Progress = None) -> Location:
+        """Make `rows` the table's whole contents. Returns the plain Parquet folder that holds them."""
+        if any(not name.startswith((_WRITE, _COMMITS)) for name in self.location.names()):
+            raise FileExistsError(f"{self.location.uri} holds files that are not a stored table")
+        written, folders = self._write(rows)
+        self._commit(_Commit(rows.schema.jsonValue(), folders, [], progress))
+        return written
 
     def replace_partitions(self, rows: DataFrame, progress: Progress = None) -> None:
         """Make `rows`, which may be computed from this table, the contents of the partitions they fall in."""
-        with self._own_folder() as folder:
-            stage = Table(folder)
-            stage._write(rows, self.progress() if progress is None else progress)
-            self._apply(stage)
+        before = self._current()
+        folders = {_date_of(folder): folder for folder in (*before.folders, *self._write(rows)[1])}
+        dropped = before.dropped + ColumnChanges.between(StructType.fromJson(before.schema), rows.schema).dropped
+        self._commit(_Commit(rows.schema.jsonValue(), list(folders.values()), dropped, progress))
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], progress: Progress = None) -> set[Partition]:
         """Replace the stored rows that share a key with the batch, and add the batch."""
@@ -121,69 +133,82 @@ class Table:
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: Progress = None
     ) -> set[Partition]:
-        """Replace the partitions that the batch has rows for by `combine(their rows, batch)`.
+        """Replace the partitions that the batch has rows for by `combine(their rows, batch)`, and return them.
 
-        `combine` must leave rows in each of them. A missing table starts as the batch itself. If the
-        batch has other columns or types than the table, all stored rows are brought to its layout.
-        Returns the partitions that the batch touched.
+        `combine` must leave rows in each of them. A missing table starts as the batch itself. The table takes
+        on the batch's columns: adding or dropping one touches no other partition, while retyping one, or
+        bringing back a dropped name, rewrites all rows once.
         """
-        self.recover()
         if not self.exists():
             self.replace(batch, progress)
             return set(self.partitions())
 
         changes = ColumnChanges.between(self.schema(), batch.schema)
-        with self._own_folder() as folder:
-            batch = write_and_read(batch, folder.uri)
+        if changes:
+            log.info("Changing the layout of %s: %s", self.location.uri, changes)
+        with cached(batch):
             touched = distinct_dates(batch, self.partition_by)
-            if changes:
-                log.info("Changing the layout of %s: %s", self.location.uri, changes)
-            stored = sync_columns(self.read(), batch.schema) if changes else self.read(touched)
-            self.replace_partitions(combine(stored, batch), progress)
+            if changes.retyped or set(changes.added) & set(self._current().dropped):
+                others = sync_columns(self.read(self.partitions().keys() - touched), batch.schema)
+                self.replace(self._combined(touched, batch, combine).unionByName(others), progress)
+            else:
+                self.replace_partitions(self._combined(touched, batch, combine), progress)
         return touched
 
-    def recover(self) -> "Table":
-        """Finish a merge that an earlier run staged but did not see through. Only for the writer."""
-        for stage in self._unapplied_stages():
-            log.warning("Finishing an interrupted merge into %s", self.location.uri)
-            self._apply(stage)
-        return self
-
-    @contextmanager
-    def _own_folder(self) -> Iterator[Location]:
-        """A fresh folder beside the data that goes when the block succeeds. After a failure, recovery may need it."""
-        folder = self.location / _STAGED / uuid.uuid4().hex
-        yield folder
-        file_system, path = folder.hadoop
-        file_system.delete(path, True)
-
-    def _unapplied_stages(self) -> list["Table"]:
-        staged = self.location / _STAGED
-        return [stage for name in staged.names() if (stage := Table(staged / name)).exists()]
-
-    def _write(self, rows: DataFrame, progress: Progress, overwrite_mode: str = "static") -> None:
-        if self.partition_by:
-            # Rebalancing gives well-sized files and still splits a date that is too large for one task.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location.uri, mode="overwrite")
-        self._describe(rows.schema, progress)
-
-    def _apply(self, stage: "Table") -> None:
-        self._write(stage.read(), stage.progress(), overwrite_mode="dynamic")
-        stage._retire()
-
-    def _retire(self) -> None:
-        """Blank the description, so that files left by a removal cut short never pass for a table."""
-        if self.exists():
-            (self.location / _DESCRIPTION).write_text("")
-
-    def _describe(self, schema: StructType, progress: Progress) -> None:
-        (self.location / _DESCRIPTION).write_text(json.dumps({"schema": schema.jsonValue(), "progress": progress}))
-
-    def _description(self) -> dict:
-        return json.loads((self.location / _DESCRIPTION).read_text() or "{}")
+    def superseded(self, keep: int) -> list[Location]:
+        """The folders and commit files that none of the last `keep` commits needs, nor a write under way."""
+        names = self._commit_names()
+        needed = {folder for name in names[-keep:] for folder in self._load(name).folders}
+        unused = [f"{_COMMITS}/{name}" for name in names[:-keep]]
+        for write in self.location.names():
+            if _WRITE <= write < _WRITE + self._next_number() and write not in needed:
+                parts = [f"{write}/{name}" for name in (self.location / write).names() if "=" in name]
+                unused += [write] if needed.isdisjoint(parts) else [part for part in parts if part not in needed]
+        return [self.location / name for name in unused]
+
+    def _combined(
+        self, touched: set[Partition], batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        return combine(sync_columns(self.read(touched), batch.schema), batch)
+
+    def _write(self, rows: DataFrame) -> tuple[Location, list[str]]:
+        """Write rows to a fresh folder. Returns it, and the folders that a commit has to list for it."""
+        written = self.location / f"{_WRITE}{self._next_number()}_{uuid.uuid4().hex[:8]}"
+        if not self.partition_by:
+            rows.write.parquet(written.uri)
+            return written, [written.name]
+        # Rebalancing gives well-sized files and still splits a date that is too large for one task.
+        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(written.uri)
+        return written, [f"{written.name}/{name}" for name in written.names() if name.startswith(self.partition_by)]
+
+    def _commit(self, commit: _Commit) -> None:
+        (self.location / _COMMITS / f"{self._next_number()}.json").write_text(json.dumps(asdict(commit)))
+
+    def _commit_names(self) -> list[str]:
+        return sorted(name for name in (self.location / _COMMITS).names() if name.endswith(".json"))
+
+    def _next_number(self) -> str:
+        last = max(self._commit_names(), default="0.json")
+        return f"{int(last.removesuffix('.json')) + 1:09d}"
+
+    def _load(self, name: str) -> _Commit:
+        return _Commit(**json.loads((self.location / _COMMITS / name).read_bytes()))
+
+    def _current(self) -> _Commit:
+        names = self._commit_names()
+        if not names:
+            raise MissingTableError(f"No complete table at {self.location.uri}")
+        return self._load(names[-1])
+
+
+def _date_of(folder: str) -> Partition:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else datetime.date.fromisoformat(value)
+
+
+def quoted(name: str) -> str:
+    """A name as a Spark SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 class Warehouse:
@@ -197,6 +222,10 @@ class Warehouse:
             raise ValueError(f"Not a table name: {name!r}")
         return Table(self.location / name, partition_by)
 
+    def tables(self) -> list[Table]:
+        folders = filter(Location.is_folder, (self.location / name for name in sorted(self.location.names())))
+        return list(filter(Table.exists, map(Table, folders)))
+
     def stream_checkpoint(self, table: Table) -> str:
         """Where the stream that feeds a table records how far it has read."""
         return (self.location / "_checkpoints" / table.location.name).uri

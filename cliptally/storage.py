@@ -27,10 +27,6 @@ class Location:
     def name(self) -> str:
         return posixpath.basename(self.uri)
 
-    @property
-    def parent(self) -> "Location":
-        return Location(self.spark, posixpath.dirname(self.uri))
-
     @cached_property
     def hadoop(self) -> tuple:
         """The Hadoop file system and path of this location."""
@@ -52,9 +48,9 @@ class Location:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
-    def read_text(self) -> str:
-        """The contents of a small file; empty if it does not exist."""
-        return self.read_bytes().decode() if self.exists() else ""
+    def absolute_uri(self) -> str:
+        file_system, path = self.hadoop
+        return file_system.makeQualified(path).toString()
 
     def read_bytes(self) -> bytes:
         file_system, path = self.hadoop
@@ -65,12 +61,16 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create a small file that readers see either whole or not at all."""
         file_system, path = self.hadoop
-        stream = file_system.create(path, True)
+        _, draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft").hadoop
+        stream = file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if file_system.exists(path) or not file_system.rename(draft, path):
+            raise FileExistsError(f"Could not create {self.uri}")
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
@@ -108,12 +108,8 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives executors. Unlike a checkpoint, a Parquet table can be
     read by column and tells the planner its true size.
     """
-    return write_and_read(df, working_folder(df.sparkSession, "step"))
-
-
-def write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    """The same rows, computed once and kept in a fresh folder."""
-    df.write.parquet(folder, mode="append")
+    folder = working_folder(df.sparkSession, "step")
+    df.write.parquet(folder, mode="append", compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

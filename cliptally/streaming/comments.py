@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliptally.functions.times import hour_start, parse_wall_time, week_start
@@ -13,7 +13,7 @@ from cliptally.operators.dedupe import collapse_by_max, greatest_first, latest_p
 from cliptally.operators.joins import all_present, lookup, with_key_in, without_key_in
 from cliptally.operators.reshape import union_all
 from cliptally.sources.files import stream_source
-from cliptally.sources.warehouse import Table, Warehouse, distinct_dates
+from cliptally.sources.warehouse import Table, Warehouse, cached, distinct_dates
 from cliptally.streaming.runner import CATCH_UP, Pace, run_stream
 
 # Comments belong to one burst while each follows the last within the gap. Smaller bursts are not reported.
@@ -38,6 +38,9 @@ _LIVE_FEED_COLUMNS = (
 )
 _VIDEO = ("video_id", "platform")
 
+# Comment times come from dirty text. These two Mondays bound the number of weekly partitions.
+_PLAUSIBLE_WEEKS = (datetime.date(2005, 1, 3), datetime.date(2050, 1, 3))
+
 
 def stream_comment_feed(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
@@ -45,30 +48,40 @@ def stream_comment_feed(
     """Keep the matched comment feed current as comments, edits and moderation results arrive.
 
     The table keeps every cached column, so that a version arriving later is ranked as in a batch run.
+    A narrow second table says which week holds each comment, so a batch opens only the weeks that it changes.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table("live_comment_feed", partition_by="cohort_week")
+    index = warehouse.table("live_comment_feed_weeks", partition_by="cohort_week")
     dimension = Catalog(spark, source_dir)["video_dimension"]
     cache = stream_source(spark, source_dir, "comment_cache", pace.files_per_batch)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        arrived = _with_cohort(match_comments(newest_versions(batch), dimension), table)
-        table.merge(arrived, lambda stored, new: newest_versions(stored.unionByName(new)))
+        with cached(_with_cohort(match_comments(newest_versions(batch), dimension), index)) as arrived:
+            # The index goes first, so that a batch that is repeated after a stop finds the same weeks.
+            index.upsert(arrived.select(*COMMENT_KEY, "cohort_week"), COMMENT_KEY)
+            table.merge(arrived, lambda stored, new: newest_versions(stored.unionByName(new)))
 
     run_stream(comment_versions(cache), apply_batch, warehouse, table, pace)
     return as_feed(table.read()).select(*_LIVE_FEED_COLUMNS)
 
 
-def _with_cohort(comments: DataFrame, table: Table) -> DataFrame:
+def _week(time: Column | str) -> Column:
+    """The week that stores a time. Implausible times share the first or the last week, and stay as they are."""
+    week, (first, last) = week_start(time), _PLAUSIBLE_WEEKS
+    return F.when(week < first, first).when(week > last, last).otherwise(week)
+
+
+def _with_cohort(comments: DataFrame, index: Table) -> DataFrame:
     """Place a comment in the week it was posted, as first seen, and keep it there.
 
     Comments are mostly read again while they are young, so a batch rewrites few weeks. Partitioning by
     a hash of the key would have every batch rewrite everything.
     """
-    own_week = week_start(F.coalesce("comment_published_at", "comment_updated_at"))
-    if not table.recover().exists():
+    own_week = _week(F.coalesce("comment_published_at", "comment_updated_at"))
+    if not index.exists():
         return comments.withColumn("cohort_week", own_week)
-    cohorts = table.read().select(*COMMENT_KEY, F.struct("cohort_week").alias("placed"))
+    cohorts = index.read().select(*COMMENT_KEY, F.struct("cohort_week").alias("placed"))
     placed = with_key_in(cohorts, comments, COMMENT_KEY)
     cohort = F.when(F.col("placed").isNull(), own_week).otherwise(F.col("placed.cohort_week"))
     return lookup(comments, placed, COMMENT_KEY, match_nulls=True).withColumn("cohort_week", cohort).drop("placed")
@@ -78,7 +91,7 @@ def _timed_comments(spark: SparkSession, source_dir: str, pace: Pace) -> DataFra
     """The stream of cached rows that have a comment ID and a readable time, `posted_at`, in its `week`."""
     cache = stream_source(spark, source_dir, "comment_cache", pace.files_per_batch)
     timed = cache.withColumn("posted_at", parse_wall_time("published_at"))
-    return timed.where(all_present(["comment_id", "posted_at"])).withColumn("week", week_start("posted_at"))
+    return timed.where(all_present(["comment_id", "posted_at"])).withColumn("week", _week("posted_at"))
 
 
 def stream_comment_activity(
@@ -120,7 +133,7 @@ def stream_comment_bursts(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.distinct()
         # Bursts go first and record the batch. A stop between the two steps then repeats only the second.
-        if not bursts.recover().has_reached(batch_id):
+        if not bursts.has_reached(batch_id):
             bursts.upsert(_changed_bursts(arrived, seen, bursts), [*_VIDEO, "last_at"], progress=batch_id)
         seen.upsert(arrived, event)
 
@@ -138,7 +151,7 @@ def _changed_bursts(arrived: DataFrame, seen: Table, bursts: Table) -> DataFrame
     in_reach = []
     if bursts.exists():
         weeks = distinct_dates(arrived, "week")
-        arrived = without_key_in(arrived, seen.recover().read(weeks), arrived.columns)
+        arrived = without_key_in(arrived, seen.read(weeks), arrived.columns)
         earliest = min(weeks, default=datetime.date.max)
         recent = bursts.read([week for week in bursts.partitions() if (earliest - week).days <= 7])
         in_reach.append(with_key_in(recent.where(F.col("comment_count") > 0), arrived, _VIDEO))
@@ -147,4 +160,4 @@ def _changed_bursts(arrived: DataFrame, seen: Table, bursts: Table) -> DataFrame
     merged = merge_intervals(union_all([slots, *in_reach]), _VIDEO, gap_micros, "comment_count")
     emptied = [stored.withColumn("comment_count", F.lit(0)) for stored in in_reach]
     changed = latest_per_key(union_all([merged, *emptied]), [*_VIDEO, "last_at"], greatest_first("comment_count"))
-    return changed.withColumn("week", week_start("last_at"))
+    return changed.withColumn("week", _week("last_at"))

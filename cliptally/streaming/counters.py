@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cliptally.marts.metrics import READING_KEY, daily_metrics
 from cliptally.marts.platforms import platform_views
 from cliptally.operators.dedupe import collapse_by_max, greatest_first, latest_per_key
-from cliptally.operators.joins import with_key_in
+from cliptally.operators.joins import lookup, with_key_in
 from cliptally.operators.reshape import union_all
-from cliptally.operators.timeseries import counter_gains, series, tail_with_baselines
+from cliptally.operators.timeseries import counter_gains, series
 from cliptally.sources.files import stream_source
-from cliptally.sources.warehouse import Warehouse
+from cliptally.sources.warehouse import Table, Warehouse, cached
 from cliptally.streaming.runner import CATCH_UP, Pace, run_stream
 
 _VIDEO = ("video_id", "channel_type")
@@ -35,29 +35,48 @@ def stream_daily_metrics(
 def stream_counter_gains(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Turn lifetime view counters into non-negative gains. A late reading also repairs the gain after it."""
+    """Turn lifetime view counters into non-negative gains. A late reading also repairs the gain after it.
+
+    A second table has each video's last reading. Only a reading that is not newer opens stored gains.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
+    last = warehouse.table("live_counter_gains_last")
     table = warehouse.table("live_counter_gains", partition_by="snapshot_date")
     readings = stream_source(spark, source_dir, "video_snapshots", pace.files_per_batch).select(
         "channel_type", "video_id", "snapshot_date", platform_views().alias("lifetime_views")
     )
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        stored = table.read() if table.recover().exists() else None
-        table.upsert(_changed_gains(batch, stored), READING_KEY)
+        with cached(batch.distinct()) as arrived:
+            known = last.read() if last.exists() else arrived.limit(0)
+            # Gains go first. Working them out again after a stop gives the same, whichever table had moved on.
+            table.upsert(_changed_gains(arrived, _neighbours(arrived, known, table)), READING_KEY)
+            last.replace(latest_per_key(known.unionByName(arrived), _VIDEO, greatest_first("snapshot_date")))
 
     run_stream(readings.where(F.col("lifetime_views").isNotNull()), apply_batch, warehouse, table, pace)
     return table.read()
 
 
-def _changed_gains(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The gains of the arrived readings and of the stored readings that directly follow one."""
-    readings = arrived.withColumn("is_new", F.lit(True))
-    if stored is not None:
-        earliest = arrived.agg(F.min("snapshot_date")).first()[0]
-        same_videos = with_key_in(stored.select(*arrived.columns), arrived, _VIDEO)
-        readings = union_all([readings, tail_with_baselines(same_videos, _VIDEO, "snapshot_date", earliest)])
+def _neighbours(arrived: DataFrame, last: DataFrame, gains: Table) -> DataFrame:
+    """Stored readings that include the one before and the one after each arrived reading.
+
+    For late readings, partitions are opened from the earliest of them, and then back to the `previous_date`
+    that the rows found there name.
+    """
+    last_dates = last.select(*_VIDEO, F.col("snapshot_date").alias("last_date"))
+    late = lookup(arrived, last_dates, _VIDEO, "inner", condition=F.col("snapshot_date") <= F.col("last_date"))
+    neighbours = with_key_in(last, arrived, _VIDEO)
+    earliest = late.agg(F.min("snapshot_date")).first()[0]
+    if earliest is None:
+        return neighbours
+    preceding = with_key_in(gains.read_since(earliest), late, _VIDEO).agg(F.min("previous_date")).first()[0]
+    around = gains.read_since(min(earliest, preceding or earliest)).select(*arrived.columns)
+    return neighbours.unionByName(with_key_in(around, late, _VIDEO))
 
+
+def _changed_gains(arrived: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The gains of the arrived readings and of the stored readings that directly follow one."""
+    readings = union_all([arrived.withColumn("is_new", F.lit(True)), neighbours])
     once_each = collapse_by_max(readings, READING_KEY, ["lifetime_views", "is_new"])
     gains = counter_gains(once_each, _VIDEO, "snapshot_date", {"lifetime_views": "views_gain"})
     follows_new = F.lag("is_new").over(series(_VIDEO, "snapshot_date"))

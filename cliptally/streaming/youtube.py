@@ -51,7 +51,7 @@ def stream_daily_insights(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Sums would double if a batch were folded in twice, so the table records the last one it has.
-        if not table.recover().has_reached(batch_id):
+        if not table.has_reached(batch_id):
             table.fold(batch, _combine_reports, progress=batch_id)
 
     run_stream(reports, apply_batch, warehouse, table, pace)

@@ -1,29 +1,58 @@
-"""Stopping a job at the worst moment."""
+"""Stopping a job at the worst moment, and watching what it does to stored tables."""
 
-import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame
 
-from cliptally.sources.warehouse import Table, distinct_dates
+from cliptally.sources.warehouse import Table
 
 
 @contextmanager
-def stopped_during_merge(table_name: str, merge_number: int = 1) -> Iterator[None]:
-    """Expect the block to stop in a table's nth merge, after its old rows are gone and before the new are in."""
-    apply, merges = Table._apply, itertools.count(1)
-
-    def apply_or_stop(table: Table, stage: Table) -> None:
-        if table.location.name != table_name or next(merges) != merge_number:
-            return apply(table, stage)
-        no_rows = stage.read().drop(table.partition_by).limit(0)
-        replaced = distinct_dates(stage.read(), table.partition_by)
-        for date, folder in table.partitions().items():
-            if date in replaced:
-                no_rows.write.parquet(folder.uri, mode="overwrite")
-        raise RuntimeError("stopped by the test")
+def stopped_during_merge(table_name: str) -> Iterator[None]:
+    """Expect the block to stop in its first change to an existing table, with the rows written but not committed."""
+    commit = Table._commit
+
+    def commit_or_stop(table: Table, state: object) -> None:
+        if table.location.name == table_name and table.exists():
+            raise RuntimeError("stopped by the test")
+        commit(table, state)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Table, "_apply", apply_or_stop)
+        patch.setattr(Table, "_commit", commit_or_stop)
         yield
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[tuple[str, DataFrame]]]:
+    """The name of the table and the rows of every write in the block."""
+    write, writes = Table._write, []
+
+    def record(table: Table, rows: DataFrame) -> object:
+        writes.append((table.location.name, rows))
+        return write(table, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", record)
+        yield writes
+
+
+@contextmanager
+def opened_partitions(table_name: str) -> Iterator[set]:
+    """The dates of the stored partitions of a table that the block reads before its last write to it."""
+    read, write, seen, opened = Table.read, Table._write, set(), set()
+
+    def record(table: Table, partitions: list | None = None) -> DataFrame:
+        if table.location.name == table_name:
+            seen.update(date for date in table.partitions() if partitions is None or date in partitions)
+        return read(table, partitions)
+
+    def report(table: Table, rows: DataFrame) -> object:
+        opened.update(seen)
+        return write(table, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read", record)
+        patch.setattr(Table, "_write", report)
+        yield opened

@@ -1,15 +1,21 @@
 """Tables that are maintained load by load: what a run absorbs, and resuming after a stop."""
 
+import re
+
 import pytest
 
 from cliptally.definitions import definition
+from cliptally.marts.catalog import Catalog
 from cliptally.marts.history import StoredHistory
 from cliptally.plans import incremental
-from cliptally.plans.late_data import incremental_drift
+from cliptally.plans.build import marts_full_refresh
+from cliptally.plans.late_data import incremental_drift, live_mart_rebuild, load_lateness, marts_drift_repair
 from cliptally.sources.warehouse import Warehouse
 from tests.builders import at, day, land_file, raw, values, write_sources
 from tests.comparison import assert_matches_sql
-from tests.stops import stopped_during_merge
+from tests.stops import recorded_writes, stopped_during_merge
+
+CLIP = {"id": 1, "publish_status": "published", "youtube_video_id": "yt1", "planned_publish_at": at(1)}
 
 
 def reading(number, views, **others):
@@ -36,10 +42,9 @@ def test_a_rate_of_negative_zero_is_no_drift(spark, tmp_path):
 
 
 def test_lifecycle_looks_back_three_days_but_measures_from_any_earlier_revision(spark, tmp_path):
-    clip = {"id": 1, "publish_status": "published", "youtube_video_id": "yt1", "planned_publish_at": at(1)}
     sources = write_sources(
         tmp_path,
-        generated_videos=[clip],
+        generated_videos=[CLIP],
         video_snapshots=[reading(1, 10), reading(4, 40), reading(7, 70), reading(10, 100)],
         snapshot_updates=[reading(4, 45, loaded_at=at(11))],
     )
@@ -83,7 +88,91 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, messy_dir,
         assert_matches_sql(job(spark, messy_dir, str(tmp_path)), definition(name), messy_dir)
 
 
-@pytest.mark.parametrize(("name", "merges"), [("video_history", 2), ("snapshot_source_merge", 1)])
-def test_a_backlog_merged_in_few_steps_gives_the_same_table(spark, messy_dir, monkeypatch, name, merges):
-    monkeypatch.setattr(incremental, "MAX_MERGES", merges)
-    assert_matches_sql(getattr(incremental, name)(spark, messy_dir), definition(name), messy_dir)
+@pytest.mark.parametrize("name", ["video_history", "snapshot_source_merge"])
+def test_twelve_loads_give_twelve_commits(spark, tmp_path, name):
+    sources = write_sources(
+        tmp_path,
+        video_captures=[{"id": 1, "captured_at": at(n), "updated_at": at(n // 2)} for n in range(13)],
+        snapshot_updates=[reading(n // 2, n, loaded_at=at(n)) for n in range(12)],
+    )
+    with recorded_writes() as writes:
+        assert_matches_sql(getattr(incremental, name)(spark, sources), definition(name), sources)
+    assert len(writes) == 1 + 12
+
+
+@pytest.mark.parametrize("name", ["daily_metrics_incremental", "video_lifecycle_incremental"])
+def test_an_ordinary_load_scans_no_full_history(spark, tmp_path, capsys, name):
+    loads = [reading(11, 110, loaded_at=at(11)), reading(12, 120, loaded_at=at(12)), reading(7, 75, loaded_at=at(12))]
+    readings = [reading(n, 10 * n) for n in range(1, 11)]
+    sources = write_sources(tmp_path, generated_videos=[CLIP], video_snapshots=readings, snapshot_updates=loads[:1])
+    job, warehouse = getattr(incremental, name), str(tmp_path / "warehouse")
+    job(spark, sources, warehouse)
+    land_file(sources, "snapshot_updates", loads[1:])
+    with recorded_writes() as writes:
+        assert_matches_sql(job(spark, sources, warehouse), definition(name), sources)
+    for _, rows in writes:
+        rows.explain("formatted")
+    scans = re.findall(r"(?:video_snapshots|snapshot_updates)\.parquet\]\n(.*)", capsys.readouterr().out)
+    assert scans and all(re.search(r"GreaterThanOrEqual\(snapshot_date|GreaterThan\(loaded_at", scan) for scan in scans)
+
+
+def test_stored_baselines_follow_late_readings_and_changes_of_brand(spark, tmp_path):
+    loads = [
+        reading(10, 100, loaded_at=at(11)),
+        reading(5, 50, loaded_at=at(12)),
+        *(reading(n, 1, brand_id="b2", loaded_at=at(13)) for n in (4, 5)),
+    ]
+    sources = write_sources(tmp_path, generated_videos=[CLIP], video_snapshots=[reading(n, 10 * n) for n in (1, 4, 10)])
+    views_of_last_day = []
+    for load in (loads[:2], loads[2:]):
+        land_file(sources, "snapshot_updates", load)
+        lifecycle = incremental.video_lifecycle_incremental(spark, sources, str(tmp_path / "warehouse"))
+        views_of_last_day.append(values(lifecycle, "daily_views", by="snapshot_date")[-1])
+    assert views_of_last_day == [50, 90]
+
+
+def test_a_repair_clears_drift_and_incremental_runs_go_on_from_it(spark, tmp_path):
+    late = [reading(1, 15, loaded_at=at(11)), reading(9, 90, brand_id="b2", loaded_at=at(11))]
+    readings = [reading(1, 10), reading(2, 20), reading(2, 20), reading(9, 90)]
+    sources = write_sources(tmp_path, generated_videos=[CLIP], video_snapshots=readings, snapshot_updates=late)
+    arguments = (spark, sources, str(tmp_path / "warehouse"))
+    incremental.daily_metrics_incremental(*arguments)
+    assert incremental_drift(*arguments).count() == 2
+
+    with stopped_during_merge("daily_metrics"):
+        marts_drift_repair(*arguments)
+    marts_drift_repair(*arguments)
+    assert incremental_drift(*arguments).isEmpty()
+
+    land_file(sources, "snapshot_updates", [reading(10, 100, loaded_at=at(12))])
+    assert values(incremental.daily_metrics_incremental(*arguments), "views") == [15, 20, 90, 100]
+    lifecycle = incremental.video_lifecycle_incremental(*arguments)
+    assert values(lifecycle, "daily_views", by="snapshot_date") == [15, 5, 90, 80]
+
+
+def test_metrics_have_one_row_per_key_again_after_a_build_that_keeps_copies(spark, tmp_path):
+    readings, load = [reading(1, 10), reading(1, 10), reading(2, 20)], [reading(3, 30, loaded_at=at(3))]
+    sources = write_sources(tmp_path, video_snapshots=readings, snapshot_updates=load)
+    arguments = (spark, sources, str(tmp_path / "warehouse"))
+    marts_full_refresh(*arguments, marts=["daily_metrics"])
+    assert values(incremental.daily_metrics_incremental(*arguments), "views") == [10, 20, 30]
+
+
+def test_a_stopped_rebuild_leaves_the_old_gains_readable(spark, messy_dir, tmp_path):
+    with stopped_during_merge("daily_gains"):
+        live_mart_rebuild(spark, messy_dir, str(tmp_path))
+    assert_matches_sql(Catalog(spark, messy_dir, str(tmp_path))["daily_gains"], definition("daily_gains"), messy_dir)
+    assert_matches_sql(live_mart_rebuild(spark, messy_dir, str(tmp_path)), definition("live_mart_rebuild"), messy_dir)
+
+
+def test_the_share_caught_without_a_look_back_is_what_the_metrics_take_in(spark, tmp_path):
+    first = [reading(n, 1, loaded_at=at(20)) for n in (7, 10, 12)]
+    second = [reading(n, 2, loaded_at=at(21)) for n in (11, 13)]
+    sources = write_sources(tmp_path, video_snapshots=[reading(10, 0)], snapshot_updates=first + second)
+    lateness = load_lateness(spark, sources)
+    assert values(lateness, "days_late", "new_readings", "revised_readings", "share_caught") == [
+        (0, 2, 1, 0.6),
+        (1, 1, 0, 0.8),
+        (3, 1, 0, 1.0),
+    ]
+    assert incremental.daily_metrics_incremental(spark, sources).where("views > 0").count() == 0.6 * len(first + second)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cliptally.definitions import definition
 from cliptally.marts.catalog import MODELS, Catalog
+from cliptally.marts.refresh import rebuild_marts, update_mart
 from cliptally.operators.joins import lookup
 from cliptally.operators.skew import HOT_KEY_ROWS, hot_keys
 from cliptally.reports.jobs import lifecycle_enriched
 from tests.builders import configured, write_sources
 from tests.comparison import assert_matches_sql
 from tests.messy import messy_tables
+from tests.stops import recorded_writes
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,6 +69,31 @@ def test_gains_shuffle_their_readings_once_and_read_only_what_they_need(spark, m
     assert not re.search("ReadSchema: .*(transcript|video_title)", plan)
 
 
+def test_the_lifecycle_takes_one_scan_of_the_readings_and_one_window(spark, messy_dir, plan_of):
+    plan = plan_of(Catalog(spark, messy_dir)["video_lifecycle"])
+    assert (plan.count("video_snapshots.parquet"), plan.count(") Window\n")) == (1, 1)
+
+
+def test_the_hourly_lifecycle_step_opens_only_recent_deltas(spark, messy_dir, tmp_path, plan_of):
+    catalog = Catalog(spark, messy_dir, str(tmp_path))
+    rebuild_marts(catalog, ["video_lifecycle"])
+    with recorded_writes() as writes:
+        update_mart(catalog, "video_lifecycle")
+    scans = re.findall(r"Location: .*daily_deltas.*\n(.*)", plan_of(writes[0][1]))
+    assert scans and all(re.match(r"PartitionFilters: .*snapshot_date#\d+ >= ", scan) for scan in scans)
+
+
+def test_comment_text_is_shuffled_twice(spark, messy_dir, plan_of):
+    with configured(spark, NOTHING_IS_SMALL):
+        plan = plan_of(Catalog(spark, messy_dir)["social_comments"])
+    assert len(re.findall(r"\) Exchange\nInput .*comment_text", plan)) == 2
+
+
+def test_only_hot_videos_take_the_slower_way_to_their_gains(spark, skewed_dir, plan_of):
+    plan = plan_of(Catalog(spark, skewed_dir)["daily_gains"])
+    assert "BroadcastHashJoin LeftAnti" in plan and "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_comment_headers_read_no_text(spark, messy_dir, plan_of):
     assert not re.search("ReadSchema: .*text:", plan_of(Catalog(spark, messy_dir)["matched_comment_headers"]))
 
@@ -99,9 +126,11 @@ def test_skew_does_not_change_results(spark, skewed_dir, name):
 
 
 def test_every_title_of_a_widely_shared_id_gets_its_lifecycle(spark, skewed_dir):
-    assert_matches_sql(lifecycle_enriched(spark, skewed_dir), definition("lifecycle_enriched"), skewed_dir)
+    enriched = lifecycle_enriched(spark, skewed_dir)
+    assert_matches_sql(enriched, definition("lifecycle_enriched"), skewed_dir)
+    assert largest_share(enriched) < 0.25
 
 
-@pytest.mark.parametrize("name", ["daily_deltas", "channel_growth"])
+@pytest.mark.parametrize("name", ["daily_deltas", "channel_growth", "video_lifecycle"])
 def test_copies_are_restored_by_many_tasks(spark, skewed_dir, name):
     assert largest_share(Catalog(spark, skewed_dir)[name]) < 0.25

@@ -8,7 +8,7 @@ from cliptally.marts import jobs
 from cliptally.marts.staging import load_report
 from cliptally.sources.files import MissingColumnsError, read_source, stream_source
 from cliptally.sources.schemas import MART_SOURCES
-from cliptally.storage import working_folder
+from cliptally.storage import Location, Steps, working_folder
 from tests.builders import arrow_table, at, values
 
 QUEUE = arrow_table("instagram_queue", [{"id": 7, "updated_at": at(1, "02:30")}])
@@ -47,6 +47,14 @@ def test_working_storage_lies_in_the_configured_folder(spark):
     assert working_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_steps_are_removed_at_the_end_of_their_block_and_results_stay(spark):
+    with Steps(spark) as steps:
+        kept = steps.keep(spark.range(5).repartition(2))
+        files, result = kept.inputFiles(), steps.result(kept.where("id > 2"))
+    assert files and not any(Location(spark, uri).exists() for uri in files)
+    assert values(result, "id") == [3, 4]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

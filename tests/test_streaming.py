@@ -6,13 +6,14 @@ import pytest
 
 from cliptally.definitions import definition
 from cliptally.registry import JOBS
-from cliptally.streaming.comments import stream_comment_bursts
+from cliptally.sources.warehouse import Warehouse
+from cliptally.streaming.comments import stream_comment_bursts, stream_comment_feed
 from cliptally.streaming.counters import stream_counter_gains
 from cliptally.streaming.runner import Pace
 from tests.builders import at, day, land_file, values
 from tests.comparison import assert_matches_sql
 from tests.messy import messy_tables
-from tests.stops import stopped_during_merge
+from tests.stops import opened_partitions, stopped_during_merge
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -34,10 +35,12 @@ def scattered_dir(tmp_path_factory):
     [
         ("stream_daily_metrics", "live_daily_metrics"),
         ("stream_counter_gains", "live_counter_gains"),
+        ("stream_counter_gains", "live_counter_gains_last"),
         ("stream_traffic_upsert", "live_traffic"),
         ("stream_daily_insights", "live_daily_insights"),
         ("stream_video_history", "live_video_history"),
         ("stream_comment_feed", "live_comment_feed"),
+        ("stream_comment_feed", "live_comment_feed_weeks"),
         ("stream_comment_activity", "live_comment_activity"),
         ("stream_comment_activity", "live_comment_activity_seen"),
         ("stream_comment_bursts", "live_comment_bursts"),
@@ -51,7 +54,7 @@ def test_a_stream_stopped_in_its_second_batch_resumes(spark, scattered_dir, tmp_
     assert_matches_sql(result, definition(name), scattered_dir)
 
 
-def test_a_late_reading_repairs_the_gain_after_it(spark, tmp_path):
+def test_a_late_reading_repairs_the_gain_after_it_and_an_on_time_one_opens_nothing(spark, tmp_path):
     def gains_after(views_by_day):
         video = {"channel_type": "youtube", "video_id": "yt1"}
         readings = [video | {"snapshot_date": day(n), "views": views} for n, views in views_by_day.items()]
@@ -62,6 +65,28 @@ def test_a_late_reading_repairs_the_gain_after_it(spark, tmp_path):
     assert gains_after({1: 100, 3: 140, 4: 160}) == [100, 40, 20]
     assert gains_after({5: None}) == [100, 40, 20]
     assert gains_after({2: 150}) == [100, 50, 0, 20]
+    with opened_partitions("live_counter_gains") as opened:
+        assert gains_after({6: 200}) == [100, 50, 0, 20, 40]
+    assert not opened
+    with opened_partitions("live_counter_gains") as opened:
+        assert gains_after({5: 170}) == [100, 50, 0, 20, 10, 30]
+    assert opened == {day(4), day(6)}
+
+
+def test_the_comment_feed_opens_only_the_weeks_it_changes_and_stray_dates_share_one(spark, tmp_path):
+    def weeks_opened(**times):
+        versions = [{"comment_id": name, "published_at": time} for name, time in times.items()]
+        land_file(tmp_path, "comment_cache", versions)
+        with opened_partitions("live_comment_feed") as opened:
+            stream_comment_feed(spark, str(tmp_path), str(tmp_path / "warehouse"))
+        return opened
+
+    land_file(tmp_path, "generated_videos", [])
+    weeks_opened(old=at(2), older=at(-10), stray="1970-01-01", strayer="0001-01-01")
+    assert weeks_opened(new=at(30)) == set()
+    assert weeks_opened(old=at(31)) == {day(1)}
+    feed = Warehouse(spark, tmp_path / "warehouse").table("live_comment_feed")
+    assert (len(feed.partitions()), feed.read().count()) == (4, 5)
 
 
 def test_a_late_comment_joins_two_bursts_across_weeks(spark, tmp_path):

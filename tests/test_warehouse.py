@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cliptally.plans.build import superseded_files
 from cliptally.sources.warehouse import MissingTableError, Warehouse
-from tests.builders import bag, configured, day, frame
+from tests.builders import bag, configured, day, frame, values
 from tests.stops import stopped_during_merge
 
 KEY = ["date", "key"]
@@ -33,11 +34,11 @@ def table(spark, tmp_path):
 
 def test_upsert_rewrites_only_the_touched_partitions(spark, table):
     untouched, batch = files(table, day(1)), [(day(2), None, 30), (None, "a", 40), (day(3), "b", 5)]
-    assert table.upsert(rows(spark, batch), KEY) == {day(2), day(3), None}
+    assert table.upsert(rows(spark, batch), KEY, progress=2) == {day(2), day(3), None}
     assert bag(table.read()) == Counter(STORED[:2] + batch)
     assert files(table, day(1)) == untouched
-    assert (table.newest_date(), table.progress()) == (day(3), 1)
-    assert not list(Path(table.location.uri, "_staged").iterdir())
+    assert (table.newest_date(), table.progress()) == (day(3), 2)
+    assert spark.read.parquet(table.location.uri).count() == len(STORED) + table.read([day(2), day(3), None]).count()
 
 
 def test_replace_drops_old_partitions_whatever_the_session_prefers(spark, table):
@@ -50,8 +51,9 @@ def test_an_empty_table_keeps_its_layout_and_takes_batches(spark, table):
     table.replace(rows(spark, []))
     assert (table.read().dtypes, table.newest_date()) == (rows(spark, []).dtypes, None)
     table.upsert(rows(spark, []), KEY, progress=2)
-    table.upsert(rows(spark, STORED), KEY)
-    assert (bag(table.read()), table.progress()) == (Counter(STORED), 2)
+    assert table.progress() == 2
+    table.upsert(rows(spark, STORED), KEY, progress=3)
+    assert (bag(table.read()), table.progress()) == (Counter(STORED), 3)
 
 
 def test_stored_rows_follow_added_dropped_and_retyped_columns(spark, table):
@@ -62,30 +64,33 @@ def test_stored_rows_follow_added_dropped_and_retyped_columns(spark, table):
     assert bag(table.read()) == Counter([(day(2), "a", 20, True), *((*row, None) for row in STORED if row[2] != 2)])
 
 
-def test_a_merge_cut_short_is_finished_once_by_the_next_writer(spark, table):
-    with stopped_during_merge("figures"):
-        table.upsert(rows(spark, [(day(2), "a", 20)]), KEY, progress=2)
-    with pytest.raises(MissingTableError, match="cut short"):
-        table.read()
-    assert table.recover().progress() == 2
-    table.upsert(rows(spark, [(day(2), None, 30)]), KEY)
-    assert bag(table.recover().read([day(2)])) == Counter([(day(2), "a", 20), (day(2), None, 30)])
+def test_adding_or_dropping_a_column_rewrites_no_other_partition_and_dropped_values_stay_gone(spark, table):
+    untouched, batch = files(table, day(1)), rows(spark, [(day(2), "a", 20)])
+    table.upsert(batch.drop("value").withColumn("new", F.lit(True)), KEY)
+    assert bag(table.read([day(1)])) == Counter([(day(1), "a", None)]) and table.read().columns[-1] == "new"
+    assert files(table, day(1)) == untouched
+    table.upsert(batch, KEY)
+    assert bag(table.read().select("value")) == Counter({(None,): 3, (20,): 1})
 
 
-def test_a_replacement_discards_a_merge_cut_short(spark, table):
+def test_a_merge_cut_short_changes_nothing_and_can_be_repeated(spark, table):
+    batch = rows(spark, [(day(2), "a", 20)])
     with stopped_during_merge("figures"):
-        table.upsert(rows(spark, [(day(2), "a", 20)]), KEY)
-    table.replace(rows(spark, STORED))
-    assert bag(table.recover().read()) == Counter(STORED)
+        table.upsert(batch, KEY, progress=2)
+    assert (bag(table.read()), table.progress()) == (Counter(STORED), 1)
+    table.upsert(batch, KEY, progress=2)
+    assert bag(table.read([day(2)])) == Counter([(day(2), "a", 20), (day(2), None, 3)])
 
 
-def test_a_merge_that_fails_while_staging_changes_nothing(spark, table):
+@pytest.mark.parametrize("write", ["replace", "replace_partitions"])
+def test_a_failed_write_leaves_the_last_good_copy(spark, table, write):
     with pytest.raises(Exception, match="made to fail"):
-        table.replace_partitions(failing(rows(spark, STORED)), progress=2)
-    assert (bag(table.recover().read()), table.progress()) == (Counter(STORED), 1)
+        getattr(table, write)(failing(rows(spark, STORED)), progress=2)
+    assert (bag(table.read()), table.progress()) == (Counter(STORED), 1)
 
 
-def test_an_unfinished_replacement_is_not_taken_for_a_table(spark, table):
+def test_an_unfinished_first_write_is_not_taken_for_a_table(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).table("figures")
     with pytest.raises(Exception, match="made to fail"):
         table.replace(failing(rows(spark, STORED)))
     with pytest.raises(MissingTableError):
@@ -94,6 +99,26 @@ def test_an_unfinished_replacement_is_not_taken_for_a_table(spark, table):
     assert bag(table.read()) == Counter(STORED)
 
 
+def test_a_reader_keeps_its_whole_copy_while_the_table_is_replaced(spark, table):
+    opened = table.read()
+    table.replace(table.read().where("value = 1"))
+    assert (bag(opened), bag(table.read())) == (Counter(STORED), Counter(STORED[:1]))
+
+
+def test_superseded_files_are_exactly_those_that_the_kept_copies_do_not_read(spark, table, tmp_path):
+    def files_left(keep):
+        unused = tuple(values(superseded_files(spark, str(tmp_path / "raw"), str(tmp_path), keep=keep), "path"))
+        return {f"file://{path}" for path in tmp_path.rglob("*.parquet") if not str(path).startswith(unused)}
+
+    with stopped_during_merge("figures"):
+        table.replace(rows(spark, STORED))
+    copies = []
+    for value in (20, 30):
+        table.upsert(rows(spark, [(day(2), "a", value)]), KEY)
+        copies.append(set(table.read().inputFiles()))
+    assert (files_left(1), files_left(2)) == (copies[1], copies[0] | copies[1])
+
+
 def test_files_that_are_not_a_table_are_never_replaced(spark, tmp_path):
     (tmp_path / "figures").mkdir()
     (tmp_path / "figures" / "notes.txt").write_text("keep")
