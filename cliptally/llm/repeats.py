@@ -105,12 +105,14 @@ def _repeated_stretches(texts: DataFrame, window: int, max_bucket_runs: int, ste
     if window < 1:
         raise ValueError("The window must hold at least one byte.")
     anchored = steps.keep(texts.mapInArrow(partial(_anchor_runs, window=window), _RUN))
-    wanted = _in_shared_buckets(anchored)
+    periodic = anchored.where(F.col("bucket").isNull())
+    wanted = _in_shared_buckets(anchored.where(F.col("bucket").isNotNull()))
     wanted = wanted.groupBy("row_key").agg(F.collect_set(F.struct(*wanted.columns[1:])).alias("runs"))
     with_text = lookup(texts, wanted, ["row_key"], "inner")
     runs = steps.keep(with_text.mapInArrow(partial(_fetch, window=window), f"{_RUN}, n_runs bigint, bytes binary"))
 
-    sortable, repeated, band = [], [], _anchor_places(window)
+    covered = ["row_key", "start", (F.col("start") + F.col("n_windows") + window - 1).alias("end")]
+    sortable, repeated, band = [], [periodic.select(covered)], _anchor_places(window)
     while True:
         sortable.append(runs.where(F.col("n_runs") <= max_bucket_runs))
         crowded = runs.where(F.col("n_runs") > max_bucket_runs)
@@ -123,7 +125,7 @@ def _repeated_stretches(texts: DataFrame, window: int, max_bucket_runs: int, ste
             .select("*", "first.*")
         )
         copies = lookup(crowded, distinct.where(F.col("copies") > 1).select("bytes"), ["bytes"], "left_semi")
-        repeated.append(copies.select("row_key", "start", (F.col("start") + F.length("bytes")).alias("end")))
+        repeated.append(copies.select(covered))
         if band == 1:
             break
         band = -(-band // _BANDS_PER_SPLIT)
@@ -166,26 +168,47 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
     """All windows as runs. Texts are read end to end in blocks, so memory does not depend on their length."""
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
-        breaks = np.sort(np.concatenate([bounds, bounds - window + 1]))
         found = []
         for base in range(0, len(data) - window + 1, _WINDOWS_PER_BLOCK):
-            anchors, hashes = _anchors(data[base : base + _WINDOWS_PER_BLOCK + window - 1], window)
-            opens_run = is_first(anchors)
-            opens_run[breaks[slice(*np.searchsorted(breaks, [base, base + len(anchors)]))] - base] = True
-            first = np.flatnonzero(opens_run)
-            lengths = np.diff(first, append=len(anchors))
-            found.append((base + first, lengths, anchors[first] - first, hashes[anchors[first]]))
+            found.append(_runs_of_block(data[base : base + _WINDOWS_PER_BLOCK + window - 1], bounds - base, window))
         if found:
-            starts, lengths, leads, buckets = map(np.concatenate, zip(*found))
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            runs = {
-                "row_key": batch["row_key"].take(rows),
-                "start": (starts - bounds[rows]).astype(np.int32),
-                "n_windows": lengths.astype(np.int32),
-                "lead": leads.astype(np.int32),
-                "bucket": buckets.view(np.int64),
-            }
-            yield pa.record_batch(runs).filter(starts + window <= bounds[rows + 1])
+            runs = pa.concat_batches(found)
+            yield runs.set_column(0, "row_key", batch["row_key"].take(runs["row"]))
+
+
+def _runs_of_block(data: np.ndarray, bounds: np.ndarray, window: int) -> pa.RecordBatch:
+    """The runs of the windows that lie within one text each.
+
+    Text with a short period has a run per period, each the same as the one before. Only the first of those is
+    sorted; all of them together make one more row, without a bucket, whose windows are known to be repeated.
+    """
+    anchors, hashes = _anchors(data, window)
+    opens_run = is_first(anchors)
+    breaks = np.concatenate([bounds, bounds - window + 1])
+    opens_run[breaks[(breaks >= 0) & (breaks < len(anchors))]] = True
+    starts = np.flatnonzero(opens_run)
+    ends, rows = np.append(starts[1:], len(anchors)), np.searchsorted(bounds, starts, "right") - 1
+    fits = starts + window <= bounds[rows + 1]
+
+    may_echo = fits & ~(is_first(rows) | is_first(ends - starts) | is_first(hashes[anchors[starts]]))
+    is_echo = np.zeros(len(starts), bool)
+    for period in np.unique((ends - starts)[may_echo]):
+        own = np.flatnonzero(may_echo & (ends - starts == period))
+        mismatches = bounds_of(data[:-period] != data[period:])
+        is_echo[own] = mismatches[starts[own] - period] == mismatches[starts[own] + window - 1]
+    echoed, last_echo = np.flatnonzero(np.diff(is_echo, append=False)).reshape(-1, 2).T
+
+    unsettled = np.flatnonzero(fits & ~is_echo)
+    first, last = np.append(unsettled, echoed), np.append(unsettled, last_echo)
+    return pa.record_batch(
+        {
+            "row": rows[first],
+            "start": (starts - bounds[rows])[first].astype(np.int32),
+            "n_windows": (ends[last] - starts[first]).astype(np.int32),
+            "lead": (anchors[starts] - starts)[first].astype(np.int32),
+            "bucket": pa.array(hashes[anchors[starts[first]]].view(np.int64), mask=first != last),
+        }
+    )
 
 
 def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

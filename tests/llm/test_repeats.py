@@ -63,6 +63,12 @@ def test_cuts_agree_with_brute_force(spark, window, max_bucket_runs):
     assert {row["text"]: (row["removed_spans"], row["kept_bytes"]) for row in found} == brute_force(texts, window)
 
 
+def test_very_long_periodic_texts(spark):
+    texts = ["a" * 5_000_000, f"<{'word ' * 500_000}|{'word ' * 500_000}>"]
+    found = cut_repeats(documents(spark, texts)).select(F.size("removed_spans"), "kept_bytes")
+    assert sorted(found.collect()) == [(1, b""), (2, b"<|>")]
+
+
 def test_matches_do_not_cross_documents(spark):
     found = rows_of(cut_repeats(documents(spark, ["0123", "4567", "x01234567"]).coalesce(1), window=6))
     assert [row["removed_spans"] for row in found] == [[], [], []]
