@@ -41,6 +41,7 @@ from cliptally.operators.joins import lookup
 from cliptally.operators.skew import spread_for_expansion
 from cliptally.storage import Steps
 
+_SUBSET_SIZE, _BLOCK_SHINGLES = 2, 1 << 18
 # The boundary is sought among sizes up to this one, which bounds the cost table on the driver.
 _LARGEST_BOUNDARY = 64
 # In a block a set counts as at least so many shingles, which bounds the number of sets in it.
@@ -57,9 +58,9 @@ def jaccard_groups(
     width: int = 5,
     threshold: float = 0.8,
     *,
-    subset_size: int = 2,
+    subset_size: int = _SUBSET_SIZE,
     boundary: int | None = None,
-    block_shingles: int = 1 << 18,
+    block_shingles: int = _BLOCK_SHINGLES,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least `threshold`.
 
@@ -72,17 +73,7 @@ def jaccard_groups(
     `doc_id` names a component only if it has no other. The keyword arguments change the plan and never the
     result; `boundary`, the largest size that counts as small, is chosen by cost unless it is given.
     """
-    if not 0 < threshold <= 1 or min(width, subset_size) < 1:
-        raise ValueError("The threshold must lie in (0, 1], and shingles and subsets must not be empty.")
-    similarity = Similarity(width, Fraction(threshold).limit_denominator(10**6), subset_size)
-    texts = keyed_texts(docs)
-    with Steps(docs.sparkSession) as steps:
-        rows = steps.keep(profiles(texts, similarity))
-        sets = steps.keep(_distinct_sets(rows))
-        housed = steps.keep(_in_blocks(steps.keep(_shared_prefixes(sets)), block_shingles))
-        visits = steps.keep(_visits(housed, similarity, boundary, steps))
-        forest = steps.keep(_verify(texts, sets, _seats(housed, visits, block_shingles), similarity))
-        groups = steps.result(_groups(rows, sets, forest))
+    groups = _groups_by_key(keyed_texts(docs), width, threshold, subset_size, boundary, block_shingles)
     found = lookup(wrap(docs, row_key=row_key()), groups, ["row_key"])
     return unwrap(found, "n_shingles", "component_id", "n_links", "is_representative")
 
@@ -92,10 +83,24 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Documents without words link with nothing, so each of them stays.
     """
-    keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
-    chosen = jaccard_groups(keyed, width, threshold).where("is_representative").select("row_key").distinct()
+    groups = _groups_by_key(keyed_texts(docs), width, threshold, _SUBSET_SIZE, None, _BLOCK_SHINGLES)
     rows = wrap(docs, row_key=row_key()).dropDuplicates(["row_key"])
-    return unwrap(rows.join(chosen, "row_key", "left_semi"))
+    return unwrap(rows.join(groups.where("is_representative"), "row_key", "left_semi"))
+
+
+def _groups_by_key(
+    texts: DataFrame, width: int, threshold: float, subset_size: int, boundary: int | None, block_shingles: int
+) -> DataFrame:
+    if not 0 < threshold <= 1 or min(width, subset_size) < 1:
+        raise ValueError("The threshold must lie in (0, 1], and shingles and subsets must not be empty.")
+    similarity = Similarity(width, Fraction(threshold).limit_denominator(10**6), subset_size)
+    with Steps(texts.sparkSession) as steps:
+        rows = steps.keep(profiles(texts, similarity))
+        sets = steps.keep(_distinct_sets(rows))
+        housed = steps.keep(_in_blocks(steps.keep(_shared_prefixes(sets)), block_shingles))
+        visits = steps.keep(_visits(housed, similarity, boundary, steps))
+        forest = steps.keep(_verify(texts, sets, _seats(housed, visits, block_shingles), similarity))
+        return steps.result(_groups(rows, sets, forest))
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
