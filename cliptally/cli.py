@@ -6,13 +6,13 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from cliptally.functions.times import utc_now
 from cliptally.marts.catalog import MARTS
 from cliptally.plans.named_tables import SchemaNames
-from cliptally.registry import JOBS, parameters
+from cliptally.registry import JOBS, Job, parameters
 from cliptally.session import start_session
 from cliptally.sources.database import Database
 from cliptally.sources.files import MissingColumnsError
@@ -60,13 +60,13 @@ _OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cliptally").setLevel(logging.INFO)
 
     try:
-        result = JOBS[options.job](start_session(options.master), **_job_arguments(options))
+        result = options.run(start_session(options.master), **_job_arguments(options))
     except (MissingTableError, MissingColumnsError, FileExistsError) as error:
         print(f"cliptally: {error}", file=sys.stderr)
         return 1
@@ -81,13 +81,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(bool(fails_where) and not result.where(fails_where).isEmpty())
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cliptally", description="Analytics jobs for short videos.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        for parameter in parameters(job)[1:]:
+        command.set_defaults(run=job)
+        for parameter in _with_options(job):
             for flag, settings in _OPTIONS[parameter].items():
                 command.add_argument(flag, **settings)
         command.add_argument("--output", metavar="DIR", help="write the result to this new folder as Parquet")
@@ -96,8 +97,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _with_options(job: Job) -> list[str]:
+    """The parameters of a job that the command line sets. Any others keep their defaults."""
+    return [parameter for parameter in parameters(job) if parameter in _OPTIONS]
+
+
 def _job_arguments(options: argparse.Namespace) -> dict:
-    wanted = parameters(JOBS[options.job])[1:]
+    wanted = _with_options(options.run)
     values = vars(options).copy()
     if "as_of" in wanted:
         values["as_of"] = options.as_of or utc_now()

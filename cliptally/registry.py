@@ -24,9 +24,9 @@ def parameters(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     own = {name: f for name, f in vars(module).items() if inspect.isfunction(f) and f.__module__ == module.__name__}
     return {name: f for name, f in own.items() if name[0] != "_" and parameters(f)[:2] == ["spark", "source_dir"]}
 
 
-JOBS: dict[str, Job] = {name: job for module in _BATCH + _STREAMING for name, job in _jobs_of(module).items()}
+JOBS: dict[str, Job] = {name: job for module in _BATCH + _STREAMING for name, job in jobs_of(module).items()}
