@@ -28,17 +28,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, max_depth: int = 4, see
     rows = wrap(pieces, doc_id=F.col("doc_id"), piece=F.col("piece"), length=F.col("length").cast("bigint"))
     rows = materialize(rows.withColumn("row_number", F.monotonically_increasing_id()))
     slots = _slot_table(pieces.sparkSession, plan_slots(_histogram(rows, capacity), max_depth))
-
-    identity = ["doc_id", "piece", "length"]
-    shuffled = number_copies(rows, identity).withColumn("draw", F.xxhash64(F.lit(seed), *identity, "nth_copy"))
-    ranked = offsets_in_groups(shuffled, ["length"], ["draw", "row_number"], rank=F.lit(1))
-    nth = F.col("rank") - F.col("first_rank")
-    placed = ranked.join(slots, "length").where((nth >= 0) & (nth < F.col("n_sequences") * F.col("per_sequence")))
-    place = {
-        "sequence_id": F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence"),
-        "offset": F.col("offset") + nth % F.col("per_sequence") * F.col("length"),
-    }
-    return unwrap(placed.withColumns(place), *place)
+    places = _places(rows.drop("row"), slots, seed)
+    return unwrap(rows.select("row", "row_number").join(places, "row_number"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -56,6 +47,23 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _places(pieces: DataFrame, slots: DataFrame, seed: int) -> DataFrame:
+    """The sequence and offset for each `row_number`. Token ids stay out of this, so they are shuffled only once."""
+    identity = ["doc_id", "piece", "length"]
+    shuffled = number_copies(pieces, identity).withColumn("draw", F.xxhash64(F.lit(seed), *identity, "nth_copy"))
+    ranked = offsets_in_groups(shuffled, ["length"], ["draw", "row_number"], rank=F.lit(1))
+    return (
+        ranked.join(slots, "length")
+        .withColumn("nth", F.col("rank") - F.col("first_rank"))
+        .where("nth >= 0 and nth < n_sequences * per_sequence")
+        .selectExpr(
+            "row_number",
+            "first_sequence + nth div per_sequence as sequence_id",
+            "offset + nth % per_sequence * length as offset",
+        )
+    )
+
+
 def _histogram(rows: DataFrame, capacity: int) -> np.ndarray:
     histogram = np.zeros(capacity + 1, np.int64)
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
