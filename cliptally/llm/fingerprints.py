@@ -32,7 +32,7 @@ IDF_BAND = (log(5), log(5000))
 
 # The share of the lexicon in each subset. The first is plain I-Match and changes with any kept term; ever
 # sparser ones survive ever larger edits, which makes the number of equal signatures a measure of likeness.
-SUBSET_SHARES = tuple(2 ** (-step / 6) for step in range(48))
+SUBSET_SHARES = tuple(2 ** (-step / 6) for step in range(64))
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _COUNTED_BYTES = 1 << 24
