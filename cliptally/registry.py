@@ -1,4 +1,4 @@
-"""All jobs by name. A job is a public function whose first parameters are `spark` and `source_dir`."""
+"""All jobs by name. A job is a public function from `spark`, `source_dir` and perhaps more to a DataFrame."""
 
 import inspect
 from collections.abc import Callable
@@ -24,9 +24,14 @@ def parameters(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)
 
 
+def _is_job(name: str, function: Callable) -> bool:
+    returns_rows = inspect.signature(function).return_annotation is DataFrame
+    return name[0] != "_" and parameters(function)[:2] == ["spark", "source_dir"] and returns_rows
+
+
 def jobs_of(module: ModuleType) -> dict[str, Job]:
     own = {name: f for name, f in vars(module).items() if inspect.isfunction(f) and f.__module__ == module.__name__}
-    return {name: f for name, f in own.items() if name[0] != "_" and parameters(f)[:2] == ["spark", "source_dir"]}
+    return {name: function for name, function in own.items() if _is_job(name, function)}
 
 
 JOBS: dict[str, Job] = {name: job for module in _BATCH + _STREAMING for name, job in jobs_of(module).items()}

@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cliptally.sources.schemas import SCHEMAS
-
 
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     """Run a statement in DuckDB with the raw tables of a folder as views."""
     with duckdb.connect() as connection:
         connection.execute("set timezone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(source_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"create view {name} as from '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.execute(f"create view {path.stem} as from '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
 
 
