@@ -14,12 +14,11 @@ from cliptally.llm.mixing import mix_usage, rotating_weights
 from cliptally.llm.neighbours import nearest_neighbours
 from cliptally.llm.packing import pack_pieces
 from cliptally.llm.repeats import cut_repeats
-from cliptally.llm.rows import word_count
+from cliptally.llm.rows import read_table, word_count
 from cliptally.llm.sharding import assign_shards
 from cliptally.llm.tokens import count_tokens, token_pieces, vocabulary_path
 from cliptally.llm.toxicity import THRESHOLD, Lexicon, score_toxicity
 from cliptally.llm.urls import ALLOW, BLOCK, alias_links, judge_urls, rule_table
-from cliptally.sources.files import source_location
 
 PACKING_VOCABULARY, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4096, 1
 COUNTING_VOCABULARY, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
@@ -33,10 +32,6 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(source_location(spark, source_dir, name).uri)
-
-
 def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)

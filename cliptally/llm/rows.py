@@ -1,13 +1,19 @@
-"""Telling documents apart, and carrying a caller's columns past an operator's own."""
+"""Reading corpus tables, telling documents apart, and carrying a caller's columns past an operator's own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliptally.sources.files import source_location
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITESPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(source_location(spark, source_dir, name).uri)
+
+
 def row_key() -> Column:
     """A join key that is never null, and that rows share only if both their ids and their texts agree."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

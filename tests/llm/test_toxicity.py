@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cliptally.llm.folding import Folder
-from cliptally.llm.jobs import read_table, toxicity_lexicon, toxicity_scores
+from cliptally.llm.jobs import toxicity_lexicon, toxicity_scores
 from cliptally.llm.lexicon_learning import learn_lexicon
+from cliptally.llm.rows import read_table
 from cliptally.llm.toxicity import Lexicon, drop_toxic, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, documents, prose, rows_of, with_clashing_columns
 
