@@ -12,7 +12,7 @@ from cliptally.llm.jaccard import drop_near_duplicates
 from cliptally.llm.mixing import mix_sources, rotating_weights
 from cliptally.llm.packing import pack_pieces
 from cliptally.llm.repeats import without_repeats
-from cliptally.llm.rows import unwrap, word_count, wrap
+from cliptally.llm.rows import read_table, unwrap, word_count, wrap
 from cliptally.llm.tokens import token_pieces, vocabulary_path
 from cliptally.llm.toxicity import drop_toxic
 from cliptally.storage import Steps
@@ -63,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read by the next stage."""
     *earlier, (_, last) = STAGES
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     with Steps(spark) as steps:
         for _, stage in earlier:
             docs = steps.keep(stage(spark, docs, sf_dir))
