@@ -36,9 +36,13 @@ from cliptally.storage import Location
 
 # Within so many bytes of text, each distinct word is encoded once.
 _WORD_CACHE_BYTES = 1 << 25
-_WORDS_PER_CALL = 1 << 12
+_WORDS_PER_CALL = 1 << 8
 _WORDS_PER_BATCH = 1 << 17
 
+# A word of one token, and the words that can stand between two of it with safe boundaries on both sides.
+_MARKER = "~"
+_PLAIN_WORD = r"[\pL\pN\pP]([^~]*[\pL\pN\pP])?"
+
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # The first of the three bytes of the mark that SentencePiece reads as a space.
@@ -89,20 +93,37 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_length: int, end_id: int)
 class _Encoder:
     ids: Callable[[list[str]], list[list[int]]]
     lengths: Callable[[list[str]], Iterable[int]]
-    adds_leading_space: bool
+    # What stands before a word that follows a space. SentencePiece adds the space itself.
+    word_prefix: str
 
     @classmethod
     def load(cls, suffix: str, content: bytes) -> "_Encoder":
         if suffix == ".model":
             encode = partial(sentencepiece.SentencePieceProcessor(model_proto=content).encode, num_threads=1)
-            return cls(encode, lambda texts: map(len, encode(texts)), True)
+            return cls(encode, lambda texts: map(len, encode(texts)), "")
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-        return cls(lambda texts: [found.ids for found in encode(texts)], lambda texts: map(len, encode(texts)), False)
+        return cls(lambda texts: [found.ids for found in encode(texts)], lambda texts: map(len, encode(texts)), " ")
+
+    def ids_one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words end to end, and how many each has."""
+        encoded = self.ids(words)
+        return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64)
+
+    def ids_as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain words, set between markers. Each text costs the encoder as much as a word does."""
+        marker = self.word_prefix + _MARKER
+        between = f" {_MARKER} ".removesuffix(self.word_prefix)
+        marker_ids, ids = self.ids([marker, self.word_prefix + between.join(["", *words, ""]).strip(" ")])
+        ids = np.array(ids, "<u4")
+        markers = np.flatnonzero(ids == marker_ids[0]) if len(marker_ids) == 1 else []
+        if len(markers) != len(words) + 1:
+            return self.ids_one_by_one(words)
+        return np.delete(ids, markers), np.diff(markers) - 1
 
     def split(self, texts: pa.Array, part_bytes: int) -> tuple[pa.Array, np.ndarray]:
         """Split texts at the first safe boundary in every `part_bytes`. Gives the parts and their number per text."""
@@ -116,7 +137,7 @@ class _Encoder:
 
         n_parts = np.diff(np.searchsorted(cuts, bounds)) + 1
         parts = binary_array(data, np.sort(np.concatenate([bounds, cuts]), kind="stable"))
-        if self.adds_leading_space:
+        if not self.word_prefix:
             parts = pc.if_else(is_first(rows_of(bounds_of(n_parts))), parts, pc.binary_replace_slice(parts, 0, 1, b""))
         return parts.view(pa.string()), n_parts
 
@@ -162,19 +183,23 @@ def _encode_by_word(encoder: _Encoder, texts: pa.Array) -> Iterator[tuple[slice,
     """The ids of one slice of rows after another, with their bounds. Each distinct word is encoded once."""
     parts, n_words = zip(*(encoder.split(texts[rows], 1) for rows in text_portions(texts)))
     words, n_words = pa.concat_arrays(parts).dictionary_encode(), np.concatenate(n_words)
-    known_ids, known_bounds = _encode_all(encoder, words.dictionary)
+    known_ids, known_starts, known_lengths = _encode_all(encoder, words.dictionary)
     codes, word_bounds = words.indices.to_numpy(), bounds_of(n_words)
     for rows in portions(n_words, _WORDS_PER_BATCH):
         own = codes[word_bounds[rows.start] : word_bounds[rows.stop]]
-        starts = known_bounds[own]
-        lengths = known_bounds[own + 1] - starts
-        yield rows, known_ids[ranges(starts, lengths)], bounds_of(lengths)[bounds_of(n_words[rows])]
-
-
-def _encode_all(encoder: _Encoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = [], []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        encoded = encoder.ids(words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
-        ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-        lengths.append(np.fromiter(map(len, encoded), np.int64))
-    return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        lengths = known_lengths[own]
+        yield rows, known_ids[ranges(known_starts[own], lengths)], bounds_of(lengths)[bounds_of(n_words[rows])]
+
+
+def _encode_all(encoder: _Encoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all words, with where each word's ids start among them and how many there are."""
+    is_plain = pc.match_substring_regex(words, f"^{encoder.word_prefix}{_PLAIN_WORD}$").to_numpy(zero_copy_only=False)
+    plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+    calls = (
+        encode(words.take(chosen[first : first + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False).tolist())
+        for encode, chosen in ((encoder.ids_as_one_text, plain), (encoder.ids_one_by_one, others))
+        for first in range(0, len(chosen), _WORDS_PER_CALL)
+    )
+    ids, lengths = map(np.concatenate, zip(*calls))
+    places = np.argsort(np.append(plain, others), kind="stable")
+    return ids, bounds_of(lengths)[places], lengths[places]
