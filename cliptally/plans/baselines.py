@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.marts.metrics import DELTA_SERIES
-from cliptally.operators.dedupe import greatest_first, latest_per_key
 from cliptally.operators.joins import with_key_in, without_key_in
 from cliptally.operators.reshape import union_all
 from cliptally.plans.loads import Readings, is_after, last_loaded
 from cliptally.sources.warehouse import Warehouse
 
 _READING_IN_SERIES = (*DELTA_SERIES, "snapshot_date")
+_FIRST_STEP_BACK = datetime.timedelta(days=7)
 
 
 class Baselines:
-    """A stored table of each YouTube series' last reading before the look-back.
+    """A stored table of each YouTube series' last reading before the look-back, and the date of its first.
 
-    Its progress mark holds the load and the date for which it is right.
+    The table's progress mark holds the load and the date for which it is right.
     """
 
     def __init__(self, warehouse: Warehouse, readings: Readings):
@@ -26,31 +26,53 @@ class Baselines:
         on_youtube = readings.narrowed(lambda rows: rows.where(F.col("channel_type") == "youtube"))
         self.readings = Readings(on_youtube.snapshots.select(*_READING_IN_SERIES, "views"), on_youtube.updates)
 
-    def before(self, date: datetime.date, load: str, previous_load: str) -> DataFrame:
-        """The baselines for `date` as they stand after `load`.
+    def start(self, date: datetime.date, load: str) -> None:
+        """Take the baselines for `date` from the whole history as it stands after `load`."""
+        self._store(self._older_than(date).after(load).withColumn("first_date", F.col("snapshot_date")), date, load)
 
-        They are moved on from the stored ones if those are of the previous load. Otherwise, as on the first
-        load and after a stop or a rebuild, they are taken from the history once.
-        """
-        older = self.readings.narrowed(lambda rows: rows.where(F.col("snapshot_date") < date))
+    def before(self, date: datetime.date, load: str) -> DataFrame:
+        """The baselines for `date` as they stand after `load`, moved on from the stored ones."""
         stored_load, _, stored_date = (self.table.progress() or "").rpartition("|")
-        if stored_date and stored_load == previous_load and stored_date <= date.isoformat():
-            candidates = self._moved_on(older, datetime.date.fromisoformat(stored_date), load, previous_load)
+        if stored_date and stored_load <= load and stored_date <= date.isoformat():
+            self._move_on(datetime.date.fromisoformat(stored_date), stored_load, date, load)
         else:
-            candidates = older.after(load)
-        self.table.replace(latest_per_key(candidates, DELTA_SERIES, greatest_first("snapshot_date")), f"{load}|{date}")
-        return self.table.read()
-
-    def _moved_on(self, older: Readings, stored_date: datetime.date, load: str, previous_load: str) -> DataFrame:
-        """The stored baselines, the load's late rows, and the days that the look-back has left behind since.
-
-        Only a video whose baseline the load moved to another brand needs its earlier readings again.
-        """
-        stored = self.table.read()
-        in_load = is_after("loaded_at", previous_load) & ~is_after("loaded_at", load)
-        revised = last_loaded(stored, older.updates.where(in_load & (F.col("snapshot_date") < stored_date)))
-        candidates = [revised, older.after(load, since=stored_date)]
-        rebranded = without_key_in(stored, revised, _READING_IN_SERIES)
-        if not rebranded.isEmpty():
-            candidates.append(older.narrowed(lambda rows: with_key_in(rows, rebranded, ["video_id"])).after(load))
-        return union_all(candidates)
+            self.start(date, load)
+        return self.table.read().drop("first_date")
+
+    def _move_on(self, stored_date: datetime.date, stored_load: str, date: datetime.date, load: str) -> None:
+        """Take in the late rows of the loads since, and the days that the look-back has left behind."""
+        stored, older = self.table.read(), self._older_than(date)
+        is_new = is_after("loaded_at", stored_load) & ~is_after("loaded_at", load)
+        late = older.updates.where(is_new & (F.col("snapshot_date") < stored_date))
+        revised = last_loaded(stored.drop("first_date"), late)
+        rebranded = without_key_in(stored.where("first_date < snapshot_date"), revised, _READING_IN_SERIES)
+        readings = [revised, older.after(load, since=stored_date), *_earlier_readings(rebranded, older, load)]
+        self._store(union_all([*readings, stored.select(*DELTA_SERIES, "first_date")]), date, load)
+
+    def _older_than(self, date: datetime.date) -> Readings:
+        return self.readings.narrowed(lambda rows: rows.where(F.col("snapshot_date") < date))
+
+    def _store(self, readings: DataFrame, date: datetime.date, load: str) -> None:
+        baselines = readings.groupBy(*DELTA_SERIES).agg(
+            F.max("snapshot_date").alias("snapshot_date"),
+            F.max_by("views", "snapshot_date").alias("views"),
+            F.min(F.least("first_date", "snapshot_date")).alias("first_date"),
+        )
+        self.table.replace(baselines.where(F.col("snapshot_date").isNotNull()), f"{load}|{date}")
+
+
+def _earlier_readings(rebranded: DataFrame, readings: Readings, load: str) -> list[DataFrame]:
+    """Readings to stand in for baselines that a revision moved to another brand, if there are any such.
+
+    They are sought a week back at first, and twice as far each time that a series has none and began earlier.
+    """
+    lost_on, began = rebranded.agg(F.min("snapshot_date"), F.min("first_date")).first()
+    if lost_on is None:
+        return []
+    of_those_videos, step = readings.narrowed(lambda rows: with_key_in(rows, rebranded, ["video_id"])), _FIRST_STEP_BACK
+    while True:
+        since = lost_on - min(step, lost_on - began)
+        found = of_those_videos.after(load, since)
+        if without_key_in(rebranded.where(F.col("first_date") < since), found, DELTA_SERIES).isEmpty():
+            return [found]
+        step *= 2

@@ -73,12 +73,14 @@ def video_lifecycle_incremental(spark: SparkSession, source_dir: str, warehouse_
 
     def start() -> None:
         table.replace(lifecycle(readings.after(BEFORE_LOADS)), BEFORE_LOADS)
+        if since := incremental.reprocess_from(table):
+            baselines.start(since, BEFORE_LOADS)
 
     def update(load: str) -> None:
         since = incremental.reprocess_from(table)
         recent = readings.after(load, since)
         if since:
-            recent = recent.unionByName(baselines.before(since, load, table.progress()), allowMissingColumns=True)
+            recent = recent.unionByName(baselines.before(since, load), allowMissingColumns=True)
         table.upsert(dated_since(lifecycle(recent), "snapshot_date", since), incremental.keys, load)
 
     return _follow_loads(table, readings, start, update)

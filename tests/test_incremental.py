@@ -78,6 +78,7 @@ def test_history_changes_only_when_the_update_time_advances(spark, tmp_path):
         ("snapshot_source_merge", "merged_snapshots"),
         ("daily_metrics_incremental", "daily_metrics"),
         ("video_lifecycle_incremental", "video_lifecycle"),
+        ("video_lifecycle_incremental", "video_lifecycle_baselines"),
     ],
 )
 def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, messy_dir, tmp_path, name, table):
@@ -104,16 +105,17 @@ def test_twelve_loads_give_twelve_commits(spark, tmp_path, name):
 def test_an_ordinary_load_scans_no_full_history(spark, tmp_path, capsys, name):
     loads = [reading(11, 110, loaded_at=at(11)), reading(12, 120, loaded_at=at(12)), reading(7, 75, loaded_at=at(12))]
     readings = [reading(n, 10 * n) for n in range(1, 11)]
-    sources = write_sources(tmp_path, generated_videos=[CLIP], video_snapshots=readings, snapshot_updates=loads[:1])
+    sources = write_sources(tmp_path, generated_videos=[CLIP], video_snapshots=readings)
     job, warehouse = getattr(incremental, name), str(tmp_path / "warehouse")
     job(spark, sources, warehouse)
-    land_file(sources, "snapshot_updates", loads[1:])
+    land_file(sources, "snapshot_updates", loads)
     with recorded_writes() as writes:
         assert_matches_sql(job(spark, sources, warehouse), definition(name), sources)
     for _, rows in writes:
         rows.explain("formatted")
     scans = re.findall(r"(?:video_snapshots|snapshot_updates)\.parquet\]\n(.*)", capsys.readouterr().out)
-    assert scans and all(re.search(r"GreaterThanOrEqual\(snapshot_date|GreaterThan\(loaded_at", scan) for scan in scans)
+    bounds = ("GreaterThanOrEqual(snapshot_date", "GreaterThan(loaded_at", f"LessThanOrEqual(loaded_at,{day(11)}")
+    assert scans and all(any(bound in scan for bound in bounds) for scan in scans)
 
 
 def test_stored_baselines_follow_late_readings_and_changes_of_brand(spark, tmp_path):
@@ -122,7 +124,8 @@ def test_stored_baselines_follow_late_readings_and_changes_of_brand(spark, tmp_p
         reading(5, 50, loaded_at=at(12)),
         *(reading(n, 1, brand_id="b2", loaded_at=at(13)) for n in (4, 5)),
     ]
-    sources = write_sources(tmp_path, generated_videos=[CLIP], video_snapshots=[reading(n, 10 * n) for n in (1, 4, 10)])
+    readings = [reading(-30, 5), reading(-20, 10), reading(4, 40), reading(10, 100)]
+    sources = write_sources(tmp_path, generated_videos=[CLIP], video_snapshots=readings)
     views_of_last_day = []
     for load in (loads[:2], loads[2:]):
         land_file(sources, "snapshot_updates", load)
