@@ -12,7 +12,15 @@ from cliptally.marts.videos import instagram_permalinks, platform_publications
 from cliptally.operators.calendars import date_spine, fill_calendar
 from cliptally.operators.dedupe import greatest_first, latest_per_key
 from cliptally.operators.joins import all_present, lookup, with_key_in, without_key_in
-from cliptally.operators.skew import LANE, ROWS_PER_LANE, hot_keys, split_hot_keys, spread_for_expansion
+from cliptally.operators.skew import (
+    LANE,
+    ROWS_PER_LANE,
+    hot_keys,
+    is_hot,
+    is_sampled,
+    split_hot_keys,
+    spread_for_expansion,
+)
 from cliptally.operators.timeseries import one_per_day, previous_observation
 from cliptally.storage import materialize
 
@@ -49,12 +57,18 @@ def _dated_readings(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _with_collection_end(publications: DataFrame, readings: DataFrame) -> DataFrame:
+def _collection_end() -> Column:
     # The last local date is that of the last time, so only one time per group is converted.
     last_untimed = F.max(F.when(F.isnull("effective_at"), F.col("snapshot_date")))
-    end = F.greatest(local_date(F.max("effective_at")), last_untimed)
-    ends = readings.groupBy(*_COLLECTOR).agg(end.alias("collection_end_date"))
-    return lookup(publications, ends, _COLLECTOR, "inner")
+    return F.greatest(local_date(F.max("effective_at")), last_untimed).alias("collection_end_date")
+
+
+def _overview(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each collector's last day and the IDs that copies swell, both from one pass over a few columns."""
+    sampled = readings.withColumn("platform_video_id", F.when(is_sampled(), F.col("platform_video_id")))
+    found = materialize(sampled.groupBy(*_READING_SERIES).agg(_collection_end(), F.count("*").alias("rows")))
+    ends = found.groupBy(*_COLLECTOR).agg(F.max("collection_end_date").alias("collection_end_date"))
+    return ends, found.where(F.col("platform_video_id").isNotNull() & is_hot("rows")).select("platform_video_id")
 
 
 def pacific_day_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -82,7 +96,8 @@ def collection_horizon(snapshots: DataFrame) -> DataFrame:
 
 def publication_calendar(publications: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every day from each publication's date to the last day read for its brand and platform."""
-    spans = spread_for_expansion(_with_collection_end(publications, _dated_readings(snapshots)), *PUBLICATION)
+    ends = _dated_readings(snapshots).groupBy(*_COLLECTOR).agg(_collection_end())
+    spans = spread_for_expansion(lookup(publications, ends, _COLLECTOR, "inner"), *PUBLICATION)
     return date_spine(spans, "platform_publish_date", "collection_end_date", "metric_date").select(
         *PUBLICATION,
         "metric_date",
@@ -101,8 +116,9 @@ def publication_gains(publications: DataFrame, snapshots: DataFrame) -> DataFram
     the readings instead reduced by day first and the clips dealt into lanes.
     """
     readings, video = _dated_readings(snapshots), ["platform_video_id"]
-    spans = _with_collection_end(publications, readings)
-    hot = hot_keys(readings, video).union(hot_keys(publications, video, ROWS_PER_LANE))
+    ends, swollen = _overview(readings)
+    spans = lookup(publications, ends, _COLLECTOR, "inner")
+    hot = swollen.union(hot_keys(publications, video, ROWS_PER_LANE))
     if hot.isEmpty():
         days = _days_by_series(spans, readings)
     else:

@@ -25,8 +25,16 @@ def hot_keys(df: DataFrame, keys: Sequence[str], rows: int = HOT_KEY_ROWS) -> Da
     Callers look at this to choose between plans with the same result, so that only skewed data pays for
     taking keys apart.
     """
-    sample = df.select(*keys).sample(min(_SAMPLE_HITS / rows, 1.0), seed=0)
-    return sample.groupBy(*keys).count().where(F.col("count") >= _SAMPLE_HITS).drop("count")
+    return df.select(*keys).where(is_sampled(rows)).groupBy(*keys).count().where(is_hot("count")).drop("count")
+
+
+def is_sampled(rows: int = HOT_KEY_ROWS) -> Column:
+    """True for the sample in which a key of `rows` rows turns up just often enough to count as hot."""
+    return F.rand(0) < _SAMPLE_HITS / rows
+
+
+def is_hot(sampled_rows: str) -> Column:
+    return F.col(sampled_rows) >= _SAMPLE_HITS
 
 
 def count_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
