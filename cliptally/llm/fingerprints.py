@@ -26,6 +26,7 @@ from cliptally.llm.arrays import (
     word_hashes,
 )
 from cliptally.llm.rows import readable
+from cliptally.storage import Steps
 
 # Terms that between one document in 5 and one in 5,000 has.
 IDF_BAND = (log(5), log(5000))
@@ -58,9 +59,11 @@ class Fingerprinter:
         min_terms: int = 8,
         max_terms: int = 16_000_000,
     ) -> None:
-        terms = _terms_in_band(docs, *idf_band).limit(max_terms + 1).toArrow()["term"].to_numpy()
-        if len(terms) > max_terms:
-            raise ValueError(f"The band holds more than {max_terms} terms; lower its upper end.")
+        with Steps(docs.sparkSession) as steps:
+            in_band = steps.keep(_terms_in_band(docs, *idf_band).select("term"))
+            if in_band.count() > max_terms:
+                raise ValueError(f"The band holds more than {max_terms} terms; lower its upper end.")
+            terms = in_band.toArrow()["term"].to_numpy()
         self._lexicon = docs.sparkSession.sparkContext.broadcast(np.sort(terms.view(np.uint64)))
         self._shares, self._min_terms = tuple(shares), min_terms
 
