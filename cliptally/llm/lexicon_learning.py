@@ -2,7 +2,7 @@
 
 A word or stem enters the lexicon if toxic documents have it far more often than others, and more so than the
 best of so many terms would by chance. Its weight follows the toxic share of its documents, and a logistic
-regression sets the common scale and the bias so that scores are probabilities. A second round looks only at
+regression sets the common scale and the bias so that scores are probabilities. A second pass looks only at
 the toxic documents that are still missed, where rarer terms stand out.
 """
 
@@ -25,7 +25,7 @@ from cliptally.operators.joins import lookup
 from cliptally.storage import Steps
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_ROUNDS = 2
+_PASSES = 2
 # A term's toxic share must lie at least this far along the way from the base rate to 1.
 _LEAST_LIFT = 0.25
 _LONGEST_WORD = 40
@@ -52,7 +52,7 @@ def learn_lexicon(
         examples = steps.keep(_examples(docs, labels, max_labelled))
         clean = steps.keep(_summed(_term_counts(examples.where(F.col("toxic") == 0))))
         lexicon, shares = Lexicon({}, exceptions), {}
-        for _ in range(_ROUNDS):
+        for _ in range(_PASSES):
             missed = drop_toxic(examples.where(F.col("toxic") == 1), lexicon)
             counts = steps.keep(_summed(clean.unionByName(_term_counts(missed))).where(F.col("total") > 1))
             found = dict(_telling_terms(counts).limit(max_terms - len(shares)).collect())

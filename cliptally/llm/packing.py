@@ -17,7 +17,7 @@ _BROADCAST_SLOTS = 1_000_000
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, max_depth: int = 4, seed: int = 0) -> DataFrame:
     """Give each piece of `token_pieces` a `sequence_id` and an `offset`, filling as few sequences as possible.
 
-    Only the histogram of `length` comes to the driver, which plans with patterns of up to `max_depth` pieces.
+    Only the histogram of `length` is collected, to plan with patterns of up to `max_depth` pieces.
     The pieces of each length are then numbered in shuffled order, and the n-th takes the n-th place planned
     for that length. Sequences are numbered from 0 and have no gaps.
 

@@ -54,7 +54,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
         addresses = rows.select("address").union(classes.select("address"))
         ruled = steps.keep(_winning_rules(addresses, rules, steps))
         decisions = steps.result(ruled.unionByName(_inherited_blocks(classes, ruled), allowMissingColumns=True))
-    judged = lookup(rows, decisions, ["address"]).select("*", "address.host", "address.path")
+    # Addresses compress so well that a table of them could pass for small enough to broadcast.
+    judged = lookup(rows, decisions.hint("merge"), ["address"]).select("*", "address.host", "address.path")
     judged = judged.withColumn("verdict", F.coalesce("verdict", F.lit(ALLOW)))
     return unwrap(judged, "host", "path", "rule", "verdict", "blocked_through")
 
@@ -66,14 +67,14 @@ def alias_links(pages: DataFrame) -> DataFrame:
     """
     tags = F.regexp_extract_all(F.regexp_replace("html", _HIDDEN_MARKUP, ""), F.lit(_LINK_OR_META_TAG), 0)
     tag = F.col("tag")
-    reference = F.when(tag.rlike(_IS_CANONICAL), F.regexp_extract(tag, _HREF, 1)).when(
+    href = F.when(tag.rlike(_IS_CANONICAL), F.regexp_extract(tag, _HREF, 1)).when(
         tag.rlike(_IS_REFRESH), F.regexp_extract(tag, _REFRESH_TARGET, 1)
     )
     return (
         pages.select("url", F.explode(tags).alias("tag"))
-        .select("url", F.replace(reference, F.lit("&amp;"), F.lit("&")).alias("reference"))
-        .where(F.col("reference") != "")
-        .select("url", _resolve(F.col("url"), F.col("reference")).alias("target"))
+        .select("url", F.replace(href, F.lit("&amp;"), F.lit("&")).alias("href"))
+        .where(F.col("href") != "")
+        .select("url", _resolve(F.col("url"), F.col("href")).alias("target"))
     )
 
 
@@ -86,16 +87,16 @@ def _address(url: str) -> Column:
     return F.struct(_ascii_lower(host).alias("host"), path.alias("path"), query.alias("query"))
 
 
-def _resolve(base: Column, reference: Column) -> Column:
-    """The absolute form of a reference on the page at `base`."""
+def _resolve(base: Column, href: Column) -> Column:
+    """The absolute form of a link on the page at `base`."""
     origin, base_path = F.regexp_extract(base, r"^.*?://[^/?#]*", 0), F.regexp_extract(base, _URL_PARTS, 2)
-    path, rest = (F.regexp_extract(reference, r"^([^?#]*)(.*)", part) for part in (1, 2))
+    path, rest = (F.regexp_extract(href, r"^([^?#]*)(.*)", part) for part in (1, 2))
     folder = F.when(base_path == "", "/").otherwise(F.regexp_extract(base_path, r"(?s)^.*/", 0))
     rooted = F.when(path == "", base_path).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.regexp_extract(base, r"^[^:]*:", 0), reference))
-        .when(reference.startswith("#"), base)
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(F.regexp_extract(base, r"^[^:]*:", 0), href))
+        .when(href.startswith("#"), base)
         .otherwise(F.concat(origin, _without_dot_segments(rooted), rest))
     )
 
