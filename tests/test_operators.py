@@ -39,7 +39,7 @@ def test_upsert_replaces_whole_keys(spark, existing, batch):
 
 
 def test_copies_survive_folding_and_restoring(spark):
-    sizes = [1, 2, skew.COPIES_IN_PLACE, skew.COPIES_IN_PLACE + 1, 4_099]
+    sizes = [1, 2, 3, 100, 101, 4_099]
     rows = frame(spark, [(size, None) for size in sizes for _ in range(size)], size="int", value="int")
     restored = skew.restore_copies(skew.count_copies(rows, ["size"]))
     counted = restored.groupBy("size", "value").agg(F.count("*"), F.count_if(skew.IS_FIRST_COPY))
