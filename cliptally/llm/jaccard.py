@@ -42,7 +42,7 @@ from cliptally.operators.skew import spread_for_expansion
 from cliptally.storage import Steps
 
 _SUBSET_SIZE, _BLOCK_SHINGLES = 2, 1 << 18
-# The boundary is sought among sizes up to this one, which bounds the cost table on the driver.
+# The boundary is sought among sizes up to this one, which bounds the collected cost table.
 _LARGEST_BOUNDARY = 64
 # In a block a set counts as at least so many shingles, which bounds the number of sets in it.
 _LEAST_WEIGHT = 512
@@ -95,11 +95,14 @@ def _groups_by_key(
         raise ValueError("The threshold must lie in (0, 1], and shingles and subsets must not be empty.")
     similarity = Similarity(width, Fraction(threshold).limit_denominator(10**6), subset_size)
     with Steps(texts.sparkSession) as steps:
-        rows = steps.keep(profiles(texts, similarity))
-        sets = steps.keep(_distinct_sets(rows))
-        housed = steps.keep(_in_blocks(steps.keep(_shared_prefixes(sets)), block_shingles))
+        with Steps(texts.sparkSession) as wide:
+            rows = wide.keep(profiles(texts, similarity))
+            sets = wide.keep(_distinct_sets(rows))
+            housed = steps.keep(_in_blocks(wide.keep(_shared_prefixes(sets)), block_shingles))
+            rows, sets = steps.keep(rows.drop("prefix")), steps.keep(sets.drop("prefix"))
         visits = steps.keep(_visits(housed, similarity, boundary, steps))
-        forest = steps.keep(_verify(texts, sets, _seats(housed, visits, block_shingles), similarity))
+        seated = steps.keep(_with_whole_sets(_seats(housed, visits, block_shingles), sets, texts, similarity))
+        forest = steps.keep(_verify(seated, similarity))
         return steps.result(_groups(rows, sets, forest))
 
 
@@ -126,7 +129,7 @@ def _shared_prefixes(sets: DataFrame) -> DataFrame:
         .groupBy("set_id")
         .agg(F.collect_list("key").alias("shared"), F.max(F.struct("count", "key"))["key"].alias("home"))
     )
-    return shared.join(sets.select("set_id", "n_shingles", "needed"), "set_id").where(F.size("shared") >= F.col("needed"))
+    return shared.join(sets.select("set_id", "n_shingles", "needed"), "set_id").where("size(shared) >= needed")
 
 
 def _weight() -> Column:
@@ -225,15 +228,19 @@ def _seats(sets: DataFrame, visits: DataFrame, block_shingles: int) -> DataFrame
     return residents.union(visitors).groupBy("set_id").agg(F.collect_list(seat).alias("seats"))
 
 
-def _verify(texts: DataFrame, sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare whole sets tile by tile. A linked set gets its links there and the `root` that they lead to."""
+def _with_whole_sets(seats: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whole sets are larger than their texts, so they are made again for the few that need them."""
     wanted = seats.join(sets.select("set_id", "copies", "first.row_key"), "set_id")
     chosen = texts.dropDuplicates(["row_key"]).join(wanted, "row_key").select("set_id", "copies", "seats", "text")
-    whole = chosen.mapInArrow(
+    return chosen.mapInArrow(
         partial(_whole_sets, similarity=similarity),
         "set_id bigint, copies bigint, seats array<struct<tile: bigint, role: int>>, shingles binary",
     )
-    tiles = spread_for_expansion(whole.select(F.inline("seats"), "set_id", "copies", "shingles"), "tile")
+
+
+def _verify(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare whole sets tile by tile. A linked set gets its links there and the `root` that they lead to."""
+    tiles = spread_for_expansion(seated.select(F.inline("seats"), "set_id", "copies", "shingles"), "tile")
     return tiles.sortWithinPartitions("tile", "role").mapInArrow(
         partial(_compare_tiles, similarity=similarity), "set_id bigint, root bigint, n_links bigint"
     )
