@@ -1,13 +1,13 @@
 """Learning a toxicity lexicon from labelled documents.
 
 A word or stem enters the lexicon if toxic documents have it far more often than others, and more so than the
-best of so many terms would by chance. Its weight follows the toxic share of its documents, and a logistic
+best of so many terms would by chance. Its weight follows the toxic share of its uses, and a logistic
 regression sets the common scale and the bias so that scores are probabilities. A second pass looks only at
 the toxic documents that are still missed, where rarer terms stand out.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -58,11 +58,20 @@ def learn_lexicon(
             found = dict(_telling_terms(counts).limit(max_terms - len(shares)).collect())
             if not found:
                 break
-            shares = found | shares
+            shares = _without_redundant(Counter(shares) | Counter(found))
             lexicon = _calibrated(Lexicon(shares, exceptions, bias=0.0), examples)
     return lexicon
 
 
+def _without_redundant(shares: Mapping[str, float]) -> dict[str, float]:
+    """Leave out the terms that tell no more than a shorter stem of theirs, which then matches in their place."""
+
+    def best_stem(term: str) -> float:
+        return max(shares.get(f"{term[:n]}*", 0) for n in _STEM_LENGTHS if f"{term[:n]}*" != term)
+
+    return {term: share for term, share in shares.items() if share > best_stem(term)}
+
+
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     loads = examples.select(log_odds(lexicon), "toxic").toArrow()
     bias, scale = _fit_logistic(*(column.to_numpy() for column in loads.columns))
@@ -96,14 +105,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem, the number of toxic texts and of all texts that have it."""
+    """How often toxic texts and all texts use each word and stem. Each distinct word of a text counts once."""
     folder = Folder()
     for batch in by_text_bytes(batches, _COUNTED_BYTES):
         folded, bounds, _ = folder.fold(batch["text"].to_pylist())
         toxic, total = Counter(), Counter()
         for (start, end), is_toxic in zip(pairwise(bounds), batch["toxic"].to_pylist()):
             words = {word for word in folded[start:end].split() if len(word) <= _LONGEST_WORD}
-            terms = words.union(f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n)
+            terms = [*words, *(f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n)]
             total.update(terms)
             toxic.update(terms if is_toxic else ())
         if total:
@@ -119,7 +128,7 @@ def _telling_terms(counts: DataFrame) -> DataFrame:
     base_rate = counts.agg(F.sum("toxic") / F.sum("total")).first()[0]
     if base_rate is None or not 0 < base_rate < 1:
         return counts.select("term", "toxic").limit(0)
-    # There are few distinct counts: at most as many as there are examples.
+    # There are few distinct counts: fewer than the square root of twice their sum.
     rivals = counts.groupBy("total").agg(F.sum(F.count("*")).over(Window.orderBy(F.desc("total"))).alias("rivals"))
     toxic, total = F.col("toxic"), F.col("total")
     share, clean = toxic / total, total - toxic
