@@ -124,8 +124,9 @@ def _repeated_stretches(texts: DataFrame, window: int, max_bucket_runs: int, ste
             .agg(F.min(F.struct("row_key", "start")).alias("first"), F.count("*").alias("copies"))
             .select("*", "first.*")
         )
-        copies = lookup(crowded, distinct.where(F.col("copies") > 1).select("bytes"), ["bytes"], "left_semi")
-        repeated.append(copies.select(covered))
+        # Such text takes little room on disk but much in memory, so it must not pass for small enough to broadcast.
+        copied = distinct.where(F.col("copies") > 1).select("bytes").hint("merge")
+        repeated.append(steps.keep(lookup(crowded, copied, ["bytes"], "left_semi").select(covered)))
         if band == 1:
             break
         band = -(-band // _BANDS_PER_SPLIT)
