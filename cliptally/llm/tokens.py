@@ -2,12 +2,13 @@
 
 A vocabulary is a `.json` file of the `tokenizers` library or a `.model` file of SentencePiece, on any file
 system that Spark can reach. Texts are split only at *safe boundaries*, the single spaces between two words.
-No token of a vocabulary that splits on white space first spans one, so the parts give the ids of the whole.
+No token of a vocabulary that splits on white space first spans one, so the parts give the ids of the whole, and
+a part that recurs is encoded once. With any other vocabulary, texts are encoded in one piece.
 """
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
 
@@ -36,13 +37,15 @@ from cliptally.storage import Location
 
 # Within so many bytes of text, each distinct word is encoded once.
 _WORD_CACHE_BYTES = 1 << 25
-_WORDS_PER_CALL = 1 << 8
+_BYTES_PER_CALL = 1 << 12
 _WORDS_PER_BATCH = 1 << 17
 
 # A word of one token, and the words that can stand between two of it with safe boundaries on both sides.
 _MARKER = "~"
 _PLAIN_WORD = r"[\pL\pN\pP]([^~]*[\pL\pN\pP])?"
 
+_TRIAL_TEXT = "One of the best, in a way: it's 12 345 (or so).\n\nIt is to be  seen"
+
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # The first of the three bytes of the mark that SentencePiece reads as a space.
@@ -58,12 +61,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def count_tokens(docs: DataFrame, vocabulary: str, part_bytes: int = 1 << 13, batch_bytes: int = 1 << 17) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = _BYTES_PER_CALL) -> DataFrame:
     """Add `n_tokens`, the length of each whole text without begin, end or padding tokens.
 
-    Long texts are split into parts of about `part_bytes`, and the encoder gets about `batch_bytes` at a time
-    however the bytes fall among rows. Only lengths leave Python. A stretch without a safe boundary is encoded
-    in one piece, so the count is always exact. A null or empty text has 0; repeated rows are each counted.
+    Texts are split at safe boundaries, and the encoder gets about `batch_bytes` of parts at a time however the
+    bytes fall among rows. Only lengths leave Python. A stretch without a safe boundary is encoded in one piece,
+    so the count is always exact. A null or empty text has 0; repeated rows are each counted.
     """
     stored = _share(docs.sparkSession, vocabulary)
 
@@ -71,7 +74,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, part_bytes: int = 1 << 13, ba
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder.load(*stored.value)
         for texts in batches:
-            counts = [_count(encoder, texts[rows], part_bytes, batch_bytes) for rows in text_portions(texts)]
+            counts = [_count(encoder, texts[rows], batch_bytes) for rows in text_portions(texts, _WORD_CACHE_BYTES)]
             yield pa.array(np.concatenate(counts))
 
     return docs.withColumn("n_tokens", token_count(readable("text")))
@@ -92,22 +95,15 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_length: int, end_id: int)
 @dataclass(frozen=True)
 class _Encoder:
     ids: Callable[[list[str]], list[list[int]]]
-    lengths: Callable[[list[str]], Iterable[int]]
     # What stands before a word that follows a space. SentencePiece adds the space itself.
     word_prefix: str
+    has_safe_boundaries: bool = True
 
     @classmethod
     def load(cls, suffix: str, content: bytes) -> "_Encoder":
-        if suffix == ".model":
-            encode = partial(sentencepiece.SentencePieceProcessor(model_proto=content).encode, num_threads=1)
-            return cls(encode, lambda texts: map(len, encode(texts)), "")
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_buffer(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-        return cls(lambda texts: [found.ids for found in encode(texts)], lambda texts: map(len, encode(texts)), " ")
+        encoder = cls(_sentencepiece_ids(content), "") if suffix == ".model" else cls(_tokenizers_ids(content), " ")
+        whole, *parts = encoder.ids([_TRIAL_TEXT, *encoder.split(pa.array([_TRIAL_TEXT]))[0].to_pylist()])
+        return replace(encoder, has_safe_boundaries=whole == list(chain.from_iterable(parts)))
 
     def ids_one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words end to end, and how many each has."""
@@ -125,15 +121,14 @@ class _Encoder:
             return self.ids_one_by_one(words)
         return np.delete(ids, markers), np.diff(markers) - 1
 
-    def split(self, texts: pa.Array, part_bytes: int) -> tuple[pa.Array, np.ndarray]:
-        """Split texts at the first safe boundary in every `part_bytes`. Gives the parts and their number per text."""
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts between safe boundaries, mostly single words, and their number per text."""
         data, bounds = flat_bytes(texts)
         is_safe = np.zeros(len(data) + 1, bool)
-        is_safe[1:-2] = (data[1:-1] == 0x20) & (data[:-2] > 0x20)
+        is_safe[1:-2] = (data[1:-1] == 0x20) & (data[:-2] > 0x20) & self.has_safe_boundaries
         is_safe[bounds] = is_safe[bounds - 1] = False
         cuts = np.flatnonzero(is_safe)
         cuts = cuts[_OPENS_WORD[data[cuts + 1]] & (data[cuts - 3] != _SPACE_MARK_LEAD)]
-        cuts = cuts[is_first(cuts // part_bytes)]
 
         n_parts = np.diff(np.searchsorted(cuts, bounds)) + 1
         parts = binary_array(data, np.sort(np.concatenate([bounds, cuts]), kind="stable"))
@@ -142,6 +137,19 @@ class _Encoder:
         return parts.view(pa.string()), n_parts
 
 
+def _sentencepiece_ids(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+    return partial(sentencepiece.SentencePieceProcessor(model_proto=content).encode, num_threads=1)
+
+
+def _tokenizers_ids(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def _share(spark: SparkSession, vocabulary: str) -> Broadcast:
     """Send a vocabulary to the executors. Its size does not depend on the data."""
     suffix = os.path.splitext(vocabulary)[1]
@@ -152,10 +160,15 @@ def _share(spark: SparkSession, vocabulary: str) -> Broadcast:
     return spark.sparkContext.broadcast((suffix, Location(spark, uri).read_bytes()))
 
 
-def _count(encoder: _Encoder, texts: pa.Array, part_bytes: int, batch_bytes: int) -> np.ndarray:
-    parts, n_parts = encoder.split(texts, part_bytes)
-    lengths = (encoder.lengths(parts[batch].to_pylist()) for batch in text_portions(parts, batch_bytes))
-    return np.add.reduceat(np.fromiter(chain.from_iterable(lengths), np.int64), bounds_of(n_parts)[:-1])
+def _count(encoder: _Encoder, texts: pa.Array, batch_bytes: int) -> np.ndarray:
+    words, n_words = _words(encoder, texts)
+    *_, lengths = _encode_all(encoder, words.dictionary, batch_bytes)
+    return np.add.reduceat(lengths[words.indices.to_numpy()], bounds_of(n_words)[:-1])
+
+
+def _words(encoder: _Encoder, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    parts, n_parts = zip(*(encoder.split(texts[rows]) for rows in text_portions(texts)))
+    return pa.concat_arrays(parts).dictionary_encode(), np.concatenate(n_parts)
 
 
 def _pieces(
@@ -181,9 +194,8 @@ def _pieces(
 
 def _encode_by_word(encoder: _Encoder, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The ids of one slice of rows after another, with their bounds. Each distinct word is encoded once."""
-    parts, n_words = zip(*(encoder.split(texts[rows], 1) for rows in text_portions(texts)))
-    words, n_words = pa.concat_arrays(parts).dictionary_encode(), np.concatenate(n_words)
-    known_ids, known_starts, known_lengths = _encode_all(encoder, words.dictionary)
+    words, n_words = _words(encoder, texts)
+    known_ids, known_starts, known_lengths = _encode_all(encoder, words.dictionary, _BYTES_PER_CALL)
     codes, word_bounds = words.indices.to_numpy(), bounds_of(n_words)
     for rows in portions(n_words, _WORDS_PER_BATCH):
         own = codes[word_bounds[rows.start] : word_bounds[rows.stop]]
@@ -191,14 +203,16 @@ def _encode_by_word(encoder: _Encoder, texts: pa.Array) -> Iterator[tuple[slice,
         yield rows, known_ids[ranges(known_starts[own], lengths)], bounds_of(lengths)[bounds_of(n_words[rows])]
 
 
-def _encode_all(encoder: _Encoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _encode_all(encoder: _Encoder, words: pa.Array, batch_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of all words, with where each word's ids start among them and how many there are."""
     is_plain = pc.match_substring_regex(words, f"^{encoder.word_prefix}{_PLAIN_WORD}$").to_numpy(zero_copy_only=False)
+    is_plain = is_plain & encoder.has_safe_boundaries
     plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+    ways = (encoder.ids_as_one_text, words.take(plain)), (encoder.ids_one_by_one, words.take(others))
     calls = (
-        encode(words.take(chosen[first : first + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False).tolist())
-        for encode, chosen in ((encoder.ids_as_one_text, plain), (encoder.ids_one_by_one, others))
-        for first in range(0, len(chosen), _WORDS_PER_CALL)
+        encode(chosen[batch].to_numpy(zero_copy_only=False).tolist())
+        for encode, chosen in ways
+        for batch in text_portions(chosen, batch_bytes)
     )
     ids, lengths = map(np.concatenate, zip(*calls))
     places = np.argsort(np.append(plain, others), kind="stable")

@@ -22,13 +22,13 @@ def whole_text_ids(name: str, texts: list) -> list[list[int]]:
 
 def awkward_texts() -> list:
     rng = random.Random(5)
-    bits = [*"  \n\t'sa1.é\u0301\u00a0\u2009\u3000\x85\x1f語▁Σ", " ", "<|endoftext|>", "'ll", "the"]
+    bits = [*"  \n\t'sa1.,é\u0301\u00a0\u2009\u3000\x85\x1f語▁Σ", " ", "<|endoftext|>", "'ll", "the"]
     jumbles = ("".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(1500))
     return [*ODD_TEXTS, *jumbles, prose(rng, 120_000), "z" * 30_000]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
-@pytest.mark.parametrize("sizes", [{}, {"part_bytes": 3, "batch_bytes": 4000}])
+@pytest.mark.parametrize("sizes", [{}, {"batch_bytes": 50}])
 def test_counts_equal_those_of_whole_texts(spark, name, sizes):
     texts = awkward_texts()
     found = count_tokens(documents(spark, texts), vocabulary_path(name), **sizes).select("doc_id", "n_tokens")
@@ -47,6 +47,13 @@ def test_pieces_join_up_to_the_ids_of_whole_texts(spark, name):
     assert pieces == expected
 
 
+def test_a_vocabulary_whose_tokens_span_spaces_gets_whole_texts(spark, tmp_path):
+    vocabulary = {"o": 0, "f": 1, " ": 2, "t": 3, "f ": 4, "f t": 5}
+    tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary, [("f", " "), ("f ", "t")])).save(str(tmp_path / "own.json"))
+    [row] = count_tokens(documents(spark, ["of to"]), str(tmp_path / "own.json")).collect()
+    assert row.n_tokens == 3
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, ["one two", "one two", None], [1, 1, None]), "n_tokens")
     found = rows_of(count_tokens(docs, vocabulary_path(VOCABULARIES[0])))
