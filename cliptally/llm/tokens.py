@@ -1,9 +1,10 @@
 """Counting tokens and cutting documents into pieces of token ids, with a ready-made vocabulary.
 
 A vocabulary is a `.json` file of the `tokenizers` library or a `.model` file of SentencePiece, on any file
-system that Spark can reach. Texts are split only at *safe boundaries*, the single spaces between two words.
-No token of a vocabulary that splits on white space first spans one, so the parts give the ids of the whole, and
-a part that recurs is encoded once. With any other vocabulary, texts are encoded in one piece.
+system that Spark can reach. Texts are split at *safe boundaries*, which no token spans: before a single space
+between two words, and before a full stop or comma that follows a letter. The parts then give the ids of the
+whole, and a part that recurs is encoded once. Each vocabulary is first tried on a short text, and a kind of
+boundary that turns out not to be safe for it is not used.
 """
 
 import os
@@ -44,13 +45,14 @@ _WORDS_PER_BATCH = 1 << 17
 _MARKER = "~"
 _PLAIN_WORD = r"[\pL\pN\pP]([^~]*[\pL\pN\pP])?"
 
-_TRIAL_TEXT = "One of the best, in a way: it's 12 345 (or so).\n\nIt is to be  seen"
+_TRIAL_TEXT = "One of the best, in a way: it's 12 345 (or so).\n\nIt is to be  seen, e.g. at example.com."
 
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # The first of the three bytes of the mark that SentencePiece reads as a space.
 _SPACE_MARK_LEAD = 0xE2
 _OPENS_WORD = np.array([byte > 0x20 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -97,13 +99,18 @@ class _Encoder:
     ids: Callable[[list[str]], list[list[int]]]
     # What stands before a word that follows a space. SentencePiece adds the space itself.
     word_prefix: str
-    has_safe_boundaries: bool = True
+    splits_at_spaces: bool = True
+    splits_at_stops: bool = True
 
     @classmethod
     def load(cls, suffix: str, content: bytes) -> "_Encoder":
         encoder = cls(_sentencepiece_ids(content), "") if suffix == ".model" else cls(_tokenizers_ids(content), " ")
-        whole, *parts = encoder.ids([_TRIAL_TEXT, *encoder.split(pa.array([_TRIAL_TEXT]))[0].to_pylist()])
-        return replace(encoder, has_safe_boundaries=whole == list(chain.from_iterable(parts)))
+        coarser = replace(encoder, splits_at_stops=False)
+        return next(filter(cls._splits_safely, (encoder, coarser, replace(coarser, splits_at_spaces=False))))
+
+    def _splits_safely(self) -> bool:
+        whole, *parts = self.ids([_TRIAL_TEXT, *self.split(pa.array([_TRIAL_TEXT]))[0].to_pylist()])
+        return whole == list(chain.from_iterable(parts))
 
     def ids_one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words end to end, and how many each has."""
@@ -125,10 +132,15 @@ class _Encoder:
         """The parts between safe boundaries, mostly single words, and their number per text."""
         data, bounds = flat_bytes(texts)
         is_safe = np.zeros(len(data) + 1, bool)
-        is_safe[1:-2] = (data[1:-1] == 0x20) & (data[:-2] > 0x20) & self.has_safe_boundaries
-        is_safe[bounds] = is_safe[bounds - 1] = False
+        if self.splits_at_spaces:
+            at = np.flatnonzero((data[1:-1] == 0x20) & (data[:-2] > 0x20)) + 1
+            is_safe[at] = _OPENS_WORD[data[at + 1]] & (data[at - 3] != _SPACE_MARK_LEAD)
+            is_safe[bounds - 1] = False
+        if self.splits_at_stops:
+            at = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+            is_safe[at] = _IS_LETTER[data[at - 1]]
+        is_safe[bounds] = False
         cuts = np.flatnonzero(is_safe)
-        cuts = cuts[_OPENS_WORD[data[cuts + 1]] & (data[cuts - 3] != _SPACE_MARK_LEAD)]
 
         n_parts = np.diff(np.searchsorted(cuts, bounds)) + 1
         parts = binary_array(data, np.sort(np.concatenate([bounds, cuts]), kind="stable"))
@@ -206,7 +218,7 @@ def _encode_by_word(encoder: _Encoder, texts: pa.Array) -> Iterator[tuple[slice,
 def _encode_all(encoder: _Encoder, words: pa.Array, batch_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of all words, with where each word's ids start among them and how many there are."""
     is_plain = pc.match_substring_regex(words, f"^{encoder.word_prefix}{_PLAIN_WORD}$").to_numpy(zero_copy_only=False)
-    is_plain = is_plain & encoder.has_safe_boundaries
+    is_plain = is_plain & encoder.splits_at_spaces
     plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
     ways = (encoder.ids_as_one_text, words.take(plain)), (encoder.ids_one_by_one, words.take(others))
     calls = (
