@@ -53,7 +53,8 @@ def learn_lexicon(
         clean = steps.keep(_summed(_term_counts(examples.where(F.col("toxic") == 0))))
         lexicon, shares = Lexicon({}, exceptions), {}
         for _ in range(_PASSES):
-            missed = drop_toxic(examples.where(F.col("toxic") == 1), lexicon)
+            # As a step of its own, this does not need a second Python worker beside each task.
+            missed = steps.keep(drop_toxic(examples.where(F.col("toxic") == 1), lexicon))
             counts = steps.keep(_summed(clean.unionByName(_term_counts(missed))).where(F.col("total") > 1))
             found = dict(_telling_terms(counts).limit(max_terms - len(shares)).collect())
             if not found:
@@ -108,17 +109,22 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often toxic texts and all texts use each word and stem. Each distinct word of a text counts once."""
     folder = Folder()
     for batch in by_text_bytes(batches, _COUNTED_BYTES):
-        folded, bounds, _ = folder.fold(batch["text"].to_pylist())
         toxic, total = Counter(), Counter()
-        for (start, end), is_toxic in zip(pairwise(bounds), batch["toxic"].to_pylist()):
-            words = {word for word in folded[start:end].split() if len(word) <= _LONGEST_WORD}
-            terms = [*words, *(f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n)]
+        for terms, is_toxic in zip(_terms(batch["text"], folder), batch["toxic"].to_pylist()):
             total.update(terms)
             toxic.update(terms if is_toxic else ())
         if total:
             yield pa.record_batch({"term": list(total), "toxic": [toxic[t] for t in total], "total": [*total.values()]})
 
 
+def _terms(texts: pa.Array, folder: Folder) -> Iterator[list[str]]:
+    for rows in text_portions(texts):
+        folded, bounds, _ = folder.fold(texts[rows].to_pylist())
+        for start, end in pairwise(bounds):
+            words = {word for word in folded[start:end].split() if len(word) <= _LONGEST_WORD}
+            yield [*words, *(f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n)]
+
+
 def _telling_terms(counts: DataFrame) -> DataFrame:
     """The terms that mark toxic documents with their smoothed toxic shares, the best attested first.
 

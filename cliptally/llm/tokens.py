@@ -173,14 +173,20 @@ def _share(spark: SparkSession, vocabulary: str) -> Broadcast:
 
 
 def _count(encoder: _Encoder, texts: pa.Array, batch_bytes: int) -> np.ndarray:
-    words, n_words = _words(encoder, texts)
-    *_, lengths = _encode_all(encoder, words.dictionary, batch_bytes)
-    return np.add.reduceat(lengths[words.indices.to_numpy()], bounds_of(n_words)[:-1])
+    words, codes, n_words = _words(encoder, texts)
+    *_, lengths = _encode_all(encoder, words, batch_bytes)
+    return np.add.reduceat(lengths[codes], bounds_of(n_words)[:-1])
 
 
-def _words(encoder: _Encoder, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _words(encoder: _Encoder, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct parts of some texts, which of them each part is, and the number of parts per text."""
     parts, n_parts = zip(*(encoder.split(texts[rows]) for rows in text_portions(texts)))
-    return pa.concat_arrays(parts).dictionary_encode(), np.concatenate(n_parts)
+    chunks = pa.chunked_array(parts).dictionary_encode().chunks
+    distinct, codes = chunks[-1].dictionary, np.concatenate([chunk.indices for chunk in chunks])
+    # Arrow would hold on to this memory for as long as the worker lives.
+    del parts, chunks
+    pa.default_memory_pool().release_unused()
+    return distinct, codes, np.concatenate(n_parts)
 
 
 def _pieces(
@@ -206,9 +212,9 @@ def _pieces(
 
 def _encode_by_word(encoder: _Encoder, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The ids of one slice of rows after another, with their bounds. Each distinct word is encoded once."""
-    words, n_words = _words(encoder, texts)
-    known_ids, known_starts, known_lengths = _encode_all(encoder, words.dictionary, _BYTES_PER_CALL)
-    codes, word_bounds = words.indices.to_numpy(), bounds_of(n_words)
+    words, codes, n_words = _words(encoder, texts)
+    known_ids, known_starts, known_lengths = _encode_all(encoder, words, _BYTES_PER_CALL)
+    word_bounds = bounds_of(n_words)
     for rows in portions(n_words, _WORDS_PER_BATCH):
         own = codes[word_bounds[rows.start] : word_bounds[rows.stop]]
         lengths = known_lengths[own]
