@@ -53,8 +53,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
         classes = _alias_classes(edges)
         addresses = rows.select("address").union(classes.select("address"))
         ruled = steps.keep(_winning_rules(addresses, rules, steps))
-        decisions = steps.result(ruled.unionByName(_inherited_blocks(classes, ruled), allowMissingColumns=True))
-    # Addresses compress so well that a table of them could pass for small enough to broadcast.
+        # Addresses compress so well that a table of them could pass for small enough to broadcast.
+        inherited = _inherited_blocks(classes, ruled.hint("merge"))
+        decisions = steps.result(ruled.unionByName(inherited, allowMissingColumns=True))
     judged = lookup(rows, decisions.hint("merge"), ["address"]).select("*", "address.host", "address.path")
     judged = judged.withColumn("verdict", F.coalesce("verdict", F.lit(ALLOW)))
     return unwrap(judged, "host", "path", "rule", "verdict", "blocked_through")
