@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cliptally.operators.joins import without_key_in
+from cliptally.operators.sieves import sift_by_keys
 from cliptally.operators.timeseries import series, series_before, series_so_far
 
 
@@ -17,6 +18,12 @@ def upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return without_key_in(existing, batch, keys).unionByName(batch)
 
 
+def upsert_few(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`upsert` for a batch that replaces few of the rows. Nearly all the others stay out of its shuffle."""
+    affected, others = sift_by_keys(existing, batch, keys)
+    return others.unionByName(upsert(affected, batch, keys).hint("rebalance"))
+
+
 def dated_since(df: DataFrame, date: str, since: datetime.date | None) -> DataFrame:
     """The rows dated `since` or later; everything without `since`."""
     return df if since is None else df.where(F.col(date) >= since)

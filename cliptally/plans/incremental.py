@@ -15,7 +15,7 @@ from cliptally.marts.metrics import READING_KEY, daily_deltas, daily_metrics, vi
 from cliptally.operators.changes import dated_since
 from cliptally.plans.baselines import Baselines
 from cliptally.plans.loads import BEFORE_LOADS, Readings, loads_after, rows_of_load
-from cliptally.sources.warehouse import Table, Warehouse
+from cliptally.sources.warehouse import MonthlyTable, Table, Warehouse
 
 
 def video_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def snapshot_source_merge(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 def merge_loads(warehouse: Warehouse, readings: Readings) -> Table:
     """Bring the stored table of all readings up to date with every load."""
-    table = warehouse.table("merged_snapshots", partition_by="snapshot_date")
+    table = MonthlyTable(warehouse.location / "merged_snapshots", partition_by="snapshot_date")
     if table.progress() is None:
         table.replace(readings.after(BEFORE_LOADS), BEFORE_LOADS)
     for load in readings.loads_after(table.progress()):

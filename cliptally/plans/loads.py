@@ -13,6 +13,7 @@ from cliptally.marts.metrics import READING_KEY
 from cliptally.operators.changes import dated_since
 from cliptally.operators.dedupe import greatest_first, latest_per_key
 from cliptally.operators.reshape import union_all
+from cliptally.operators.sieves import sift_repeats
 from cliptally.sources.schemas import SCHEMAS
 
 BEFORE_LOADS = ""
@@ -34,10 +35,20 @@ def rows_of_load(feed: DataFrame, load_time: str, load: str) -> DataFrame:
     return feed.where(F.col(load_time) == wall_time(load))
 
 
-def last_loaded(earlier: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per reading, its last update if it has any. Copies are folded before the shuffle."""
+def last_loaded(earlier: DataFrame, updates: DataFrame, *, few_revised: bool = False) -> DataFrame:
+    """One row per reading, its last update if it has any. Copies are folded before the shuffle.
+
+    With `few_revised`, the readings that have several versions are sought first, and the others are not shuffled.
+    """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, READING_KEY, greatest_first("loaded_at"))
+
     versions = union_all([earlier, updates.select(*earlier.columns, "loaded_at")])
-    return latest_per_key(versions, READING_KEY, greatest_first("loaded_at")).drop("loaded_at")
+    if not few_revised:
+        return latest(versions).drop("loaded_at")
+    repeated, single = sift_repeats(versions, READING_KEY)
+    return single.unionByName(latest(repeated)).drop("loaded_at")
 
 
 @dataclass(frozen=True)
@@ -65,4 +76,4 @@ class Readings:
         """One row per reading dated `since` or later, as it stands after a load, by default the last."""
         recent = self.narrowed(lambda rows: dated_since(rows, "snapshot_date", since))
         updates = recent.updates if load is None else recent.updates.where(~is_after("loaded_at", load))
-        return last_loaded(recent.snapshots, updates)
+        return last_loaded(recent.snapshots, updates, few_revised=since is None)

@@ -14,12 +14,13 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cliptally.functions import ColumnOrName
-from cliptally.operators.changes import ColumnChanges, no_rows, sync_columns, upsert
-from cliptally.storage import Location, working_folder
+from cliptally.operators.changes import ColumnChanges, no_rows, sync_columns, upsert, upsert_few
+from cliptally.storage import Location, setting, working_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,9 @@ _COMMITS = "_commits"
 _WRITE = "write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How many months a task writes side by side before it has to sort the rest of its rows.
+_OPEN_MONTHS = 12
+
 
 class MissingTableError(LookupError):
     """No write of a table has finished yet."""
@@ -147,7 +151,7 @@ class Table:
         if changes:
             log.info("Changing the layout of %s: %s", self.location.uri, changes)
         with cached(batch):
-            touched = distinct_dates(batch, self.partition_by)
+            touched = distinct_dates(batch, self._partition())
             if changes.retyped or set(changes.added) & set(self._current().dropped):
                 others = sync_columns(self.read(self.partitions().keys() - touched), batch.schema)
                 self.replace(self._combined(touched, batch, combine).unionByName(others), progress)
@@ -177,10 +181,16 @@ class Table:
         if not self.partition_by:
             rows.write.parquet(written.uri)
             return written, [written.name]
-        # Rebalancing gives well-sized files and still splits a date that is too large for one task.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(written.uri)
+        self._write_partitions(rows, written)
         return written, [f"{written.name}/{name}" for name in written.names() if name.startswith(self.partition_by)]
 
+    def _partition(self) -> Column:
+        return F.col(self.partition_by)
+
+    def _write_partitions(self, rows: DataFrame, folder: Location) -> None:
+        # Rebalancing gives well-sized files and still splits a date that is too large for one task.
+        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder.uri)
+
     def _commit(self, commit: _Commit) -> None:
         (self.location / _COMMITS / f"{self._next_number()}.json").write_text(json.dumps(asdict(commit)))
 
@@ -201,6 +211,36 @@ class Table:
         return self._load(names[-1])
 
 
+class MonthlyTable(Table):
+    """A table with one partition per month of its date, for wide rows of which a batch revises few on many dates.
+
+    Rows are written by the task that holds them, without a shuffle. A file then has many days of a series, and
+    stores the text that they share once. A partition is known by the first day of its month.
+    """
+
+    def upsert(self, batch: DataFrame, keys: Sequence[str], progress: Progress = None) -> set[Partition]:
+        return self.merge(batch, lambda stored, new: upsert_few(stored, new, keys), progress)
+
+    def merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: Progress = None
+    ) -> set[Partition]:
+        """As for any table. One that was stored by day is first rewritten by month."""
+        if self.exists() and any(f"/{self.partition_by}=" in folder for folder in self._current().folders):
+            self.replace(self.read(), self.progress())
+        return super().merge(batch, combine, progress)
+
+    def read_since(self, since: datetime.date) -> DataFrame:
+        return super().read_since(since.replace(day=1)).where(F.col(self.partition_by) >= since)
+
+    def _partition(self) -> Column:
+        return F.trunc(self.partition_by, "month")
+
+    def _write_partitions(self, rows: DataFrame, folder: Location) -> None:
+        month = f"{self.partition_by}_month"
+        with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_MONTHS)):
+            rows.withColumn(month, self._partition()).write.partitionBy(month).parquet(folder.uri)
+
+
 def _date_of(folder: str) -> Partition:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else datetime.date.fromisoformat(value)
