@@ -31,8 +31,9 @@ class Incremental:
 class Model:
     """A function and the raw tables or models that are its arguments.
 
-    A mart with a `date` is stored in partitions of that column. `part_of` names a wider mart with the same
-    rows, which is read in this model's place once it is stored.
+    A mart with a `date` is stored in partitions of that column, unless it is kept `by_series`: then it is written
+    as it is computed, so that the text that all days of a clip share is neither shuffled nor stored for each.
+    `part_of` names a wider mart with the same rows, which is read in this model's place once it is stored.
     """
 
     build: Callable[..., DataFrame]
@@ -40,6 +41,7 @@ class Model:
     date: str | None = None
     incremental: Incremental | None = None
     part_of: str | None = None
+    by_series: bool = False
 
 
 VIEWS = {
@@ -65,7 +67,9 @@ MARTS = {
         Incremental(keys=("video_id", "snapshot_date"), lookback_days=3),
     ),
     "channel_growth": Model(channels.channel_growth, ["channel_subscribers"]),
-    "daily_gains": Model(gains.daily_gains, ["video_dimension", "video_snapshots", "instagram_queue"], "metric_date"),
+    "daily_gains": Model(
+        gains.daily_gains, ["video_dimension", "video_snapshots", "instagram_queue"], "metric_date", by_series=True
+    ),
     "daily_insights": Model(
         insights.daily_insights, ["stage_retention", "stage_traffic", "video_dimension"], "metric_date"
     ),
@@ -96,7 +100,7 @@ MODELS = {**VIEWS, **MARTS, **STEPS, HISTORY: Model(video_history, ["video_captu
 
 
 def mart_table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(name, partition_by=MARTS[name].date)
+    return warehouse.table(name, partition_by=None if MARTS[name].by_series else MARTS[name].date)
 
 
 class Catalog:

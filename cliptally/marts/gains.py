@@ -139,7 +139,9 @@ def publication_gains(publications: DataFrame, snapshots: DataFrame) -> DataFram
 
 
 def _days_by_series(spans: DataFrame, readings: DataFrame) -> DataFrame:
-    newest = one_per_day(readings, _READING_SERIES, "metric_date", greatest_first(*_RECENCY))
+    # Side by side, the readings of a video compress far better in the shuffle.
+    by_video = readings.sortWithinPartitions(F.xxhash64("platform_video_id"))
+    newest = one_per_day(by_video, _READING_SERIES, "metric_date", greatest_first(*_RECENCY))
     return _calendar_days(spans, newest, _READING_SERIES)
 
 

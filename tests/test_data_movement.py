@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from cliptally.definitions import definition
+from cliptally.marts import jobs
 from cliptally.operators import sieves
 from cliptally.operators.changes import upsert, upsert_few
 from cliptally.plans.incremental import snapshot_source_merge
@@ -43,3 +44,8 @@ def test_a_table_stored_by_day_goes_on_by_month(spark, tmp_path):
     assert bag(by_month.read()) == Counter([*kept, (day(2), 2)])
     assert bag(by_month.read_since(day(2))) == Counter([(day(2), 2), (day(40), 1)])
     assert set(by_month.partitions()) == {day(1), day(32), None}
+
+
+def test_the_days_of_a_publication_share_a_file(spark, steady_dir):
+    gains = jobs.daily_gains(spark, steady_dir)
+    assert gains.select("generated_video_id", "_metadata.file_path").distinct().count() == CLIPS
