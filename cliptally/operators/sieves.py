@@ -12,6 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliptally.functions import ColumnOrName
+from cliptally.storage import materialize
+
 _WORDS = 2**19
 _BITS_PER_KEY = 4
 
@@ -37,6 +40,28 @@ def sift_repeats(df: DataFrame, keys: Sequence[str]) -> Sifted:
     return _sift(df, F.xxhash64(*keys), counts.where(F.col("count") > 1))
 
 
+def drop_equal_blocks(left: DataFrame, right: DataFrame, block: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame]:
+    """Both frames without most of the blocks that they hold alike. A block is the rows that agree on `block`.
+
+    Blocks are compared by the sum of their rows' 64-bit hashes, so only those sums are shuffled.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*(part for name in right.columns for part in (F.isnull(name), F.col(name))))
+    block_hash = F.xxhash64(*block)
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(block_hash.alias("_hash"), row_hash.alias("_row")).select(
+            "_hash",
+            (sign * F.shiftright("_row", 32)).alias("_high"),
+            (sign * F.col("_row").bitwiseAND(2**32 - 1)).alias("_low"),
+        )
+
+    cancels = F.try_sum("_high").eqNullSafe(0) & F.try_sum("_low").eqNullSafe(0)
+    blocks = signed(left, 1).union(signed(right, -1)).groupBy("_hash").agg(cancels.alias("_is_equal"))
+    unequal = materialize(blocks.where("not _is_equal").select("_hash"))
+    return _sift(left, block_hash, unequal).caught, _sift(right, block_hash, unequal).caught
+
+
 def _sift(df: DataFrame, key_hash: Column, wanted: DataFrame) -> Sifted:
     hashed = F.col("_hash")
     word = hashed.bitwiseAND(_WORDS - 1)

@@ -9,6 +9,7 @@ from cliptally.marts.metrics import READING_KEY, daily_metrics
 from cliptally.marts.refresh import for_each_mart, replace_mart
 from cliptally.operators.joins import lookup
 from cliptally.operators.reshape import union_all
+from cliptally.operators.sieves import drop_equal_blocks
 from cliptally.operators.timeseries import series, series_before, series_so_far
 from cliptally.plans.incremental import daily_metrics_incremental, merge_loads
 from cliptally.plans.loads import Readings
@@ -86,7 +87,11 @@ def live_mart_rebuild(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 
 def changed_gains(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The days of each publication that two copies of the gains mart do not hold alike."""
+    """The days of each publication that two copies of the gains mart do not hold alike.
+
+    Only the weeks of a publication that may differ are joined and compared day by day.
+    """
+    old, new = drop_equal_blocks(old, new, [*PUBLICATION, F.trunc("metric_date", "week")])
     key = [*PUBLICATION, "metric_date"]
     contents = F.struct(*old.drop(*key).columns)
     pairs = old.select(*key, contents.alias("old")).join(new.select(*key, contents.alias("new")), key, "full")

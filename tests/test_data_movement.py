@@ -9,6 +9,7 @@ from cliptally.marts import jobs
 from cliptally.operators import sieves
 from cliptally.operators.changes import upsert, upsert_few
 from cliptally.plans.incremental import snapshot_source_merge
+from cliptally.plans.late_data import live_mart_rebuild
 from cliptally.sources.warehouse import MonthlyTable, Warehouse
 from tests.builders import at, bag, day, frame, write_sources
 from tests.comparison import assert_matches_sql
@@ -49,3 +50,16 @@ def test_a_table_stored_by_day_goes_on_by_month(spark, tmp_path):
 def test_the_days_of_a_publication_share_a_file(spark, steady_dir):
     gains = jobs.daily_gains(spark, steady_dir)
     assert gains.select("generated_video_id", "_metadata.file_path").distinct().count() == CLIPS
+
+
+def test_only_changed_weeks_of_the_gains_are_joined(spark, steady_dir):
+    changes = live_mart_rebuild(spark, steady_dir)
+    assert_matches_sql(changes, definition("live_mart_rebuild"), steady_dir)
+    assert 0 < rows_shuffled(changes, "old") <= 7
+
+
+def test_a_moved_null_a_moved_letter_or_a_copy_makes_blocks_unequal(spark):
+    left = [(1, "a", None), (2, "ab", ""), (3, "a", "b"), (3, "a", "b"), (None, "", None)]
+    right = [(1, None, "a"), (2, "a", "b"), (None, None, None)]
+    sides = [frame(spark, [*rows, (9, "a", "b")], block="int", x="string", y="string") for rows in (left, right)]
+    assert [bag(side) for side in sieves.drop_equal_blocks(*sides, ["block"])] == [Counter(left), Counter(right)]
