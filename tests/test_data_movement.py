@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from cliptally.definitions import definition
-from cliptally.marts import jobs
+from cliptally.marts import jobs, refresh
+from cliptally.marts.catalog import Catalog
 from cliptally.operators import sieves
 from cliptally.operators.changes import upsert, upsert_few
 from cliptally.plans.incremental import snapshot_source_merge
@@ -13,7 +14,7 @@ from cliptally.plans.late_data import live_mart_rebuild
 from cliptally.sources.warehouse import MonthlyTable, Warehouse
 from tests.builders import at, bag, day, frame, write_sources
 from tests.comparison import assert_matches_sql
-from tests.shuffles import CLIPS, READINGS, rows_shuffled, steady_tables
+from tests.shuffles import CLIPS, DAYS, READINGS, rows_shuffled, steady_tables
 from tests.stops import recorded_writes
 
 
@@ -63,3 +64,14 @@ def test_a_moved_null_a_moved_letter_or_a_copy_makes_blocks_unequal(spark):
     right = [(1, None, "a"), (2, "a", "b"), (None, None, None)]
     sides = [frame(spark, [*rows, (9, "a", "b")], block="int", x="string", y="string") for rows in (left, right)]
     assert [bag(side) for side in sieves.drop_equal_blocks(*sides, ["block"])] == [Counter(left), Counter(right)]
+
+
+@pytest.mark.parametrize(("gathered_rows", "files_per_date"), [(2 * READINGS, 1), (READINGS // 2, 2)])
+def test_a_large_mart_is_written_by_the_tasks_that_hold_its_rows(
+    spark, steady_dir, tmp_path, monkeypatch, gathered_rows, files_per_date
+):
+    monkeypatch.setattr(refresh, "GATHERED_ROWS", gathered_rows)
+    catalog = Catalog(spark, steady_dir, str(tmp_path))
+    refresh.replace_mart(catalog.using(video_snapshots=catalog["video_snapshots"].repartition(2)), "daily_metrics")
+    assert_matches_sql(catalog["daily_metrics"], definition("daily_metrics"), steady_dir)
+    assert len(catalog["daily_metrics"].inputFiles()) == files_per_date * DAYS
