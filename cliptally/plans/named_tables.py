@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliptally.marts import staging, videos
-from cliptally.marts.catalog import MARTS, Catalog
+from cliptally.marts.catalog import Catalog
 from cliptally.marts.refresh import for_each_mart
 from cliptally.operators.reshape import union_all
 from cliptally.sources.files import source_location
@@ -85,8 +85,5 @@ def publish_models(spark: SparkSession, warehouse_dir: str | None, schemas: Sche
 
 
 def _store(catalog: Catalog, name: str) -> Location:
-    """Write a mart as one flat folder, which a catalog can switch to in one step. Files still go by date."""
-    rows, date = catalog.derive(name), MARTS[name].date
-    if date:
-        rows = rows.hint("rebalance", date).sortWithinPartitions(date)
-    return catalog.warehouse.table(name).replace(rows)
+    """Write a mart as one flat folder, which a catalog can switch to in one step. Rows stay in the order computed."""
+    return catalog.warehouse.table(name).replace(catalog.derive(name))

@@ -12,6 +12,8 @@ from cliptally.sources.metastore import Schema
 from cliptally.sources.warehouse import Warehouse
 from tests.builders import bag, day, frame, land_file, write_sources
 from tests.comparison import assert_matches_sql
+from tests.shuffles import rows_shuffled, steady_tables
+from tests.stops import recorded_writes
 
 
 @pytest.fixture
@@ -59,3 +61,10 @@ def test_a_table_follows_new_columns_but_a_foreign_one_is_left_alone(spark, tmp_
     with pytest.raises(FileExistsError, match="not published from here"):
         schema.point_table("theirs", stored.replace(rows), rows.schema)
     assert spark.table(schema.qualified("theirs")).count() == 3
+
+
+def test_finished_rows_are_not_shuffled_to_be_published(spark, tmp_path, schemas):
+    with recorded_writes() as writes:
+        marts_catalog_publish(spark, write_sources(tmp_path, **steady_tables()), schemas=schemas)
+    assert rows_shuffled(dict(writes)["daily_metrics"], "engagement_rate") == 0
+    assert rows_shuffled(dict(writes)["daily_gains"], "views_gain") == 0
