@@ -71,7 +71,7 @@ MARTS = {
         gains.daily_gains, ["video_dimension", "video_snapshots", "instagram_queue"], "metric_date", by_series=True
     ),
     "daily_insights": Model(
-        insights.daily_insights, ["stage_retention", "stage_traffic", "video_dimension"], "metric_date"
+        insights.daily_insights, ["stage_retention", "stage_traffic", "video_dimension"], "metric_date", by_series=True
     ),
     "performance_summary": Model(
         scorecard.performance_summary, ["generated_videos", "daily_metrics", "stage_traffic", "stage_retention"]

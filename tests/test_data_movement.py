@@ -75,3 +75,8 @@ def test_a_large_mart_is_written_by_the_tasks_that_hold_its_rows(
     refresh.replace_mart(catalog.using(video_snapshots=catalog["video_snapshots"].repartition(2)), "daily_metrics")
     assert_matches_sql(catalog["daily_metrics"], definition("daily_metrics"), steady_dir)
     assert len(catalog["daily_metrics"].inputFiles()) == files_per_date * DAYS
+
+
+def test_the_insights_of_a_video_share_a_file(spark, steady_dir):
+    insights = jobs.daily_insights(spark, steady_dir)
+    assert (insights.count(), len(insights.inputFiles())) == (DAYS, 1)
