@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cliptally.marts.platforms import platform_views
 from cliptally.marts.videos import is_published
 from cliptally.operators.joins import all_present, lookup
-from cliptally.operators.skew import LANE, count_copies, restore_copies, split_hot_keys
+from cliptally.operators.skew import LANE, ROWS_PER_LANE, count_copies, hot_keys, restore_copies, split_hot_keys
 from cliptally.operators.timeseries import counter_deltas
 
 READING_KEY = ("video_id", "channel_type", "snapshot_date")
@@ -73,17 +73,19 @@ def youtube_plans(videos: DataFrame) -> DataFrame:
 def views_by_age(deltas: DataFrame, plans: DataFrame, in_lanes: bool = False) -> DataFrame:
     """Pair each YouTube reading with every plan of its video that is not later, keeping the plan's columns.
 
-    Equal plans are joined as one row with a count, and repeated only once the pairs are spread over all
-    tasks. The calendar bounds a video's distinct dates; if other columns give it very many distinct plans,
-    join them `in_lanes`.
+    If a video has very many plans, equal ones are joined as one row with a count, and repeated only once the
+    pairs are spread over all tasks. The calendar bounds a video's distinct dates; if other columns give it very
+    many distinct plans, join them `in_lanes`.
     """
     carried = plans.drop("video_id", "publish_date").columns
-    counted, readings, keys = count_copies(plans), deltas.where(F.col("channel_type") == "youtube"), ["video_id"]
+    readings, keys = deltas.where(F.col("channel_type") == "youtube"), ["video_id"]
+    is_crowded = not hot_keys(plans, keys, ROWS_PER_LANE).isEmpty()
+    offered = count_copies(plans) if is_crowded else plans
     if in_lanes:
-        counted, readings = split_hot_keys(counted, readings, keys, spread_by=plans.columns)
+        offered, readings = split_hot_keys(offered, readings, keys, spread_by=plans.columns)
         keys = [*keys, LANE]
-    paired = lookup(readings, counted, keys, "inner", condition=F.col("snapshot_date") >= F.col("publish_date"))
-    return restore_copies(paired).select(
+    paired = lookup(readings, offered, keys, "inner", condition=F.col("snapshot_date") >= F.col("publish_date"))
+    return (restore_copies(paired) if is_crowded else paired).select(
         "video_id",
         "snapshot_date",
         "publish_date",

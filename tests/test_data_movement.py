@@ -80,3 +80,7 @@ def test_a_large_mart_is_written_by_the_tasks_that_hold_its_rows(
 def test_the_insights_of_a_video_share_a_file(spark, steady_dir):
     insights = jobs.daily_insights(spark, steady_dir)
     assert (insights.count(), len(insights.inputFiles())) == (DAYS, 1)
+
+
+def test_lifecycle_rows_are_not_spread_again_unless_a_video_is_crowded(spark, steady_dir):
+    assert rows_shuffled(Catalog(spark, steady_dir)["video_lifecycle"], "publish_date") == CLIPS
