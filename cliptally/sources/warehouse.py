@@ -29,6 +29,7 @@ Progress = int | str | None
 
 _COMMITS = "_commits"
 _WRITE = "write="
+_CODEC = "zstd"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # How many months a task writes side by side before it has to sort the rest of its rows.
@@ -184,7 +185,7 @@ class Table:
         """Write rows to a fresh folder. Returns it, and the folders that a commit has to list for it."""
         written = self.location / f"{_WRITE}{self._next_number()}_{uuid.uuid4().hex[:8]}"
         if not self.partition_by:
-            rows.write.parquet(written.uri)
+            rows.write.parquet(written.uri, compression=_CODEC)
             return written, [written.name]
         self._write_partitions(rows, written)
         return written, [f"{written.name}/{name}" for name in written.names() if name.startswith(self.partition_by)]
@@ -196,7 +197,7 @@ class Table:
         if self.gather_dates:
             # Rebalancing gives well-sized files and still splits a date that is too large for one task.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(folder.uri)
+        rows.write.partitionBy(self.partition_by).parquet(folder.uri, compression=_CODEC)
 
     def _commit(self, commit: _Commit) -> None:
         (self.location / _COMMITS / f"{self._next_number()}.json").write_text(json.dumps(asdict(commit)))
@@ -245,7 +246,7 @@ class MonthlyTable(Table):
     def _write_partitions(self, rows: DataFrame, folder: Location) -> None:
         month = f"{self.partition_by}_month"
         with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_MONTHS)):
-            rows.withColumn(month, self._partition()).write.partitionBy(month).parquet(folder.uri)
+            rows.withColumn(month, self._partition()).write.partitionBy(month).parquet(folder.uri, compression=_CODEC)
 
 
 def _date_of(folder: str) -> Partition:

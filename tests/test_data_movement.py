@@ -84,3 +84,10 @@ def test_the_insights_of_a_video_share_a_file(spark, steady_dir):
 
 def test_lifecycle_rows_are_not_spread_again_unless_a_video_is_crowded(spark, steady_dir):
     assert rows_shuffled(Catalog(spark, steady_dir)["video_lifecycle"], "publish_date") == CLIPS
+
+
+@pytest.mark.parametrize("partition_by", [None, "date"])
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path, partition_by):
+    table = Warehouse(spark, tmp_path).table("figures", partition_by)
+    table.replace(frame(spark, [(day(1), 1)], date="date", value="int"))
+    assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
