@@ -1,6 +1,6 @@
 """The tests that every build runs: 53 on single columns and ten assertions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,6 +12,7 @@ from cliptally.marts.channels import CONTENT_BUCKETS
 from cliptally.marts.gains import COMPLETENESS, GAIN
 from cliptally.marts.platforms import TRACKED_PLATFORMS
 from cliptally.operators.reshape import union_all
+from cliptally.operators.sieves import sift_repeats
 from cliptally.plans.run_report import run_report
 from cliptally.quality import mart_audits as audits
 from cliptally.quality.checks import ColumnTests, check_grain, check_non_negative
@@ -71,13 +72,18 @@ class Assertion:
         return findings.agg(F.expr(self.failures).alias("failures"))
 
 
+def _grain_audit(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A stored mart is cheap to read twice, so only the keys that may repeat are shuffled."""
+    return lambda mart: check_grain(sift_repeats(mart, keys).caught, keys)
+
+
 ASSERTIONS = {
-    "gains_unique": Assertion("daily_gains", lambda gains: check_grain(gains, audits.GAINS_GRAIN)),
+    "gains_unique": Assertion("daily_gains", _grain_audit(audits.GAINS_GRAIN)),
     "gains_non_negative": Assertion("daily_gains", lambda gains: check_non_negative(gains, list(GAIN.values()))),
     "gains_reconcile": Assertion("daily_gains", audits.reconcile_gains, failures="coalesce(sum(mismatches), 0)"),
-    "insights_unique": Assertion("daily_insights", lambda insights: check_grain(insights, audits.INSIGHTS_GRAIN)),
+    "insights_unique": Assertion("daily_insights", _grain_audit(audits.INSIGHTS_GRAIN)),
     "traffic_buckets": Assertion("daily_insights", audits.unbalanced_traffic_buckets),
-    "deltas_unique": Assertion("daily_deltas", lambda deltas: check_grain(deltas, audits.DELTAS_GRAIN)),
+    "deltas_unique": Assertion("daily_deltas", _grain_audit(audits.DELTAS_GRAIN)),
     "engagement_rate": Assertion("daily_metrics", audits.implausible_engagement),
     "content_types": Assertion("content_type_daily", audits.invalid_content_days),
     "weighted_retention": Assertion(

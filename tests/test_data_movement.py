@@ -11,6 +11,7 @@ from cliptally.operators import sieves
 from cliptally.operators.changes import upsert, upsert_few
 from cliptally.plans.incremental import snapshot_source_merge
 from cliptally.plans.late_data import live_mart_rebuild
+from cliptally.quality.suite import ASSERTIONS
 from cliptally.sources.warehouse import MonthlyTable, Warehouse
 from tests.builders import at, bag, day, frame, write_sources
 from tests.comparison import assert_matches_sql
@@ -91,3 +92,9 @@ def test_stored_tables_are_compressed_with_zstd(spark, tmp_path, partition_by):
     table = Warehouse(spark, tmp_path).table("figures", partition_by)
     table.replace(frame(spark, [(day(1), 1)], date="date", value="int"))
     assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
+
+
+def test_a_grain_assertion_shuffles_only_repeated_keys(spark, steady_dir):
+    repeated = ASSERTIONS["deltas_unique"].audit(jobs.daily_deltas(spark, steady_dir))
+    assert bag(repeated) == Counter([(f"yt{CLIPS - 1}", "b1", "youtube", day(DAYS), 2)])
+    assert rows_shuffled(repeated, "video_id") == 1
