@@ -8,9 +8,10 @@ from cliptally.marts.platforms import TRACKED_PLATFORMS
 from cliptally.marts.videos import newest_records
 from cliptally.operators.joins import all_present, lookup
 from cliptally.operators.reshape import union_all
+from cliptally.operators.sieves import sift_repeats
 from cliptally.operators.skew import COPIES, IS_FIRST_COPY, count_copies, restore_copies
 from cliptally.sources.files import read_source, source_location
-from cliptally.sources.schemas import MART_SOURCES
+from cliptally.sources.schemas import MART_SOURCES, SCHEMAS
 from cliptally.sources.warehouse import Table, Warehouse
 from cliptally.storage import Steps, working_folder
 
@@ -59,7 +60,9 @@ def source_quarantine(
 
 def screen(rows: DataFrame, name: str) -> DataFrame:
     """Each distinct `row` of a raw table with its number of `copies` and the `outcome` of the first of them."""
-    distinct = count_copies(rows.select(F.struct("*").alias("row"), _outcome(name).alias("outcome")))
+    judged = [F.struct("*").alias("row"), _outcome(name).alias("outcome")]
+    repeated, single = sift_repeats(rows.select(*judged), [f"row.{column}" for column in SCHEMAS[name]])
+    distinct = count_copies(repeated).unionByName(single.withColumn(COPIES, F.lit(1)))
     if name != "generated_videos":
         return distinct
     newest = newest_records(rows.select(*_RECORD)).withColumn("is_newest", F.lit(True))

@@ -11,6 +11,7 @@ from cliptally.operators import sieves
 from cliptally.operators.changes import upsert, upsert_few
 from cliptally.plans.incremental import snapshot_source_merge
 from cliptally.plans.late_data import live_mart_rebuild
+from cliptally.quality.quarantine import screen
 from cliptally.quality.suite import ASSERTIONS
 from cliptally.sources.warehouse import MonthlyTable, Warehouse
 from tests.builders import at, bag, day, frame, write_sources
@@ -98,3 +99,9 @@ def test_a_grain_assertion_shuffles_only_repeated_keys(spark, steady_dir):
     repeated = ASSERTIONS["deltas_unique"].audit(jobs.daily_deltas(spark, steady_dir))
     assert bag(repeated) == Counter([(f"yt{CLIPS - 1}", "b1", "youtube", day(DAYS), 2)])
     assert rows_shuffled(repeated, "video_id") == 1
+
+
+def test_screening_shuffles_only_repeated_rows(spark, steady_dir):
+    screened = screen(Catalog(spark, steady_dir)["video_snapshots"], "video_snapshots")
+    assert bag(screened.select("copies")) == Counter({(1,): READINGS - 1, (2,): 1})
+    assert rows_shuffled(screened, "row") == 1
