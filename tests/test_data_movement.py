@@ -9,6 +9,7 @@ from cliptally.marts import jobs, refresh
 from cliptally.marts.catalog import Catalog
 from cliptally.operators import sieves
 from cliptally.operators.changes import upsert, upsert_few
+from cliptally.operators.dedupe import without_copies
 from cliptally.plans.incremental import snapshot_source_merge
 from cliptally.plans.late_data import live_mart_rebuild
 from cliptally.quality.quarantine import screen
@@ -105,3 +106,9 @@ def test_screening_shuffles_only_repeated_rows(spark, steady_dir):
     screened = screen(Catalog(spark, steady_dir)["video_snapshots"], "video_snapshots")
     assert bag(screened.select("copies")) == Counter({(1,): READINGS - 1, (2,): 1})
     assert rows_shuffled(screened, "row") == 1
+
+
+def test_dropping_copies_groups_only_repeated_rows(spark, steady_dir):
+    readings = Catalog(spark, steady_dir)["video_snapshots"]
+    assert bag(without_copies(readings)) == bag(readings.distinct())
+    assert rows_shuffled(without_copies(readings), "video_id") == 1
