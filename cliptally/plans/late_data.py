@@ -38,11 +38,12 @@ def incremental_drift(spark: SparkSession, source_dir: str, warehouse_dir: str |
 def drift_by_date(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Per date, the keys that the stored metrics lack, hold with outdated values, or should no longer hold.
 
-    Rows are compared by a hash, so only keys cross the network.
+    Rows are compared by a hash, and only the keys of those that may differ cross the network.
     """
     keys = MARTS["daily_metrics"].incremental.keys
     # The rate follows from the other columns, and as text its 0.0 and -0.0 would differ.
     contents = F.xxhash64(F.to_json(F.struct(*rebuilt.drop("engagement_rate").columns)))
+    stored, rebuilt = drop_equal_blocks(stored, rebuilt.drop("engagement_rate"), keys)
     sides = [stored.select(*keys, contents.alias("stored")), rebuilt.select(*keys, contents.alias("rebuilt"))]
     compared = union_all(sides).groupBy(*keys).agg(F.max("stored").alias("stored"), F.max("rebuilt").alias("rebuilt"))
     return (

@@ -11,7 +11,7 @@ from cliptally.operators import sieves
 from cliptally.operators.changes import upsert, upsert_few
 from cliptally.operators.dedupe import without_copies
 from cliptally.plans.incremental import snapshot_source_merge
-from cliptally.plans.late_data import live_mart_rebuild
+from cliptally.plans.late_data import incremental_drift, live_mart_rebuild
 from cliptally.quality.quarantine import screen
 from cliptally.quality.suite import ASSERTIONS
 from cliptally.sources.warehouse import MonthlyTable, Warehouse
@@ -112,3 +112,9 @@ def test_dropping_copies_groups_only_repeated_rows(spark, steady_dir):
     readings = Catalog(spark, steady_dir)["video_snapshots"]
     assert bag(without_copies(readings)) == bag(readings.distinct())
     assert rows_shuffled(without_copies(readings), "video_id") == 1
+
+
+def test_drift_shuffles_only_the_keys_that_may_differ(spark, steady_dir):
+    drift = incremental_drift(spark, steady_dir)
+    assert bag(drift) == Counter([(day(2), 0, 1, 0)])
+    assert 0 < rows_shuffled(drift, "video_id") < CLIPS
