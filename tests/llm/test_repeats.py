@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cliptally.llm import repeats
 from cliptally.llm.jobs import repeated_passages
 from cliptally.llm.repeats import cut_repeats, without_repeats
+from cliptally.storage import Steps
+from tests.builders import configured
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_own_columns_kept,
@@ -63,6 +66,42 @@ def test_cuts_agree_with_brute_force(spark, window, max_bucket_runs):
     assert {row["text"]: (row["removed_spans"], row["kept_bytes"]) for row in found} == brute_force(texts, window)
 
 
+def test_small_steps_are_not_stored_as_a_file_per_shuffle_partition(spark, monkeypatch):
+    write, n_files = Steps._write, []
+
+    def counting_write(steps, df, folder):
+        stored = write(steps, df, folder)
+        n_files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(Steps, "_write", counting_write)
+    rng, cores = random.Random(3), spark.sparkContext.defaultParallelism
+    article = prose(rng, 150)
+    texts = [*[article] * 40, *(edited(rng, article, 1) for _ in range(16 * cores))]
+    settings = {"spark.sql.shuffle.partitions": str(4 * cores), "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, settings | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(cut_repeats(documents(spark, texts), max_bucket_runs=32))
+    assert {row["text"]: (row["removed_spans"], row["kept_bytes"]) for row in found} == brute_force(texts, 400)
+    assert max(n_files) <= cores
+
+
+def test_texts_are_searched_in_small_batches(spark, monkeypatch):
+    anchor_runs, key = repeats._anchor_runs, "spark.sql.execution.arrow.maxBytesPerBatch"
+    n_rows, n_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting_anchor_runs(batches, window):
+        for batch in batches:
+            n_rows.add(len(batch))
+            n_large.add(batch.nbytes > 3_000_000)
+            yield from anchor_runs([batch], window)
+
+    monkeypatch.setattr(repeats, "_anchor_runs", counting_anchor_runs)
+    before = spark.conf.get(key)
+    docs = spark.range(80, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit("a" * 100_000).alias("text"))
+    assert cut_repeats(docs).select("kept_bytes").collect() == [(b"",)] * 80
+    assert (n_rows.value, n_large.value, spark.conf.get(key)) == (80, 0, before)
+
+
 def test_very_long_periodic_texts(spark):
     texts = ["a" * 5_000_000, f"<{'word ' * 500_000}|{'word ' * 500_000}>"]
     found = cut_repeats(documents(spark, texts)).select(F.size("removed_spans"), "kept_bytes")
